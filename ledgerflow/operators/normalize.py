@@ -280,3 +280,131 @@ def rejected_replies(btc_blocks: DataFrame, btc_txs: DataFrame, sol_blocks: Data
                  .alias("item_id"),
                  F.col("collected_at").alias("requested_at"), F.lit("null_meta").alias("reason")))
     return b.unionByName(t).unionByName(s).unionByName(m)
+
+
+# ---------------------------------------------------------------- DuckDB statements
+
+def _present(j: str, keys: list[str]) -> str:
+    return " AND ".join(f"coalesce(json_type({j}, '$.{k}') <> 'NULL', false)" for k in keys)
+
+
+_BTC_BLOCK_PARSED = """
+  SELECT *, CASE WHEN json_valid(block_json) AND json_type(block_json) = 'OBJECT' THEN json(block_json) END AS j
+  FROM btc_block_replies"""
+
+_BTC_BLOCK_USABLE = f"""
+  SELECT * FROM ({_BTC_BLOCK_PARSED}) WHERE http_status = 200 AND j IS NOT NULL AND {_present('j', R.BTC_BLOCK_KEYS)}"""
+
+_BTC_BLOCK_CHOSEN = f"""
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY position ORDER BY requested_at, block_json) AS rn
+    FROM ({_BTC_BLOCK_USABLE})) WHERE rn = 1"""
+
+BITCOIN_BLOCKS_FROM_REPLIES_SQL = f"""
+SELECT position AS block_height, j->>'id' AS block_hash, to_timestamp((j->>'timestamp')::BIGINT) AS timestamp,
+       j->>'previousblockhash' AS previous_block_hash, j->>'merkle_root' AS merkle_root,
+       trunc((j->>'difficulty')::DOUBLE)::BIGINT AS difficulty, (j->>'nonce')::BIGINT AS nonce,
+       (j->>'size')::BIGINT AS size, (j->>'weight')::BIGINT AS weight, (j->>'tx_count')::BIGINT AS transaction_count,
+       requested_at AS collected_at, 'bitcoin' AS source
+FROM ({_BTC_BLOCK_CHOSEN})
+"""
+
+_BTC_TX_PARSED = """
+  SELECT *, CASE WHEN json_valid(tx_json) AND json_type(tx_json) = 'OBJECT' THEN json(tx_json) END AS j
+  FROM btc_tx_replies"""
+
+BITCOIN_TRANSACTIONS_FROM_REPLIES_SQL = f"""
+WITH b AS ({_BTC_BLOCK_CHOSEN}),
+l AS (SELECT position AS block_height, j->>'id' AS block_hash, to_timestamp((j->>'timestamp')::BIGINT) AS timestamp,
+             unnest(CASE WHEN json_valid(txids_json) AND json_type(txids_json) = 'ARRAY'
+                         THEN (txids_json::JSON->>'$[*]')[1:25] END) AS txid,
+             generate_subscripts(CASE WHEN json_valid(txids_json) AND json_type(txids_json) = 'ARRAY'
+                         THEN (txids_json::JSON->>'$[*]')[1:25] END, 1) - 1 AS tx_index
+      FROM b),
+u AS (SELECT * FROM ({_BTC_TX_PARSED}) WHERE http_status = 200 AND j IS NOT NULL AND {_present('j', R.BTC_TX_KEYS)}),
+c AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY txid ORDER BY requested_at, tx_json) AS rn FROM u) WHERE rn = 1)
+SELECT l.block_height, l.tx_index::INTEGER AS tx_index, c.j->>'txid' AS tx_hash, l.block_hash,
+       (c.j->>'size')::BIGINT AS size, (c.j->>'weight')::BIGINT AS weight,
+       coalesce((c.j->>'fee')::BIGINT, 0) AS fee, json_array_length(c.j, '$.vin')::BIGINT AS input_count,
+       json_array_length(c.j, '$.vout')::BIGINT AS output_count, l.timestamp, c.requested_at AS collected_at,
+       'bitcoin' AS source
+FROM l JOIN c ON l.txid = c.txid
+"""
+
+_SOL_PARSED = """
+  SELECT *, CASE WHEN json_valid(reply_json) AND json_type(reply_json) = 'OBJECT' THEN json(reply_json) END AS j
+  FROM sol_block_replies"""
+
+_SOL_CHOSEN = f"""
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY position ORDER BY requested_at, reply_json) AS rn
+    FROM ({_SOL_PARSED}) WHERE j IS NOT NULL AND json_type(j, '$.error') IS NULL
+      AND json_type(j, '$.result') = 'OBJECT') WHERE rn = 1"""
+
+SOLANA_BLOCKS_FROM_REPLIES_SQL = f"""
+SELECT position AS slot, coalesce((j->>'$.result.blockHeight')::BIGINT, 0) AS block_height,
+       coalesce(j->>'$.result.blockhash', '') AS block_hash,
+       CASE WHEN (j->>'$.result.blockTime')::BIGINT > 0 THEN to_timestamp((j->>'$.result.blockTime')::BIGINT)
+            ELSE requested_at END AS timestamp,
+       coalesce((j->>'$.result.parentSlot')::BIGINT, 0) AS parent_slot,
+       coalesce(j->>'$.result.previousBlockhash', '') AS previous_block_hash,
+       coalesce(json_array_length(j, '$.result.transactions'), 0)::BIGINT AS transaction_count,
+       requested_at AS collected_at, 'solana' AS source
+FROM ({_SOL_CHOSEN})
+"""
+
+_SOL_ELEMENTS = f"""
+  SELECT position AS slot, coalesce(j->>'$.result.blockhash', '') AS block_hash,
+         CASE WHEN (j->>'$.result.blockTime')::BIGINT > 0 THEN to_timestamp((j->>'$.result.blockTime')::BIGINT)
+              ELSE requested_at END AS timestamp,
+         requested_at AS collected_at,
+         unnest((j->'$.result.transactions[*]')[1:50]) AS e,
+         generate_subscripts((j->'$.result.transactions[*]')[1:50], 1) - 1 AS tx_index
+  FROM ({_SOL_CHOSEN})"""
+
+SOLANA_TRANSACTIONS_FROM_REPLIES_SQL = f"""
+SELECT slot, tx_index::INTEGER AS tx_index, coalesce(e->>'$.transaction.signatures[0]', '') AS signature, block_hash,
+       coalesce((e->>'$.meta.fee')::BIGINT, 0) AS fee,
+       CASE WHEN json_type(e, '$.meta') IS NULL OR coalesce(json_type(e, '$.meta.err'), 'NULL') = 'NULL'
+            THEN 'success' ELSE 'failed' END AS status,
+       timestamp, collected_at, 'solana' AS source
+FROM ({_SOL_ELEMENTS}) WHERE coalesce(json_type(e, '$.meta'), '') <> 'NULL'
+"""
+
+FETCH_OUTCOMES_SQL = f"""
+WITH g AS (SELECT DISTINCT position FROM ({_BTC_BLOCK_USABLE}))
+SELECT r.position, count(*) AS attempts, count(*) FILTER (WHERE http_status = 429) AS rate_limited,
+       min(requested_at) AS first_requested_at, max(requested_at) AS last_requested_at,
+       arg_max(http_status, (requested_at, attempt, http_status)) AS final_status,
+       bool_or(g.position IS NOT NULL) AS got_block
+FROM btc_block_replies r LEFT JOIN g ON g.position = r.position GROUP BY r.position
+"""
+
+
+def _first_missing_sql(j: str, keys: list[str]) -> str:
+    whens = " ".join(f"WHEN NOT coalesce(json_type({j}, '$.{k}') <> 'NULL', false) THEN 'missing_{k}'" for k in keys)
+    return f"CASE {whens} END"
+
+
+REJECTED_REPLIES_SQL = f"""
+SELECT 'bitcoin_block' AS log, CAST(position AS VARCHAR) AS item_id, requested_at,
+       CASE WHEN http_status <> 200 THEN 'http_' || http_status WHEN j IS NULL THEN 'malformed'
+            ELSE {_first_missing_sql('j', R.BTC_BLOCK_KEYS)} END AS reason
+FROM ({_BTC_BLOCK_PARSED})
+WHERE http_status <> 200 OR j IS NULL OR NOT ({_present('j', R.BTC_BLOCK_KEYS)})
+UNION ALL
+SELECT 'bitcoin_transaction', txid, requested_at,
+       CASE WHEN http_status <> 200 THEN 'http_' || http_status WHEN j IS NULL THEN 'malformed'
+            ELSE {_first_missing_sql('j', R.BTC_TX_KEYS)} END
+FROM ({_BTC_TX_PARSED})
+WHERE http_status <> 200 OR j IS NULL OR NOT ({_present('j', R.BTC_TX_KEYS)})
+UNION ALL
+SELECT 'solana_block', CAST(position AS VARCHAR), requested_at,
+       CASE WHEN j IS NULL THEN 'malformed' WHEN json_type(j, '$.error') IS NOT NULL THEN 'rpc_error_' || (j->>'$.error.code')
+            ELSE 'null_result' END
+FROM ({_SOL_PARSED})
+WHERE j IS NULL OR json_type(j, '$.error') IS NOT NULL OR coalesce(json_type(j, '$.result'), 'NULL') <> 'OBJECT'
+UNION ALL
+SELECT 'solana_transaction', slot || ':' || tx_index, collected_at, 'null_meta'
+FROM ({_SOL_ELEMENTS}) WHERE json_type(e, '$.meta') = 'NULL'
+"""
