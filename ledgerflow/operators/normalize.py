@@ -55,11 +55,11 @@ def parse_bitcoin_block_replies(replies: DataFrame) -> DataFrame:
 
 def bitcoin_blocks_from_replies(replies: DataFrame) -> DataFrame:
     """Landed block rows: one per height, from its earliest usable reply."""
-    chosen = _chosen_bitcoin_blocks(replies)
+    chosen = chosen_bitcoin_blocks(replies)
     return chosen.drop("txids_json")
 
 
-def _chosen_bitcoin_blocks(replies: DataFrame) -> DataFrame:
+def chosen_bitcoin_blocks(replies: DataFrame) -> DataFrame:
     usable = parse_bitcoin_block_replies(replies).where("usable")
     rows = usable.select(
         "position", "requested_at", "block_json", "txids_json",
@@ -96,7 +96,12 @@ def bitcoin_transactions_from_replies(replies: DataFrame, tx_replies: DataFrame,
     Both join sides are reduced first: one row per listed (height, index) and one
     chosen reply per txid, so the equi-join on txid shuffles each side once.
     """
-    blocks = _chosen_bitcoin_blocks(replies)
+    return bitcoin_transactions_for_blocks(chosen_bitcoin_blocks(replies), tx_replies, cap)
+
+
+def bitcoin_transactions_for_blocks(blocks: DataFrame, tx_replies: DataFrame,
+                                    cap: int = BITCOIN_TX_CAP) -> DataFrame:
+    """Transaction rows for chosen blocks that still carry their ``txids_json`` list."""
     listed = blocks.select(
         "block_height", "block_hash", "timestamp",
         F.posexplode(F.slice(F.from_json("txids_json", R.BTC_TXIDS), 1, cap)).alias("tx_index", "txid"))
@@ -142,7 +147,7 @@ def parse_solana_replies(replies: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
 
 
-def _chosen_solana_blocks(replies: DataFrame) -> DataFrame:
+def chosen_solana_blocks(replies: DataFrame) -> DataFrame:
     usable = parse_solana_replies(replies).where("usable")
     rows = usable.select(
         "position", "requested_at", "reply_json",
@@ -165,11 +170,15 @@ def _chosen_solana_blocks(replies: DataFrame) -> DataFrame:
 
 def solana_blocks_from_replies(replies: DataFrame) -> DataFrame:
     """Landed Solana block rows with the collector's defaults for absent fields."""
-    return _chosen_solana_blocks(replies).drop("capped")
+    return chosen_solana_blocks(replies).drop("capped")
 
 
 def _capped_solana_elements(replies: DataFrame, cap: int) -> DataFrame:
-    blocks = _chosen_solana_blocks(replies)
+    return capped_solana_elements(chosen_solana_blocks(replies), cap)
+
+
+def capped_solana_elements(blocks: DataFrame, cap: int = SOLANA_TX_CAP) -> DataFrame:
+    """The first ``cap`` transaction elements of chosen blocks, parsed, with null-meta flags."""
     if cap != SOLANA_TX_CAP:
         blocks = blocks.withColumn("capped", F.slice("capped", 1, cap))
     el = blocks.select("slot", "block_hash", "timestamp", "collected_at",
@@ -181,7 +190,12 @@ def _capped_solana_elements(replies: DataFrame, cap: int) -> DataFrame:
 
 def solana_transactions_from_replies(replies: DataFrame, cap: int = SOLANA_TX_CAP) -> DataFrame:
     """The first ``cap`` transactions of each chosen block; a JSON-null meta is dropped, not replaced."""
-    el = _capped_solana_elements(replies, cap).where(~F.col("null_meta"))
+    return solana_transaction_rows(_capped_solana_elements(replies, cap))
+
+
+def solana_transaction_rows(elements: DataFrame) -> DataFrame:
+    """Transaction rows from capped elements; a JSON-null meta is dropped, not replaced."""
+    el = elements.where(~F.col("null_meta"))
     return el.select(
         "slot", F.col("tx_index").cast("int"),
         F.coalesce(F.try_element_at(F.col("_x.transaction.signatures"), F.lit(1)), F.lit(""))
@@ -217,7 +231,7 @@ def parse_ethereum_replies(replies: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
 
 
-def _chosen_ethereum_blocks(replies: DataFrame) -> DataFrame:
+def chosen_ethereum_blocks(replies: DataFrame) -> DataFrame:
     usable = parse_ethereum_replies(replies).where("usable")
     r = F.col("_e.result")
     rows = usable.select(
@@ -239,7 +253,7 @@ def _chosen_ethereum_blocks(replies: DataFrame) -> DataFrame:
 
 def ethereum_blocks_from_replies(replies: DataFrame) -> DataFrame:
     """Landed Ethereum block rows; hex quantities decoded exactly."""
-    return _chosen_ethereum_blocks(replies).select(
+    return chosen_ethereum_blocks(replies).select(
         "block_number", "block_hash", "timestamp", "parent_hash", "miner", "difficulty",
         "total_difficulty", "size", "gas_limit", "gas_used", "transaction_count", "collected_at",
         "source")
@@ -247,7 +261,11 @@ def ethereum_blocks_from_replies(replies: DataFrame) -> DataFrame:
 
 def ethereum_transactions_from_replies(replies: DataFrame) -> DataFrame:
     """Every transaction of each chosen block (uncapped); 256-bit amounts as exact decimal text."""
-    blocks = _chosen_ethereum_blocks(replies)
+    return ethereum_transactions_for_blocks(chosen_ethereum_blocks(replies))
+
+
+def ethereum_transactions_for_blocks(blocks: DataFrame) -> DataFrame:
+    """Transaction rows of chosen blocks that still carry their ``transactions`` array."""
     t = F.col("t")
     return (blocks.select("timestamp", "collected_at", "source", F.explode("transactions").alias("t"))
             .select(t["hash"].alias("tx_hash"), hex_to_long(t["blockNumber"]).alias("block_number"),
@@ -263,23 +281,43 @@ def ethereum_transactions_from_replies(replies: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- rejects
 
+def bitcoin_block_rejects(replies: DataFrame) -> DataFrame:
+    return (parse_bitcoin_block_replies(replies).where(~F.col("usable"))
+            .select(F.lit("bitcoin_block").alias("log"), F.col("position").cast("string").alias("item_id"),
+                    "requested_at", "reason"))
+
+
+def bitcoin_tx_rejects(tx_replies: DataFrame) -> DataFrame:
+    return (parse_bitcoin_tx_replies(tx_replies).where(~F.col("usable"))
+            .select(F.lit("bitcoin_transaction").alias("log"), F.col("txid").alias("item_id"),
+                    "requested_at", "reason"))
+
+
+def solana_block_rejects(replies: DataFrame) -> DataFrame:
+    return (parse_solana_replies(replies).where(~F.col("usable"))
+            .select(F.lit("solana_block").alias("log"), F.col("position").cast("string").alias("item_id"),
+                    "requested_at", "reason"))
+
+
+def solana_element_rejects(elements: DataFrame) -> DataFrame:
+    return (elements.where("null_meta")
+            .select(F.lit("solana_transaction").alias("log"),
+                    F.concat_ws(":", F.col("slot").cast("string"), F.col("tx_index").cast("string"))
+                    .alias("item_id"),
+                    F.col("collected_at").alias("requested_at"), F.lit("null_meta").alias("reason")))
+
+
+def ethereum_block_rejects(replies: DataFrame) -> DataFrame:
+    return (parse_ethereum_replies(replies).where(~F.col("usable"))
+            .select(F.lit("ethereum_block").alias("log"), F.col("position").cast("string").alias("item_id"),
+                    "requested_at", "reason"))
+
+
 def rejected_replies(btc_blocks: DataFrame, btc_txs: DataFrame, sol_blocks: DataFrame) -> DataFrame:
     """Every reply (or capped Solana transaction) ingestion could not use, with its reason."""
-    b = (parse_bitcoin_block_replies(btc_blocks).where(~F.col("usable"))
-         .select(F.lit("bitcoin_block").alias("log"), F.col("position").cast("string").alias("item_id"),
-                 "requested_at", "reason"))
-    t = (parse_bitcoin_tx_replies(btc_txs).where(~F.col("usable"))
-         .select(F.lit("bitcoin_transaction").alias("log"), F.col("txid").alias("item_id"),
-                 "requested_at", "reason"))
-    s = (parse_solana_replies(sol_blocks).where(~F.col("usable"))
-         .select(F.lit("solana_block").alias("log"), F.col("position").cast("string").alias("item_id"),
-                 "requested_at", "reason"))
-    m = (_capped_solana_elements(sol_blocks, SOLANA_TX_CAP).where("null_meta")
-         .select(F.lit("solana_transaction").alias("log"),
-                 F.concat_ws(":", F.col("slot").cast("string"), F.col("tx_index").cast("string"))
-                 .alias("item_id"),
-                 F.col("collected_at").alias("requested_at"), F.lit("null_meta").alias("reason")))
-    return b.unionByName(t).unionByName(s).unionByName(m)
+    return (bitcoin_block_rejects(btc_blocks).unionByName(bitcoin_tx_rejects(btc_txs))
+            .unionByName(solana_block_rejects(sol_blocks))
+            .unionByName(solana_element_rejects(_capped_solana_elements(sol_blocks, SOLANA_TX_CAP))))
 
 
 # ---------------------------------------------------------------- DuckDB statements

@@ -9,32 +9,42 @@ from ledgerflow.functions import div, round_even
 from ledgerflow.operators import validation as V
 
 
+_LABELLED = ["source", "record_type", "record_id", "timestamp", "collected_at", "is_valid",
+             "quality_level", "quality_score", "issues", "warnings"]
+
+
+def validated_bitcoin_blocks(bb: DataFrame, now=None) -> DataFrame:
+    return V.bitcoin_block_checks(bb, now).select(
+        F.lit("bitcoin").alias("source"), F.lit("block").alias("record_type"),
+        F.col("block_height").cast("string").alias("record_id"), *_LABELLED[3:])
+
+
+def validated_bitcoin_transactions(bt: DataFrame) -> DataFrame:
+    return V.bitcoin_transaction_checks(bt).select(
+        F.lit("bitcoin").alias("source"), F.lit("transaction").alias("record_type"),
+        F.col("tx_hash").alias("record_id"), *_LABELLED[3:])
+
+
+def validated_solana_blocks(sb: DataFrame, now=None) -> DataFrame:
+    return V.solana_block_checks(sb, now).select(
+        F.lit("solana").alias("source"), F.lit("block").alias("record_type"),
+        F.col("slot").cast("string").alias("record_id"), *_LABELLED[3:])
+
+
+def validated_solana_transactions(st: DataFrame) -> DataFrame:
+    return V.solana_transaction_checks(st).select(
+        F.lit("solana").alias("source"), F.lit("transaction").alias("record_type"),
+        F.col("signature").alias("record_id"), *_LABELLED[3:])
+
+
 def validated_records(bb: DataFrame, bt: DataFrame, sb: DataFrame, st: DataFrame,
                       now=None) -> DataFrame:
-    """One row per record of the four tables with its chain, type, id, time and grade.
+    """One row per record of the four tables with its chain, type, id, times and grade.
 
     ``now`` defaults to each row's collected_at (validation as at ingest).
     """
-    cols = ["source", "record_type", "record_id", "timestamp", "is_valid", "quality_level",
-            "quality_score", "issues", "warnings"]
-    parts = [
-        V.bitcoin_block_checks(bb, now).select(
-            F.lit("bitcoin").alias("source"), F.lit("block").alias("record_type"),
-            F.col("block_height").cast("string").alias("record_id"), *cols[3:]),
-        V.bitcoin_transaction_checks(bt).select(
-            F.lit("bitcoin").alias("source"), F.lit("transaction").alias("record_type"),
-            F.col("tx_hash").alias("record_id"), *cols[3:]),
-        V.solana_block_checks(sb, now).select(
-            F.lit("solana").alias("source"), F.lit("block").alias("record_type"),
-            F.col("slot").cast("string").alias("record_id"), *cols[3:]),
-        V.solana_transaction_checks(st).select(
-            F.lit("solana").alias("source"), F.lit("transaction").alias("record_type"),
-            F.col("signature").alias("record_id"), *cols[3:]),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return (validated_bitcoin_blocks(bb, now).unionByName(validated_bitcoin_transactions(bt))
+            .unionByName(validated_solana_blocks(sb, now)).unionByName(validated_solana_transactions(st)))
 
 
 def validation_summary(validated: DataFrame) -> DataFrame:
@@ -49,15 +59,21 @@ def validation_summary(validated: DataFrame) -> DataFrame:
             .withColumn("fail_rate", round_even(div(F.col("failed") * 100, "total"), 2)))
 
 
-def quality_log(validated: DataFrame) -> DataFrame:
-    """data_quality rows for every record with at least one issue or warning."""
-    return (validated.where((F.size("issues") > 0) | (F.size("warnings") > 0))
-            .select(F.col("timestamp").alias("detected_at"), "source", "record_type", "record_id",
-                    "quality_level", "quality_score",
-                    F.size("issues").cast("int").alias("issue_count"),
-                    F.size("warnings").cast("int").alias("warning_count"),
-                    F.array_join("issues", "; ").alias("issues"),
-                    F.array_join("warnings", "; ").alias("warnings")))
+def quality_log(validated: DataFrame, with_collected_at: bool = False) -> DataFrame:
+    """data_quality rows for every record with at least one issue or warning.
+
+    ``detected_at`` is the record's own time; the stored table also keeps the
+    record's collection time.
+    """
+    cols = [F.col("timestamp").alias("detected_at"), "source", "record_type", "record_id",
+            "quality_level", "quality_score",
+            F.size("issues").cast("int").alias("issue_count"),
+            F.size("warnings").cast("int").alias("warning_count"),
+            F.array_join("issues", "; ").alias("issues"),
+            F.array_join("warnings", "; ").alias("warnings")]
+    if with_collected_at:
+        cols.append("collected_at")
+    return validated.where((F.size("issues") > 0) | (F.size("warnings") > 0)).select(*cols)
 
 
 def issue_frequency(validated: DataFrame) -> DataFrame:

@@ -83,3 +83,65 @@ def scan(spark: SparkSession, store: str, table: str, columns: list[str] | None
         df = df.where(F.col(time_col) < F.lit(until))
         df = df.where(F.col("ym") <= _ym(until.astimezone(dt.timezone.utc) if until.tzinfo else until))
     return df.select(*columns) if columns else df.drop("ym")
+
+
+def batch_key(batch_id: int, owner: str | None = None) -> str:
+    """Partition value of one micro-batch; the owner (a chain) keeps shared tables apart.
+
+    Zero-padded, so keys of one owner sort in batch order.
+    """
+    return f"{owner}-{batch_id:012d}" if owner else f"{batch_id:012d}"
+
+
+def write_batch(df: DataFrame, store: str, table: str, batch: str,
+                partitions: int | None = None) -> None:
+    """Write one micro-batch's rows for a table, replacing only that batch's partitions.
+
+    Tables written by jobs are partitioned by (ym, batch). With dynamic partition
+    overwrite a replayed batch rewrites exactly its own folders, so a restart
+    after a failure neither loses nor repeats rows. Tables several chains write
+    to carry the chain in the batch key (see ``batch_key``).
+    """
+    time_col = TIME_COLUMN.get(table, "timestamp")
+    keys = [k for k in SORT_KEYS.get(table, [time_col]) if k in df.columns]
+    out = with_month(df, time_col).withColumn("batch", F.lit(batch))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (out.repartitionByRange(n, "ym", *keys).sortWithinPartitions("ym", *keys)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**WRITE_OPTIONS)
+     .partitionBy("ym", "batch").parquet(table_location(store, table)))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_or_empty(spark: SparkSession, store: str, table: str, schema: str) -> DataFrame:
+    """A job-written table without its partition columns; empty with ``schema`` before the first write."""
+    loc = table_location(store, table)
+    if not exists(spark, loc):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(loc).drop("ym", "batch")
+
+
+def bytes_of_batch(spark: SparkSession, store: str, batch: str, tables: list[str]) -> int:
+    """Bytes on disk of the files one batch wrote (driver-side metadata listing)."""
+    jvm = spark._jvm
+    total = 0
+    for table in tables:
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{table_location(store, table)}/ym=*/batch={batch}/*.parquet")
+        fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+        statuses = fs.globStatus(pattern)
+        if statuses is not None:
+            total += sum(s.getLen() for s in statuses)
+    return total
+
+
+def stream_path(path: str) -> str:
+    """A path the file stream source accepts: folders as they are; a single file
+    as a glob pattern that matches only it (the last character as a class)."""
+    if path.endswith(".parquet") and not path.endswith("/"):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
