@@ -100,12 +100,13 @@ FROM solana_transactions
 
 
 def cardinality_profile_approx(tables: dict[str, tuple[DataFrame, str]],
-                               rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog distinct counts for tables too large to count exactly.
+                               rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog++ distinct counts for tables too large to count exactly.
 
-    ``tables`` maps a table name to (DataFrame, id column). With rsd 0.01 the
-    estimate is within 5% of the exact count far more often than 95% of the time,
-    and it is deterministic for the same input.
+    ``tables`` maps a table name to (DataFrame, id column). With a relative
+    standard deviation of 2% the estimate is within 5% of the exact count with
+    probability above 0.95 (2.5 standard deviations), it is deterministic for the
+    same input, and each partition keeps a fixed-size sketch.
     """
     parts = [df.agg(F.count(F.lit(1)).alias("total_rows"),
                     F.approx_count_distinct("block_hash", rsd).cast("double")
