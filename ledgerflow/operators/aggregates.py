@@ -139,13 +139,14 @@ FROM (SELECT count(*) AS total_rows FROM solana_transactions) c,
 def fee_statistics(bt: DataFrame) -> DataFrame:
     """Min, max, mean, exact median and total fee over every transaction row.
 
-    ``median`` keeps a value-to-count map per partition and merges them, so its
-    memory is bounded by the number of distinct fees, not rows; use
-    ``approx_fee_quantiles`` when even that is too large.
+    The median is found by ``exact_median`` in equal-depth buckets (no task ever
+    holds every distinct fee) and joins the one-row aggregate as a literal.
     """
+    from ledgerflow.operators.quantiles import exact_median
+    median = exact_median(bt, "fee")
     return bt.agg(F.min("fee").alias("min_fee"), F.max("fee").alias("max_fee"),
                   mean_exact("fee").alias("avg_fee"),
-                  F.median("fee").cast("double").alias("median_fee"),
+                  F.lit(median).cast("double").alias("median_fee"),
                   F.sum("fee").alias("total_fee"))
 
 

@@ -48,8 +48,9 @@ def parse_bitcoin_block_replies(replies: DataFrame) -> DataFrame:
     df = replies.withColumn("_b", j)
     missing = _first_missing(F.col("_b"), R.BTC_BLOCK_KEYS)
     reason = (F.when(F.col("http_status") != 200, F.concat(F.lit("http_"), F.col("http_status").cast("string")))
+              .when(missing.isNull(), F.lit(None).cast("string"))
               .when(F.col("block_json").isNull() | ~_is_object(F.col("block_json")), F.lit("malformed"))
-              .when(missing.isNotNull(), F.concat(F.lit("missing_"), missing)))
+              .otherwise(F.concat(F.lit("missing_"), missing)))
     return df.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
 
 
@@ -83,8 +84,9 @@ def parse_bitcoin_tx_replies(tx_replies: DataFrame) -> DataFrame:
     df = tx_replies.withColumn("_t", F.from_json("tx_json", R.BTC_TX))
     missing = _first_missing(F.col("_t"), R.BTC_TX_KEYS)
     reason = (F.when(F.col("http_status") != 200, F.concat(F.lit("http_"), F.col("http_status").cast("string")))
+              .when(missing.isNull(), F.lit(None).cast("string"))
               .when(F.col("tx_json").isNull() | ~_is_object(F.col("tx_json")), F.lit("malformed"))
-              .when(missing.isNotNull(), F.concat(F.lit("missing_"), missing)))
+              .otherwise(F.concat(F.lit("missing_"), missing)))
     return df.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
 
 
@@ -140,10 +142,12 @@ def fetch_outcomes(replies: DataFrame) -> DataFrame:
 
 def parse_solana_replies(replies: DataFrame) -> DataFrame:
     df = replies.withColumn("_s", F.from_json("reply_json", R.SOL_REPLY))
-    reason = (F.when(~_is_object(F.col("reply_json")), F.lit("malformed"))
-              .when(F.col("_s.error").isNotNull(),
-                    F.concat(F.lit("rpc_error_"), F.col("_s.error.code").cast("string")))
-              .when(F.col("_s.result").isNull(), F.lit("null_result")))
+    # A typed field that parsed proves the text is an object; only failed parses are re-checked.
+    reason = (F.when(F.col("_s.error").isNotNull(),
+                     F.concat(F.lit("rpc_error_"), F.col("_s.error.code").cast("string")))
+              .when(F.col("_s.result").isNotNull(), F.lit(None).cast("string"))
+              .when(~_is_object(F.col("reply_json")), F.lit("malformed"))
+              .otherwise(F.lit("null_result")))
     return df.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
 
 
@@ -184,7 +188,8 @@ def capped_solana_elements(blocks: DataFrame, cap: int = SOLANA_TX_CAP) -> DataF
     el = blocks.select("slot", "block_hash", "timestamp", "collected_at",
                        F.posexplode("capped").alias("tx_index", "tx_text"))
     return (el.withColumn("_x", F.from_json("tx_text", R.SOL_TX))
-            .withColumn("meta_present", F.array_contains(F.json_object_keys("tx_text"), "meta"))
+            .withColumn("meta_present", F.when(F.col("_x.meta").isNotNull(), F.lit(True))
+                        .otherwise(F.array_contains(F.json_object_keys("tx_text"), "meta")))
             .withColumn("null_meta", F.col("meta_present") & F.col("_x.meta").isNull()))
 
 
@@ -223,11 +228,11 @@ def parse_ethereum_replies(replies: DataFrame) -> DataFrame:
         return ok
 
     txs_ok = F.coalesce(F.forall(res["transactions"], tx_ok), F.lit(True))
-    reason = (F.when(~_is_object(F.col("reply_json")), F.lit("malformed"))
-              .when(F.col("_e.error").isNotNull(),
-                    F.concat(F.lit("rpc_error_"), F.col("_e.error.code").cast("string")))
-              .when(res.isNull(), F.lit("null_result"))
-              .when(~(block_ok & txs_ok), F.lit("bad_quantity")))
+    reason = (F.when(F.col("_e.error").isNotNull(),
+                     F.concat(F.lit("rpc_error_"), F.col("_e.error.code").cast("string")))
+              .when(res.isNotNull(), F.when(~(block_ok & txs_ok), F.lit("bad_quantity")))
+              .when(~_is_object(F.col("reply_json")), F.lit("malformed"))
+              .otherwise(F.lit("null_result")))
     return df.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
 
 

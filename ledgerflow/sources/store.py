@@ -50,10 +50,9 @@ def append(df: DataFrame, store: str, table: str, partitions: int | None = None)
     time_col = TIME_COLUMN.get(table, "timestamp")
     keys = SORT_KEYS.get(table, [time_col])
     out = with_month(df, time_col)
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (out.repartitionByRange(n, "ym", *keys)
-     .sortWithinPartitions("ym", *keys)
+    ranged = out.repartitionByRange(partitions, "ym", *keys) if partitions else \
+        out.repartitionByRange("ym", *keys)
+    (ranged.sortWithinPartitions("ym", *keys)
      .write.mode("append").options(**WRITE_OPTIONS)
      .partitionBy("ym").parquet(table_location(store, table)))
 
@@ -63,6 +62,7 @@ def read(spark: SparkSession, store: str, table: str) -> DataFrame:
 
 
 def _ym(ts: dt.datetime) -> int:
+    """Month partition of a UTC datetime (naive values are local times, as collected)."""
     return ts.year * 100 + ts.month
 
 
@@ -78,10 +78,10 @@ def scan(spark: SparkSession, store: str, table: str, columns: list[str] | None
     df = read(spark, store, table)
     if since is not None:
         df = df.where((F.col(time_col) >= F.lit(since)) if inclusive else (F.col(time_col) > F.lit(since)))
-        df = df.where(F.col("ym") >= _ym(since.astimezone(dt.timezone.utc) if since.tzinfo else since))
+        df = df.where(F.col("ym") >= _ym(since.astimezone(dt.timezone.utc)))
     if until is not None:
         df = df.where(F.col(time_col) < F.lit(until))
-        df = df.where(F.col("ym") <= _ym(until.astimezone(dt.timezone.utc) if until.tzinfo else until))
+        df = df.where(F.col("ym") <= _ym(until.astimezone(dt.timezone.utc)))
     return df.select(*columns) if columns else df.drop("ym")
 
 
@@ -105,9 +105,9 @@ def write_batch(df: DataFrame, store: str, table: str, batch: str,
     time_col = TIME_COLUMN.get(table, "timestamp")
     keys = [k for k in SORT_KEYS.get(table, [time_col]) if k in df.columns]
     out = with_month(df, time_col).withColumn("batch", F.lit(batch))
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (out.repartitionByRange(n, "ym", *keys).sortWithinPartitions("ym", *keys)
+    ranged = out.repartitionByRange(partitions, "ym", *keys) if partitions else \
+        out.repartitionByRange("ym", *keys)
+    (ranged.sortWithinPartitions("ym", *keys)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**WRITE_OPTIONS)
      .partitionBy("ym", "batch").parquet(table_location(store, table)))
 

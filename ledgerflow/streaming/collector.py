@@ -78,10 +78,20 @@ class ChainCycle:
             written = store.bytes_of_batch(spark, self.store, key, self.written_tables)
             self.after_cycle(records, written)
 
-    def _landed(self, base: DataFrame, table: str, key: str) -> DataFrame:
+    def _landed(self, base: DataFrame, table: str, key: str, candidates: DataFrame) -> DataFrame:
+        """Landed keys within the key range of this batch's candidates.
+
+        The range is two scalars; as literal filters they reach the Parquet
+        readers, so row groups of the (sorted) landed tables outside the batch's
+        heights or slots are skipped instead of re-read every cycle.
+        """
         spark = base.sparkSession
+        lo, hi = candidates.agg(F.min(key), F.max(key)).first()
         done = store.read_or_empty(spark, self.store, table, T.SCHEMAS[table]).select(key)
-        return base.select(key).unionByName(done)
+        landed = base.select(key).unionByName(done)
+        if lo is None:
+            return landed.limit(0)
+        return landed.where(F.col(key).between(lo, hi))
 
     def _write(self, df: DataFrame, table: str, key: str) -> int:
         df = df.persist()
@@ -103,8 +113,9 @@ class BitcoinCycle(ChainCycle):
         self.tx_replies, self.landed_blocks, self.cap = tx_replies, landed_blocks, cap
 
     def process(self, batch: DataFrame, key: str) -> int:
-        landed = self._landed(self.landed_blocks, T.BITCOIN_BLOCKS, "block_height")
-        chosen = N.chosen_bitcoin_blocks(batch).join(landed, "block_height", "left_anti").persist()
+        candidates = N.chosen_bitcoin_blocks(batch).persist()
+        landed = self._landed(self.landed_blocks, T.BITCOIN_BLOCKS, "block_height", candidates)
+        chosen = candidates.join(landed, "block_height", "left_anti").persist()
         blocks = chosen.drop("txids_json")
         txs = N.bitcoin_transactions_for_blocks(chosen, self.tx_replies, self.cap).drop("tx_index")
         findings = Q.quality_log(Q.validated_bitcoin_blocks(blocks), with_collected_at=True)
@@ -117,6 +128,7 @@ class BitcoinCycle(ChainCycle):
         self._write(findings, T.DATA_QUALITY, key)
         self._write(rejects, REJECTS, key)
         chosen.unpersist()
+        candidates.unpersist()
         return n
 
 
@@ -131,8 +143,9 @@ class SolanaCycle(ChainCycle):
         self.landed_blocks, self.cap = landed_blocks, cap
 
     def process(self, batch: DataFrame, key: str) -> int:
-        landed = self._landed(self.landed_blocks, T.SOLANA_BLOCKS, "slot")
-        chosen = N.chosen_solana_blocks(batch).join(landed, "slot", "left_anti").persist()
+        candidates = N.chosen_solana_blocks(batch).persist()
+        landed = self._landed(self.landed_blocks, T.SOLANA_BLOCKS, "slot", candidates)
+        chosen = candidates.join(landed, "slot", "left_anti").persist()
         blocks = chosen.drop("capped")
         elements = N.capped_solana_elements(chosen, self.cap).persist()
         txs = N.solana_transaction_rows(elements).drop("tx_index")
@@ -145,6 +158,7 @@ class SolanaCycle(ChainCycle):
         self._write(rejects, REJECTS, key)
         elements.unpersist()
         chosen.unpersist()
+        candidates.unpersist()
         return n
 
 
@@ -159,17 +173,19 @@ class EthereumCycle(ChainCycle):
         self.landed_transactions = landed_transactions
 
     def process(self, batch: DataFrame, key: str) -> int:
-        spark = batch.sparkSession
-        done = store.read_or_empty(spark, self.store, T.ETHEREUM_BLOCKS,
+        candidates = N.chosen_ethereum_blocks(batch).persist()
+        done = store.read_or_empty(batch.sparkSession, self.store, T.ETHEREUM_BLOCKS,
                                    T.SCHEMAS[T.ETHEREUM_BLOCKS]).select("block_number")
-        landed = self.landed_transactions.select("block_number").unionByName(done)
-        chosen = N.chosen_ethereum_blocks(batch).join(landed, "block_number", "left_anti").persist()
+        landed = self._landed(self.landed_transactions, T.ETHEREUM_TRANSACTIONS, "block_number", candidates)
+        landed = landed.unionByName(done)
+        chosen = candidates.join(landed, "block_number", "left_anti").persist()
         blocks = chosen.select(*T.columns_of(T.ETHEREUM_BLOCKS))
         txs = N.ethereum_transactions_for_blocks(chosen)
         n = self._write(blocks, T.ETHEREUM_BLOCKS, key)
         n += self._write(txs, T.ETHEREUM_TRANSACTIONS, key)
         self._write(N.ethereum_block_rejects(batch), REJECTS, key)
         chosen.unpersist()
+        candidates.unpersist()
         return n
 
 

@@ -19,7 +19,9 @@ from ledgerflow import tables as T
 from ledgerflow.sources import store
 
 DEDUPED = "ethereum_transactions_deduped"
-store.SORT_KEYS.setdefault(DEDUPED, ["timestamp", "block_number", "transaction_index"])
+store.SORT_KEYS.setdefault(DEDUPED, ["collected_at", "tx_hash"])
+# Partitioned by the month of collection, so the lookback reads only the latest months.
+store.TIME_COLUMN.setdefault(DEDUPED, "collected_at")
 
 
 class FirstCopies:
@@ -37,9 +39,12 @@ class FirstCopies:
                 .select(*cols)).persist()
         low = best.agg(F.min("collected_at")).first()[0]
         if low is not None:
-            emitted = store.read_or_empty(spark, self.out, DEDUPED, T.SCHEMAS[T.ETHEREUM_TRANSACTIONS])
-            recent = emitted.where(F.col("collected_at") >= F.lit(low - self.delay)).select("tx_hash")
-            store.write_batch(best.join(recent, "tx_hash", "left_anti"), self.out, DEDUPED, store.batch_key(batch_id))
+            since = low - self.delay
+            recent = store.scan(spark, self.out, DEDUPED, ["tx_hash"], since=since) \
+                if store.exists(spark, store.table_location(self.out, DEDUPED)) \
+                else spark.createDataFrame([], "tx_hash string")
+            store.write_batch(best.join(recent, "tx_hash", "left_anti"), self.out, DEDUPED,
+                              store.batch_key(batch_id))
         best.unpersist()
 
 

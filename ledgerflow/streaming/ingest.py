@@ -31,12 +31,17 @@ class SolanaIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        taken = store.read_or_empty(spark, self.out, TAKEN, TAKEN_SCHEMA).select("slot")
-        chosen = N.chosen_solana_blocks(batch).join(taken, "slot", "left_anti").persist()
+        candidates = N.chosen_solana_blocks(batch).persist()
+        lo, hi = candidates.agg(F.min("slot"), F.max("slot")).first()
+        taken = (store.read_or_empty(spark, self.out, TAKEN, TAKEN_SCHEMA).select("slot")
+                 .where(F.col("slot").between(lo, hi)))
+        chosen = candidates.join(taken, "slot", "left_anti").persist()
         rows = N.solana_transaction_rows(N.capped_solana_elements(chosen, self.cap))
-        store.write_batch(rows, self.out, TRANSACTIONS, store.batch_key(batch_id))
-        store.write_batch(chosen.select("slot", "timestamp", "collected_at"), self.out, TAKEN, store.batch_key(batch_id))
+        key = store.batch_key(batch_id)
+        store.write_batch(rows, self.out, TRANSACTIONS, key)
+        store.write_batch(chosen.select("slot", "timestamp", "collected_at"), self.out, TAKEN, key)
         chosen.unpersist()
+        candidates.unpersist()
 
 
 def start_solana_ingest(spark: SparkSession, replies_path: str, out: str, checkpoint: str,
