@@ -7,26 +7,39 @@ row per partition, not one per copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def row_fingerprint(df: DataFrame) -> Column:
+    """A 96-bit fingerprint of a whole row: xxhash64 and murmur3 over every column
+    plus a null mask, so rows that differ only in which column is NULL differ too."""
+    mask = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in df.columns])
+    cols = [F.col(c) for c in df.columns] + [mask]
+    return F.struct(F.xxhash64(*cols).alias("h64"), F.hash(*cols).alias("h32"))
+
+
 def find_duplicates(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Keys held by more than one row: copies, distinct whole rows, first and last collection.
 
-    ``tables`` maps a table name to (DataFrame, key column). Rows are first
-    reduced to distinct whole rows with their multiplicity, then to keys.
+    ``tables`` maps a table name to (DataFrame, key column). Rows are reduced to
+    (key, row fingerprint) with their multiplicity and collection times, so the
+    shuffle carries a key and 12 bytes per distinct row instead of whole rows;
+    then to keys. Both steps combine map-side, so a hot key costs one row per
+    partition.
     """
     parts = []
     for name, (df, key) in tables.items():
         src = df.where(F.col(key).isNotNull())
         if name == "solana_transactions":
             src = src.where(F.col(key) != "")
-        rows = src.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        rows = (src.groupBy(key, row_fingerprint(df).alias("_fp"))
+                .agg(F.count(F.lit(1)).alias("_n"), F.min("collected_at").alias("collected_at"),
+                     F.max("collected_at").alias("_last")))
         per_key = (rows.groupBy(key)
                    .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"),
                         F.min("collected_at").alias("first_collected"),
-                        F.max("collected_at").alias("last_collected"))
+                        F.max("_last").alias("last_collected"))
                    .where(F.col("copies") > 1))
         parts.append(per_key.select(F.lit(name).alias("table_name"),
                                     F.col(key).cast("string").alias("record_id"),
