@@ -18,30 +18,38 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 1024
 
 
-def _value_at_ranks(df: DataFrame, col: str, ranks: list[int], buckets: int) -> dict[int, float]:
+def _bucketed(df: DataFrame, col: str, buckets: int) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """Rows bucketed by equal-depth bounds, and the (bucket, rows) table in bucket order."""
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(df.approxQuantile(col, probs, 1.0 / (4 * buckets))))
-    splits = [float("-inf")] + [float(b) for b in bounds] + [float("inf")]
+    # Bucketizer needs at least one inner bound; an empty or constant input gets 0.
+    splits = [float("-inf")] + ([float(b) for b in bounds] or [0.0]) + [float("inf")]
     keyed = (df.select(F.col(col).cast("double").alias("_v"))
              .where(F.col("_v").isNotNull()))
     bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b").transform(keyed)
     counts = sorted((int(r["_b"]), int(r["n"])) for r in
                     bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("n")).collect())
-    out: dict[int, float] = {}
-    seen = 0
+    return bucketed, counts
+
+
+def _values_at(bucketed: DataFrame, counts: list[tuple[int, int]], ranks: list[int]) -> dict[int, float]:
+    """The values at 1-based ranks: one pass over each bucket that holds a wanted rank."""
     located: dict[int, list[tuple[int, int]]] = {}
+    seen = 0
     for b, n in counts:
         for r in ranks:
             if seen < r <= seen + n:
                 located.setdefault(b, []).append((r, r - seen))
         seen += n
+    out: dict[int, float] = {}
     for b, wanted in located.items():
         pairs = (bucketed.where(F.col("_b") == float(b)).groupBy("_v").agg(F.count(F.lit(1)).alias("c"))
                  .withColumn("_upto", F.sum("c").over(Window.orderBy("_v").rowsBetween(
                      Window.unboundedPreceding, Window.currentRow))))
-        for rank, offset in wanted:
-            row = pairs.where(F.col("_upto") >= offset).orderBy("_upto").limit(1).collect()
-            out[rank] = float(row[0]["_v"])
+        picks = pairs.agg(*[F.min(F.when(F.col("_upto") >= offset, F.struct("_upto", "_v"))).alias(f"r{i}")
+                            for i, (_, offset) in enumerate(wanted)]).first()
+        for i, (rank, _) in enumerate(wanted):
+            out[rank] = float(picks[f"r{i}"]["_v"])
     return out
 
 
@@ -50,9 +58,10 @@ def exact_median(df: DataFrame, col: str, buckets: int = DEFAULT_BUCKETS) -> flo
 
     Values must be exactly representable as doubles (integers below 2^53).
     """
-    n = df.where(F.col(col).isNotNull()).count()
+    bucketed, counts = _bucketed(df, col, buckets)
+    n = sum(c for _, c in counts)
     if n == 0:
         return None
     lo, hi = (n + 1) // 2, n // 2 + 1
-    values = _value_at_ranks(df, col, sorted({lo, hi}), buckets)
+    values = _values_at(bucketed, counts, sorted({lo, hi}))
     return (values[lo] + values[hi]) / 2.0

@@ -28,7 +28,8 @@ def previous_in_order(df: DataFrame, key: str, values: list[str],
     """
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(df.approxQuantile(key, probs, 1.0 / (4 * buckets)))) if buckets > 1 else []
-    splits = [float("-inf")] + [float(b) for b in bounds] + [float("inf")]
+    # Bucketizer needs at least one inner bound; an empty or constant input gets 0.
+    splits = [float("-inf")] + ([float(b) for b in bounds] or [0.0]) + [float("inf")]
     keyed = df.withColumn("_k", F.col(key).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="_k", outputCol="_bucket").transform(keyed).drop("_k")
     cols = [key] + values
