@@ -675,3 +675,43 @@ SELECT date_trunc('minute', detected_at) AS minute, source, count(*) AS quality_
        round_even(avg(quality_score::DOUBLE) * 1000, 0) / 1000 AS avg_score
 FROM data_quality GROUP BY 1, 2 ORDER BY 1 DESC, 2 ASC LIMIT 30
 """
+
+
+def records_matrix(tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
+    """Record counts laid out one row per chain with a column per record type (the chart view).
+
+    A chain without a table of a type gets NULL there; an empty table counts 0.
+    """
+    counts = _union_all([df.agg(F.count(F.lit(1)).alias("records"))
+                         .select(F.lit(chain).alias("chain"), F.lit(kind).alias("record_type"), "records")
+                         for (chain, kind), df in tables.items()])
+    wide = counts.groupBy("chain").pivot("record_type", ["block", "transaction"]).agg(F.first("records"))
+    return wide.select("chain", F.col("block").alias("blocks"), F.col("transaction").alias("transactions"))
+
+
+RECORDS_MATRIX_SQL = """
+SELECT 'bitcoin' AS chain, (SELECT count(*) FROM bitcoin_blocks) AS blocks,
+       (SELECT count(*) FROM bitcoin_transactions) AS transactions
+UNION ALL SELECT 'solana', (SELECT count(*) FROM solana_blocks), (SELECT count(*) FROM solana_transactions)
+UNION ALL SELECT 'ethereum', NULL, (SELECT count(*) FROM ethereum_transactions)
+"""
+
+
+def fee_rate_percentiles(bt: DataFrame, st: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per chain and UTC day: transactions and approximate p50, p90 and p99 fee rates.
+
+    Bitcoin rates are satoshi per virtual byte (fee / (weight / 4), rows with a
+    positive weight); Solana rates are lamports per transaction. Each (chain, day)
+    group keeps a bounded quantile sketch that merges across partitions.
+    """
+    probs = F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99))
+    btc = bt.where(F.col("weight") > 0).select(
+        F.lit("bitcoin").alias("chain"), F.to_date("timestamp").alias("day"),
+        (F.col("fee") * 4.0 / F.col("weight")).alias("rate"))
+    sol = st.select(F.lit("solana").alias("chain"), F.to_date("timestamp").alias("day"),
+                    F.col("fee").cast("double").alias("rate"))
+    agg = (btc.unionByName(sol).groupBy("chain", "day")
+           .agg(F.count(F.lit(1)).alias("transactions"),
+                F.percentile_approx("rate", probs, accuracy).alias("q")))
+    return agg.select("chain", "day", "transactions", F.col("q")[0].alias("p50"),
+                      F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))

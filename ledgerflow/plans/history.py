@@ -60,3 +60,8 @@ def reconcile_counts(spark, root):
 def blocks_behind(spark, root):
     return I.blocks_behind({"bitcoin": (_t(spark, root, T.BITCOIN_BLOCKS), "block_height"),
                             "solana": (_t(spark, root, T.SOLANA_BLOCKS), "slot")})
+
+
+def reorg_candidates(spark, root):
+    return I.reorg_candidates({"bitcoin": (_t(spark, root, T.BITCOIN_BLOCKS), "block_height"),
+                               "solana": (_t(spark, root, T.SOLANA_BLOCKS), "slot")})

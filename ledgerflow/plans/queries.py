@@ -271,3 +271,17 @@ def all_transactions(spark, root):
 
 def block_preview_display(spark, root):
     return D.block_preview_display(_t(spark, root, T.BITCOIN_BLOCKS))
+
+
+def records_matrix(spark, root):
+    return A.records_matrix({
+        ("bitcoin", "block"): _t(spark, root, T.BITCOIN_BLOCKS),
+        ("bitcoin", "transaction"): _t(spark, root, T.BITCOIN_TRANSACTIONS),
+        ("solana", "block"): _t(spark, root, T.SOLANA_BLOCKS),
+        ("solana", "transaction"): _t(spark, root, T.SOLANA_TRANSACTIONS),
+        ("ethereum", "transaction"): _t(spark, root, T.ETHEREUM_TRANSACTIONS),
+    })
+
+
+def fee_rate_percentiles(spark, root):
+    return A.fee_rate_percentiles(_t(spark, root, T.BITCOIN_TRANSACTIONS), _t(spark, root, T.SOLANA_TRANSACTIONS))
