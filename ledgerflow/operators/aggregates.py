@@ -715,3 +715,32 @@ def fee_rate_percentiles(bt: DataFrame, st: DataFrame, accuracy: int = 10000) ->
                 F.percentile_approx("rate", probs, accuracy).alias("q")))
     return agg.select("chain", "day", "transactions", F.col("q")[0].alias("p50"),
                       F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+
+
+def _readable_iec_sql(col: str) -> str:
+    """DuckDB text of bytes in IEC units with two decimals rounded half up."""
+    units = [(4, "TiB"), (3, "GiB"), (2, "MiB"), (1, "KiB")]
+    parts = []
+    for i, unit in units:
+        h = f"CAST(floor({col} / {float(1024 ** i)} * 100 + 0.5) AS BIGINT)"
+        parts.append(f"WHEN {col} >= {1024 ** i} THEN CAST({h} // 100 AS VARCHAR) || '.' || "
+                     f"lpad(CAST({h} % 100 AS VARCHAR), 2, '0') || ' {unit}'")
+    return "CASE " + " ".join(parts) + f" ELSE CAST({col} AS VARCHAR) || ' B' END"
+
+
+STRING_VOLUME_SQL = f"""
+WITH s AS (
+  SELECT 'bitcoin_blocks' AS table_name, count(*) AS row_count,
+         coalesce(sum(coalesce(octet_length(block_hash::BLOB), 0) + coalesce(octet_length(merkle_root::BLOB), 0)
+                      + coalesce(octet_length(previous_block_hash::BLOB), 0)), 0)::BIGINT AS string_bytes FROM bitcoin_blocks
+  UNION ALL SELECT 'bitcoin_transactions', count(*),
+         coalesce(sum(coalesce(octet_length(tx_hash::BLOB), 0) + coalesce(octet_length(block_hash::BLOB), 0)), 0)::BIGINT
+         FROM bitcoin_transactions
+  UNION ALL SELECT 'solana_blocks', count(*),
+         coalesce(sum(coalesce(octet_length(block_hash::BLOB), 0) + coalesce(octet_length(previous_block_hash::BLOB), 0)), 0)::BIGINT
+         FROM solana_blocks
+  UNION ALL SELECT 'solana_transactions', count(*),
+         coalesce(sum(coalesce(octet_length(signature::BLOB), 0) + coalesce(octet_length(block_hash::BLOB), 0)), 0)::BIGINT
+         FROM solana_transactions)
+SELECT table_name, row_count, string_bytes, {_readable_iec_sql('string_bytes')} AS readable FROM s
+"""
