@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,7 +124,11 @@ def read_or_empty(spark: SparkSession, store: str, table: str, schema: str) -> D
     loc = table_location(store, table)
     if not exists(spark, loc):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(loc).drop("ym", "batch")
+    try:
+        return spark.read.parquet(loc).drop("ym", "batch")
+    except AnalysisException:
+        # A created table that holds no file yet.
+        return spark.createDataFrame([], schema)
 
 
 def bytes_of_batch(spark: SparkSession, store: str, batch: str, tables: list[str]) -> int:
@@ -145,3 +150,50 @@ def stream_path(path: str) -> str:
     if path.endswith(".parquet") and not path.endswith("/"):
         return f"{path[:-1]}[{path[-1]}]"
     return path
+
+
+def _chain_of(table: str) -> str | None:
+    for chain in ("bitcoin", "solana", "ethereum"):
+        if table.startswith(chain):
+            return chain
+    return None
+
+
+def conform(df: DataFrame, table: str, now: dt.datetime) -> DataFrame:
+    """Columns of ``df`` in the table's order and types, with the table's defaults filled.
+
+    ``collected_at`` and ``updated_at`` default to ``now``, ``source`` to the
+    table's chain, a state ``id`` to 1; other missing columns are NULL.
+    """
+    from pyspark.sql.types import StructType
+    from ledgerflow.tables import SCHEMAS
+    schema = StructType.fromDDL(SCHEMAS[table])
+    defaults = {"collected_at": F.lit(now).cast("timestamp"), "updated_at": F.lit(now).cast("timestamp"),
+                "source": F.lit(_chain_of(table)), "id": F.lit(1)}
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            value = F.coalesce(F.col(field.name), defaults[field.name]) if field.name in defaults \
+                else F.col(field.name)
+        else:
+            value = defaults.get(field.name, F.lit(None))
+        cols.append(value.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def create_tables(spark: SparkSession, store: str, tables: list[str], now: dt.datetime) -> None:
+    """Create absent tables of the store (empty, with their schema) and seed the state log.
+
+    The state log starts with one version: id 1, not running, zero totals.
+    """
+    from ledgerflow.tables import COLLECTION_STATE, SCHEMAS
+    for table in tables:
+        loc = table_location(store, table)
+        if exists(spark, loc):
+            continue
+        if table == COLLECTION_STATE:
+            seed = spark.createDataFrame([(1, False, None, None, 0, 0, now)], SCHEMAS[table])
+            seed.coalesce(1).write.options(**WRITE_OPTIONS).parquet(loc)
+        else:
+            empty = with_month(spark.createDataFrame([], SCHEMAS[table]), TIME_COLUMN.get(table, "timestamp"))
+            empty.write.options(**WRITE_OPTIONS).partitionBy("ym").parquet(loc)

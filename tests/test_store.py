@@ -91,3 +91,26 @@ def test_export_json_lines_round_trips(spark):
     got = sorted((p["slot"], p["block_hash"], p["timestamp"]) for p in parsed)
     assert got == want
     assert dt.datetime.strptime(parsed[0]["timestamp"], "%Y-%m-%d %H:%M:%S")
+
+
+def test_conform_orders_types_and_fills_defaults(spark):
+    # Made-up partial rows in a different column order.
+    df = spark.createDataFrame([(5, "00ff", 3), (6, "00aa", None)], "transaction_count int, block_hash string, block_height int")
+    now = dt.datetime(2024, 2, 1, 12, 0, 0)
+    out = store.conform(df, T.BITCOIN_BLOCKS, now)
+    assert out.columns == T.columns_of(T.BITCOIN_BLOCKS)
+    assert dict(out.dtypes)["block_height"] == "bigint"
+    rows = out.orderBy("transaction_count").collect()
+    assert [r.source for r in rows] == ["bitcoin", "bitcoin"]
+    assert all(r.collected_at == now for r in rows)
+    assert rows[1].block_height is None and rows[0].merkle_root is None
+
+
+def test_create_tables_makes_empty_tables_and_seeds_state(spark):
+    path = scratch_path(spark, "created")
+    now = dt.datetime(2024, 2, 1, 0, 0, 0)
+    store.create_tables(spark, path, [T.BITCOIN_BLOCKS, T.COLLECTION_STATE], now)
+    store.create_tables(spark, path, [T.BITCOIN_BLOCKS, T.COLLECTION_STATE], now)
+    assert store.read_or_empty(spark, path, T.BITCOIN_BLOCKS, T.SCHEMAS[T.BITCOIN_BLOCKS]).count() == 0
+    state = spark.read.parquet(store.table_location(path, T.COLLECTION_STATE)).collect()
+    assert len(state) == 1 and state[0].id == 1 and not state[0].is_running and state[0].total_records == 0
