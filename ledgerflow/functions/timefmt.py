@@ -1,4 +1,4 @@
-"""Time and text helpers: UTC arithmetic and reference-style formatting."""
+"""Time and text helpers: UTC arithmetic, calendar boundaries, Python-style list text."""
 
 from __future__ import annotations
 

@@ -18,7 +18,7 @@ from ledgerflow.operators import aggregates as A
 from ledgerflow.operators import display as D
 from ledgerflow.operators import selection as S
 
-# The fixed reference instant the reports use when "now" is not derived from data.
+# The fixed instant the reports use when "now" is not derived from data.
 REPORT_NOW = dt.datetime(2024, 2, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
