@@ -10,3 +10,15 @@ jobs and Structured Streaming share the same transformations.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_code_with_tasks() -> None:
+    """Pickle this package's functions by value, so Python workers on executors
+    (footer reads, fetches) run them without the package being installed there."""
+    import sys
+
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_with_tasks()
