@@ -120,3 +120,65 @@ def test_chain_tip():
 
     assert fetch.chain_tip("ethereum", Rpc({}, {})) == 16
     assert fetch.chain_tip("solana", Rpc({}, {})) == 5
+
+
+def test_poll_advances_from_its_log_and_feeds_collection(spark, tmp_path):
+    from ledgerflow.operators import normalize as NO
+    from ledgerflow.streaming import collector as C
+    from ledgerflow.streaming.poll import poll_once
+
+    root = os.path.join(data_dir(), "sf0.01")
+    recorded = T.read_table(spark, root, T.SOL_BLOCK_REPLIES)
+    replies = {}
+    for r in recorded.orderBy("requested_at", "reply_json").collect():
+        replies.setdefault(("getBlock", r.position), r.reply_json)
+    first = min(p for _, p in replies)
+    tip = first + 5
+
+    class Tip(ReplayTransport):
+        def rpc(self, method, params):
+            if method == "getSlot":
+                return fetch.Response(200, json.dumps({"result": tip}))
+            return super().rpc(method, params)
+
+    transport = Tip({}, replies)
+    policy, _ = _policy()
+    logs = str(tmp_path / "logs")
+    assert poll_once(spark, "solana", lambda: transport, logs, start=first, max_blocks=4, policy=policy) == 4
+    assert poll_once(spark, "solana", lambda: transport, logs, start=first, max_blocks=4, policy=policy) == 2
+    assert poll_once(spark, "solana", lambda: transport, logs, start=first, max_blocks=4, policy=policy) == 0
+    log = spark.read.parquet(os.path.join(logs, T.SOL_BLOCK_REPLIES))
+    assert sorted(r.position for r in log.select("position").collect()) == list(range(first, tip + 1))
+    out = str(tmp_path / "store")
+    empty = spark.createDataFrame([], T.SCHEMAS[T.SOLANA_BLOCKS])
+    q = C.start_cycles(spark, C.SolanaCycle(out, empty), os.path.join(logs, T.SOL_BLOCK_REPLIES),
+                       T.SCHEMAS[T.SOL_BLOCK_REPLIES], os.path.join(out, "_ck"))
+    q.awaitTermination()
+    q.stop()
+    landed = {r.slot for r in spark.read.parquet(os.path.join(out, T.SOLANA_BLOCKS)).collect()}
+    assert landed == {r.slot for r in NO.solana_blocks_from_replies(log).collect()}
+
+
+def test_bitcoin_poll_logs_transactions_with_blocks(spark, tmp_path):
+    from ledgerflow.streaming.poll import poll_once
+
+    root = os.path.join(data_dir(), "sf0.01")
+    recorded = T.read_table(spark, root, T.BTC_BLOCK_REPLIES)
+    chosen = {r.block_height: r for r in N.chosen_bitcoin_blocks(recorded).collect()}
+    raw = {r.position: r for r in recorded.where("http_status = 200").collect()}
+    height = min(chosen)
+    b = chosen[height]
+    paths = {f"/block-height/{height}": (200, b.block_hash), f"/block/{b.block_hash}": (200, raw[height].block_json),
+             f"/block/{b.block_hash}/txids": (200, b.txids_json), "/blocks/tip/height": (200, str(height))}
+    for r in T.read_table(spark, root, T.BTC_TX_REPLIES).where("http_status = 200").collect():
+        paths.setdefault(f"/tx/{r.txid}", (200, r.tx_json))
+    transport = ReplayTransport(paths, {})
+    policy, _ = _policy()
+    logs = str(tmp_path / "logs")
+    assert poll_once(spark, "bitcoin", lambda: transport, logs, start=height, policy=policy) == 1
+    blocks = spark.read.parquet(os.path.join(logs, T.BTC_BLOCK_REPLIES))
+    txs = spark.read.parquet(os.path.join(logs, T.BTC_TX_REPLIES))
+    got = N.bitcoin_transactions_from_replies(blocks, txs).select("tx_index", "tx_hash", "fee").collect()
+    want = (N.bitcoin_transactions_from_replies(recorded, T.read_table(spark, root, T.BTC_TX_REPLIES))
+            .where(F.col("block_height") == height).select("tx_index", "tx_hash", "fee").collect())
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want)) and len(got) > 0
