@@ -9,7 +9,6 @@ stopping and restarting it from its checkpoint, gives the same table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerflow import tables as T
 from ledgerflow.session import scratch_path

@@ -11,7 +11,6 @@ import re
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 PART_SCHEMA = ("table_name string, ym int, path string, rows long, bytes_on_disk long, "
                "compressed_bytes long, uncompressed_bytes long")

@@ -15,7 +15,6 @@ import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerflow import tables as T
 from ledgerflow.sources import store
