@@ -22,6 +22,18 @@ def test_hot_value_and_heavy_tail(spark):
     values = [0] * 3000 + [int(rng.paretovariate(1.2) * 1000) for _ in range(6001)]
     df = spark.createDataFrame([(v,) for v in values], "fee long")
     assert exact_median(df, "fee", buckets=64) == _median(values)
+    # Force the bucket refinement: tasks may order at most 500 rows.
+    assert exact_median(df, "fee", buckets=8, max_task_rows=500) == _median(values)
+
+
+def test_dominant_value_refines_without_looping(spark):
+    # Made-up column: one value holds almost every row, a few others around it.
+    values = [5] * 5000 + [7, 7, 3, 9, 1]
+    df = spark.createDataFrame([(v,) for v in values], "fee long")
+    assert exact_median(df, "fee", buckets=4, max_task_rows=10) == _median(values)
+    values = [1, 2] + [100] * 3000 + [200] * 3001
+    df = spark.createDataFrame([(v,) for v in values], "fee long")
+    assert exact_median(df, "fee", buckets=4, max_task_rows=10) == _median(values)
 
 
 def test_null_only_and_single(spark):
@@ -34,3 +46,4 @@ def test_null_only_and_single(spark):
 def test_matches_sorted_median(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "fee long")
     assert exact_median(df, "fee", buckets=16) == _median(values)
+    assert exact_median(df, "fee", buckets=4, max_task_rows=20) == _median(values)
