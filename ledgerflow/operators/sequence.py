@@ -1,37 +1,51 @@
 """Ordered-sequence operators: intervals, gaps, moving averages, peaks.
 
 A window ordered over a whole table runs in a single task. The previous row
-of an ordered key is therefore found in equal-depth buckets: approximate
-quantiles give bucket bounds (a bounded list), ``Bucketizer`` assigns each row
-with a binary search, ``lag`` runs within each bucket, and each bucket's first
-row takes the last row of the previous non-empty bucket from a table with one
-row per bucket, which is broadcast because its size is the bucket count.
+of an ordered key is therefore found in buckets of the key: heights and slots
+are unique integers, so equal-width buckets of ``rows_per_bucket`` keys hold at
+most that many rows each (no skew is possible); when the key range is too
+sparse for that, equal-depth buckets from approximate quantiles are used.
+``lag`` runs within each bucket, and each bucket's first row takes the last row
+of the previous non-empty bucket from a table with one row per bucket, which
+is broadcast because its size is bounded by the bucket count.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import div, epoch_seconds
 
-DEFAULT_BUCKETS = 512
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 65_536
+
+
+def _bucket_of(df: DataFrame, key: str, rows_per_bucket: int, max_buckets: int) -> DataFrame:
+    lo, hi = df.agg(F.min(key), F.max(key)).first()
+    if lo is None:
+        return df.withColumn("_bucket", F.lit(0).cast("long"))
+    if (hi - lo) // rows_per_bucket + 1 <= max_buckets:
+        return df.withColumn("_bucket", F.floor((F.col(key) - F.lit(lo)) / F.lit(rows_per_bucket)).cast("long"))
+    probs = [i / max_buckets for i in range(1, max_buckets)]
+    bounds = sorted({float(b) for b in df.approxQuantile(key, probs, 1.0 / (4 * max_buckets))})
+    splits = [-math.inf] + (bounds or [0.0]) + [math.inf]
+    keyed = df.withColumn("_k", F.col(key).cast("double"))
+    return (Bucketizer(splits=splits, inputCol="_k", outputCol="_b").transform(keyed)
+            .withColumn("_bucket", F.col("_b").cast("long")).drop("_k", "_b"))
 
 
-def previous_in_order(df: DataFrame, key: str, values: list[str],
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def previous_in_order(df: DataFrame, key: str, values: list[str], rows_per_bucket: int = ROWS_PER_BUCKET,
+                      max_buckets: int = MAX_BUCKETS) -> DataFrame:
     """Add ``prev_<key>`` and ``prev_<v>`` for each value: the row with the next lower key.
 
-    ``key`` must be non-null and unique in ``df``. The result is exact; buckets
-    only bound the work per task.
+    ``key`` must be a non-null, unique integer column of ``df``. The result is
+    exact; buckets only bound the rows one task orders.
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(df.approxQuantile(key, probs, 1.0 / (4 * buckets)))) if buckets > 1 else []
-    # Bucketizer needs at least one inner bound; an empty or constant input gets 0.
-    splits = [float("-inf")] + ([float(b) for b in bounds] or [0.0]) + [float("inf")]
-    keyed = df.withColumn("_k", F.col(key).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="_k", outputCol="_bucket").transform(keyed).drop("_k")
+    bucketed = _bucket_of(df, key, rows_per_bucket, max_buckets)
     cols = [key] + values
     w = Window.partitionBy("_bucket").orderBy(key)
     local = bucketed.select("*", *[F.lag(c).over(w).alias(f"_lag_{c}") for c in cols])
@@ -40,9 +54,8 @@ def previous_in_order(df: DataFrame, key: str, values: list[str],
     carry = last.select("_bucket", F.lag("_last").over(Window.orderBy("_bucket")).alias("_carry"))
     joined = local.join(F.broadcast(carry), "_bucket", "left")
     first = F.col(f"_lag_{key}").isNull()
-    out = joined.select(*df.columns, *[
+    return joined.select(*df.columns, *[
         F.when(first, F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in cols])
-    return out
 
 
 def first_time_per_key(df: DataFrame, key: str) -> DataFrame:
@@ -75,20 +88,20 @@ SELECT * FROM l ORDER BY slot DESC LIMIT 100
 """
 
 
-def block_intervals(blocks: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def block_intervals(blocks: DataFrame, key: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Seconds between each distinct stored height and the previous stored height."""
     firsts = first_time_per_key(blocks, key).withColumn("_ts", epoch_seconds("timestamp"))
-    prev = previous_in_order(firsts, key, ["_ts"], buckets)
+    prev = previous_in_order(firsts, key, ["_ts"], rows_per_bucket)
     return prev.where(F.col(f"prev_{key}").isNotNull()).select(
         key, (F.col("_ts") - F.col("prev__ts")).alias("interval"))
 
 
 def block_time_consistency(chains: dict[str, tuple[DataFrame, str]],
-                           buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                           rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Per chain: interval count, mean, sample standard deviation and their ratio."""
     parts = []
     for chain, (df, key) in chains.items():
-        iv = block_intervals(df, key, buckets)
+        iv = block_intervals(df, key, rows_per_bucket)
         agg = iv.agg(F.count(F.lit(1)).alias("intervals"),
                      div(F.sum("interval"), F.count("interval")).alias("mean_interval"),
                      F.stddev_samp(F.col("interval").cast("double")).alias("stddev_interval"))
@@ -112,10 +125,10 @@ SELECT chain, intervals, mean_interval, stddev_interval, stddev_interval / nulli
 """
 
 
-def chain_breaks(bb: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def chain_breaks(bb: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Missing height ranges and parent links that match no stored hash one height below."""
     heights = bb.where(F.col("block_height").isNotNull()).select("block_height").distinct()
-    prev = previous_in_order(heights, "block_height", [], buckets)
+    prev = previous_in_order(heights, "block_height", [], rows_per_bucket)
     gaps = (prev.where(F.col("block_height") - F.col("prev_block_height") > 1)
             .select(F.lit("gap").alias("kind"), (F.col("prev_block_height") + 1).alias("from_height"),
                     (F.col("block_height") - 1).alias("to_height"),
