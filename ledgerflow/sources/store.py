@@ -38,6 +38,12 @@ WRITE_OPTIONS = {
 }
 
 
+def _prepare_writes(spark: SparkSession) -> None:
+    """Store timestamps as INT64 microseconds (delta-encodable), not legacy INT96."""
+    if spark.conf.get("spark.sql.parquet.outputTimestampType", None) != "TIMESTAMP_MICROS":
+        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
 def table_location(store: str, table: str) -> str:
     return f"{store.rstrip('/')}/{table}"
 
@@ -51,6 +57,7 @@ def append(df: DataFrame, store: str, table: str, partitions: int | None = None)
     time_col = TIME_COLUMN.get(table, "timestamp")
     keys = SORT_KEYS.get(table, [time_col])
     out = with_month(df, time_col)
+    _prepare_writes(df.sparkSession)
     ranged = out.repartitionByRange(partitions, "ym", *keys) if partitions else \
         out.repartitionByRange("ym", *keys)
     (ranged.sortWithinPartitions("ym", *keys)
@@ -106,6 +113,7 @@ def write_batch(df: DataFrame, store: str, table: str, batch: str,
     time_col = TIME_COLUMN.get(table, "timestamp")
     keys = [k for k in SORT_KEYS.get(table, [time_col]) if k in df.columns]
     out = with_month(df, time_col).withColumn("batch", F.lit(batch))
+    _prepare_writes(df.sparkSession)
     ranged = out.repartitionByRange(partitions, "ym", *keys) if partitions else \
         out.repartitionByRange("ym", *keys)
     (ranged.sortWithinPartitions("ym", *keys)
