@@ -166,3 +166,41 @@ def test_stream_plans_run_whole_tables(spark):
     root = os.path.join(data_dir(), "sf0.001")
     assert ST.solana_stream_ingest(spark, root).count() == \
         N.solana_transactions_from_replies(T.read_table(spark, root, T.SOL_BLOCK_REPLIES)).count()
+
+
+def test_session_tracker_limits_and_misuse(spark):
+    import datetime as dt
+
+    import pytest
+
+    from ledgerflow.session import scratch_path
+    from ledgerflow.streaming.session import LimitReached, SessionTracker, state_log
+
+    times = iter([dt.datetime(2024, 2, 1, 0, 0, s) for s in range(0, 50)])
+    now = {"t": dt.datetime(2024, 2, 1)}
+
+    def clock():
+        now["t"] = next(times)
+        return now["t"]
+
+    out = scratch_path(spark, "tracker")
+    tracker = SessionTracker(spark, out, base_records=10, base_bytes=0, clock=clock, max_minutes=10, max_gb=5)
+    with pytest.raises(RuntimeError):
+        tracker.stop()
+    tracker.start()
+    with pytest.raises(RuntimeError):
+        tracker.start()
+    tracker.check_limits()
+    tracker.cycle_done(5, 5 * 1024 ** 3)
+    with pytest.raises(LimitReached, match=r"Data size limit exceeded \(5\.0 GB\)"):
+        tracker.check_limits()
+    tracker.stop()
+    rows = sorted(state_log(spark, out).collect(), key=lambda r: r.updated_at)
+    assert [r.is_running for r in rows] == [True, True, False]
+    assert [r.total_records for r in rows] == [0, 15, 15]
+
+    late = SessionTracker(spark, scratch_path(spark, "tracker"), clock=lambda: dt.datetime(2024, 2, 1, 0, 10, 1))
+    late.start()
+    late.started_at = dt.datetime(2024, 2, 1)
+    with pytest.raises(LimitReached, match=r"Time limit exceeded \(10 minutes\)"):
+        late.check_limits()
