@@ -204,3 +204,31 @@ def test_session_tracker_limits_and_misuse(spark):
     late.started_at = dt.datetime(2024, 2, 1)
     with pytest.raises(LimitReached, match=r"Time limit exceeded \(10 minutes\)"):
         late.check_limits()
+
+
+def test_failing_chain_leaves_others_running_and_logs_its_cycle(spark):
+    from ledgerflow.session import scratch_path
+    from ledgerflow.sources import store
+    from ledgerflow.streaming import collector as CC
+    from ledgerflow.streaming.session import SessionTracker, run_session
+
+    class Broken(CC.SolanaCycle):
+        source = "ethereum"
+
+        def process(self, batch, key):
+            raise ValueError("node returned garbage")
+
+    root = os.path.join(data_dir(), "sf0.001")
+    out = scratch_path(spark, "mixed")
+    empty = spark.createDataFrame([], T.SCHEMAS[T.SOLANA_BLOCKS])
+    cycles = {
+        "solana": (CC.SolanaCycle(out, empty), T.table_path(root, T.SOL_BLOCK_REPLIES), T.SCHEMAS[T.SOL_BLOCK_REPLIES]),
+        "ethereum": (Broken(out, empty), T.table_path(root, T.SOL_BLOCK_REPLIES), T.SCHEMAS[T.SOL_BLOCK_REPLIES]),
+    }
+    outcome = run_session(spark, cycles, out, SessionTracker(spark, out))
+    assert outcome["solana"] is None and "node returned garbage" in outcome["ethereum"]
+    metrics = {r.source: r for r in store.read(spark, out, T.COLLECTION_METRICS).collect()}
+    assert metrics["solana"].error_count == 0 and metrics["solana"].records_collected > 0
+    assert metrics["ethereum"].error_count == 1 and "ValueError" in metrics["ethereum"].error_message
+    landed = store.read(spark, out, T.SOLANA_BLOCKS).count()
+    assert landed == N.solana_blocks_from_replies(T.read_table(spark, root, T.SOL_BLOCK_REPLIES)).count()
