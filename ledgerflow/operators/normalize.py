@@ -61,7 +61,12 @@ def bitcoin_blocks_from_replies(replies: DataFrame) -> DataFrame:
 
 
 def chosen_bitcoin_blocks(replies: DataFrame) -> DataFrame:
-    usable = parse_bitcoin_block_replies(replies).where("usable")
+    return choose_bitcoin_blocks(parse_bitcoin_block_replies(replies))
+
+
+def choose_bitcoin_blocks(parsed: DataFrame) -> DataFrame:
+    """One block row (with its txids list) per height from already parsed replies."""
+    usable = parsed.where("usable")
     rows = usable.select(
         "position", "requested_at", "block_json", "txids_json",
         F.col("_b.id").alias("block_hash"),
@@ -152,7 +157,12 @@ def parse_solana_replies(replies: DataFrame) -> DataFrame:
 
 
 def chosen_solana_blocks(replies: DataFrame) -> DataFrame:
-    usable = parse_solana_replies(replies).where("usable")
+    return choose_solana_blocks(parse_solana_replies(replies))
+
+
+def choose_solana_blocks(parsed: DataFrame) -> DataFrame:
+    """One block row (with its first transactions) per slot from already parsed replies."""
+    usable = parsed.where("usable")
     rows = usable.select(
         "position", "requested_at", "reply_json",
         F.coalesce(F.col("_s.result.blockHeight"), F.lit(0)).alias("block_height"),
@@ -237,7 +247,12 @@ def parse_ethereum_replies(replies: DataFrame) -> DataFrame:
 
 
 def chosen_ethereum_blocks(replies: DataFrame) -> DataFrame:
-    usable = parse_ethereum_replies(replies).where("usable")
+    return choose_ethereum_blocks(parse_ethereum_replies(replies))
+
+
+def choose_ethereum_blocks(parsed: DataFrame) -> DataFrame:
+    """One block row (with its transactions) per number from already parsed replies."""
+    usable = parsed.where("usable")
     r = F.col("_e.result")
     rows = usable.select(
         "position", "requested_at", "reply_json",
@@ -286,8 +301,10 @@ def ethereum_transactions_for_blocks(blocks: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- rejects
 
-def bitcoin_block_rejects(replies: DataFrame) -> DataFrame:
-    return (parse_bitcoin_block_replies(replies).where(~F.col("usable"))
+def bitcoin_block_rejects(replies: DataFrame, parsed: bool = False) -> DataFrame:
+    """Unusable block replies with their reason (``parsed``: the input is already parsed)."""
+    rows = replies if parsed else parse_bitcoin_block_replies(replies)
+    return (rows.where(~F.col("usable"))
             .select(F.lit("bitcoin_block").alias("log"), F.col("position").cast("string").alias("item_id"),
                     "requested_at", "reason"))
 
@@ -298,8 +315,9 @@ def bitcoin_tx_rejects(tx_replies: DataFrame) -> DataFrame:
                     "requested_at", "reason"))
 
 
-def solana_block_rejects(replies: DataFrame) -> DataFrame:
-    return (parse_solana_replies(replies).where(~F.col("usable"))
+def solana_block_rejects(replies: DataFrame, parsed: bool = False) -> DataFrame:
+    rows = replies if parsed else parse_solana_replies(replies)
+    return (rows.where(~F.col("usable"))
             .select(F.lit("solana_block").alias("log"), F.col("position").cast("string").alias("item_id"),
                     "requested_at", "reason"))
 
@@ -312,8 +330,9 @@ def solana_element_rejects(elements: DataFrame) -> DataFrame:
                     F.col("collected_at").alias("requested_at"), F.lit("null_meta").alias("reason")))
 
 
-def ethereum_block_rejects(replies: DataFrame) -> DataFrame:
-    return (parse_ethereum_replies(replies).where(~F.col("usable"))
+def ethereum_block_rejects(replies: DataFrame, parsed: bool = False) -> DataFrame:
+    rows = replies if parsed else parse_ethereum_replies(replies)
+    return (rows.where(~F.col("usable"))
             .select(F.lit("ethereum_block").alias("log"), F.col("position").cast("string").alias("item_id"),
                     "requested_at", "reason"))
 

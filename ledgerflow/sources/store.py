@@ -108,14 +108,15 @@ def write_batch(df: DataFrame, store: str, table: str, batch: str,
     Tables written by jobs are partitioned by (ym, batch). With dynamic partition
     overwrite a replayed batch rewrites exactly its own folders, so a restart
     after a failure neither loses nor repeats rows. Tables several chains write
-    to carry the chain in the batch key (see ``batch_key``).
+    to carry the chain in the batch key (see ``batch_key``). A micro-batch is
+    bounded by its trigger, so its rows are hashed by month (one sorted file per
+    month and batch, and no sampling pass); bulk loads use ``append``.
     """
     time_col = TIME_COLUMN.get(table, "timestamp")
     keys = [k for k in SORT_KEYS.get(table, [time_col]) if k in df.columns]
     out = with_month(df, time_col).withColumn("batch", F.lit(batch))
     _prepare_writes(df.sparkSession)
-    ranged = out.repartitionByRange(partitions, "ym", *keys) if partitions else \
-        out.repartitionByRange("ym", *keys)
+    ranged = out.repartition(partitions, "ym") if partitions else out.repartition("ym")
     (ranged.sortWithinPartitions("ym", *keys)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**WRITE_OPTIONS)
      .partitionBy("ym", "batch").parquet(table_location(store, table)))

@@ -113,7 +113,8 @@ class BitcoinCycle(ChainCycle):
         self.tx_replies, self.landed_blocks, self.cap = tx_replies, landed_blocks, cap
 
     def process(self, batch: DataFrame, key: str) -> int:
-        candidates = N.chosen_bitcoin_blocks(batch).persist()
+        parsed = N.parse_bitcoin_block_replies(batch).persist()
+        candidates = N.choose_bitcoin_blocks(parsed).persist()
         landed = self._landed(self.landed_blocks, T.BITCOIN_BLOCKS, "block_height", candidates)
         chosen = candidates.join(landed, "block_height", "left_anti").persist()
         blocks = chosen.drop("txids_json")
@@ -121,14 +122,14 @@ class BitcoinCycle(ChainCycle):
         findings = Q.quality_log(Q.validated_bitcoin_blocks(blocks), with_collected_at=True)
         listed = chosen.select(F.explode(F.slice(F.from_json("txids_json", "array<string>"), 1, self.cap))
                                .alias("txid")).distinct()
-        rejects = N.bitcoin_block_rejects(batch).unionByName(
+        rejects = N.bitcoin_block_rejects(parsed, parsed=True).unionByName(
             N.bitcoin_tx_rejects(self.tx_replies.join(listed, "txid", "left_semi")))
         n = self._write(blocks, T.BITCOIN_BLOCKS, key)
         n += self._write(txs, T.BITCOIN_TRANSACTIONS, key)
         self._write(findings, T.DATA_QUALITY, key)
         self._write(rejects, REJECTS, key)
-        chosen.unpersist()
-        candidates.unpersist()
+        for df in (chosen, candidates, parsed):
+            df.unpersist()
         return n
 
 
@@ -143,7 +144,8 @@ class SolanaCycle(ChainCycle):
         self.landed_blocks, self.cap = landed_blocks, cap
 
     def process(self, batch: DataFrame, key: str) -> int:
-        candidates = N.chosen_solana_blocks(batch).persist()
+        parsed = N.parse_solana_replies(batch).persist()
+        candidates = N.choose_solana_blocks(parsed).persist()
         landed = self._landed(self.landed_blocks, T.SOLANA_BLOCKS, "slot", candidates)
         chosen = candidates.join(landed, "slot", "left_anti").persist()
         blocks = chosen.drop("capped")
@@ -151,14 +153,13 @@ class SolanaCycle(ChainCycle):
         txs = N.solana_transaction_rows(elements).drop("tx_index")
         findings = Q.quality_log(Q.validated_solana_blocks(blocks), with_collected_at=True).unionByName(
             Q.quality_log(Q.validated_solana_transactions(txs), with_collected_at=True))
-        rejects = N.solana_block_rejects(batch).unionByName(N.solana_element_rejects(elements))
+        rejects = N.solana_block_rejects(parsed, parsed=True).unionByName(N.solana_element_rejects(elements))
         n = self._write(blocks, T.SOLANA_BLOCKS, key)
         n += self._write(txs, T.SOLANA_TRANSACTIONS, key)
         self._write(findings, T.DATA_QUALITY, key)
         self._write(rejects, REJECTS, key)
-        elements.unpersist()
-        chosen.unpersist()
-        candidates.unpersist()
+        for df in (elements, chosen, candidates, parsed):
+            df.unpersist()
         return n
 
 
@@ -173,7 +174,8 @@ class EthereumCycle(ChainCycle):
         self.landed_transactions = landed_transactions
 
     def process(self, batch: DataFrame, key: str) -> int:
-        candidates = N.chosen_ethereum_blocks(batch).persist()
+        parsed = N.parse_ethereum_replies(batch).persist()
+        candidates = N.choose_ethereum_blocks(parsed).persist()
         done = store.read_or_empty(batch.sparkSession, self.store, T.ETHEREUM_BLOCKS,
                                    T.SCHEMAS[T.ETHEREUM_BLOCKS]).select("block_number")
         landed = self._landed(self.landed_transactions, T.ETHEREUM_TRANSACTIONS, "block_number", candidates)
@@ -183,9 +185,9 @@ class EthereumCycle(ChainCycle):
         txs = N.ethereum_transactions_for_blocks(chosen)
         n = self._write(blocks, T.ETHEREUM_BLOCKS, key)
         n += self._write(txs, T.ETHEREUM_TRANSACTIONS, key)
-        self._write(N.ethereum_block_rejects(batch), REJECTS, key)
-        chosen.unpersist()
-        candidates.unpersist()
+        self._write(N.ethereum_block_rejects(parsed, parsed=True), REJECTS, key)
+        for df in (chosen, candidates, parsed):
+            df.unpersist()
         return n
 
 
