@@ -78,14 +78,11 @@ def quality_log(validated: DataFrame, with_collected_at: bool = False) -> DataFr
 
 def issue_frequency(validated: DataFrame) -> DataFrame:
     """How often each rule fires per chain: a rule is a message's text before ':' or '('."""
-    msgs = validated.select(
-        "source",
-        F.explode(F.concat(
-            F.transform("issues", lambda m: F.struct(m.alias("m"), F.lit("issue").alias("kind"))),
-            F.transform("warnings", lambda m: F.struct(m.alias("m"), F.lit("warning").alias("kind")))))
-        .alias("x"))
-    rule = F.trim(F.regexp_extract(F.col("x.m"), r"^([^:(]*)", 1))
-    return (msgs.groupBy("source", rule.alias("rule"), F.col("x.kind").alias("kind"))
+    msgs = (validated.select("source", F.explode("issues").alias("m"), F.lit("issue").alias("kind"))
+            .unionByName(validated.select("source", F.explode("warnings").alias("m"),
+                                          F.lit("warning").alias("kind"))))
+    rule = F.trim(F.regexp_extract(F.col("m"), r"^([^:(]*)", 1))
+    return (msgs.groupBy("source", rule.alias("rule"), "kind")
             .agg(F.count(F.lit(1)).alias("occurrences"))
             .orderBy(F.col("occurrences").desc(), "source", "rule"))
 

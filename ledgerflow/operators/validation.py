@@ -1,8 +1,8 @@
 """Record validation as column expressions over whole tables.
 
 Each rule is a ``when(condition, message)``; a record's issues and warnings are
-``array_compact`` of its rules in rule order, so validation stays inside
-whole-stage code generation with no Python per row. A NULL field counts as
+the fired rules in rule order, so validation stays inside whole-stage code
+generation with no Python per row. A NULL field counts as
 absent: it is listed as missing and then takes the rule's default.
 
 Messages, thresholds and defaults are those of the collector's validator.
@@ -52,7 +52,13 @@ def _s(c: Column) -> Column:
 
 
 def _msgs(*rules: Column) -> Column:
-    return F.array_compact(F.array(*rules))
+    """The messages of the rules that fired, in rule order.
+
+    ``array_except`` with a NULL-only array drops the rules that did not fire; it
+    is generated code (unlike lambda functions such as ``array_compact``), and
+    its set semantics change nothing because every rule's text is distinct.
+    """
+    return F.array_except(F.array(*rules), F.array(F.lit(None).cast("string")))
 
 
 def _missing(required: list[str]) -> Column:
