@@ -20,6 +20,17 @@ BITCOIN_TX_CAP = 25
 SOLANA_TX_CAP = 50
 
 
+def _parse_once(df: DataFrame, text: str, schema, alias: str) -> DataFrame:
+    """Add ``alias`` = from_json(text, schema), parsed exactly once per row.
+
+    A filter on fields of a projected ``from_json`` is pushed below the
+    projection with the parse inlined, so the text would be parsed twice. The
+    parse is produced by a one-row ``inline`` generator instead, which filters
+    on its output cannot cross.
+    """
+    return df.select("*", F.inline(F.array(F.struct(F.from_json(text, schema).alias(alias)))))
+
+
 def _first_missing(parsed: Column, keys: list[str]) -> Column:
     """Name of the first absent-or-null key, in the listed order; NULL if none."""
     out = F.lit(None).cast("string")
@@ -44,8 +55,7 @@ def _earliest(df: DataFrame, key: str, order: list[str], keep: list[str]) -> Dat
 
 def parse_bitcoin_block_replies(replies: DataFrame) -> DataFrame:
     """Every block reply with its parse, usability and rejection reason."""
-    j = F.from_json("block_json", R.BTC_BLOCK)
-    df = replies.withColumn("_b", j)
+    df = _parse_once(replies, "block_json", R.BTC_BLOCK, "_b")
     missing = _first_missing(F.col("_b"), R.BTC_BLOCK_KEYS)
     reason = (F.when(F.col("http_status") != 200, F.concat(F.lit("http_"), F.col("http_status").cast("string")))
               .when(missing.isNull(), F.lit(None).cast("string"))
@@ -86,7 +96,7 @@ def choose_bitcoin_blocks(parsed: DataFrame) -> DataFrame:
 
 
 def parse_bitcoin_tx_replies(tx_replies: DataFrame) -> DataFrame:
-    df = tx_replies.withColumn("_t", F.from_json("tx_json", R.BTC_TX))
+    df = _parse_once(tx_replies, "tx_json", R.BTC_TX, "_t")
     missing = _first_missing(F.col("_t"), R.BTC_TX_KEYS)
     reason = (F.when(F.col("http_status") != 200, F.concat(F.lit("http_"), F.col("http_status").cast("string")))
               .when(missing.isNull(), F.lit(None).cast("string"))
@@ -146,7 +156,7 @@ def fetch_outcomes(replies: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- solana
 
 def parse_solana_replies(replies: DataFrame) -> DataFrame:
-    df = replies.withColumn("_s", F.from_json("reply_json", R.SOL_REPLY))
+    df = _parse_once(replies, "reply_json", R.SOL_REPLY, "_s")
     # A typed field that parsed proves the text is an object; only failed parses are re-checked.
     reason = (F.when(F.col("_s.error").isNotNull(),
                      F.concat(F.lit("rpc_error_"), F.col("_s.error.code").cast("string")))
@@ -197,7 +207,7 @@ def capped_solana_elements(blocks: DataFrame, cap: int = SOLANA_TX_CAP) -> DataF
         blocks = blocks.withColumn("capped", F.slice("capped", 1, cap))
     el = blocks.select("slot", "block_hash", "timestamp", "collected_at",
                        F.posexplode("capped").alias("tx_index", "tx_text"))
-    return (el.withColumn("_x", F.from_json("tx_text", R.SOL_TX))
+    return (_parse_once(el, "tx_text", R.SOL_TX, "_x")
             .withColumn("meta_present", F.when(F.col("_x.meta").isNotNull(), F.lit(True))
                         .otherwise(F.array_contains(F.json_object_keys("tx_text"), "meta")))
             .withColumn("null_meta", F.col("meta_present") & F.col("_x.meta").isNull()))
@@ -224,7 +234,7 @@ def solana_transaction_rows(elements: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- ethereum
 
 def parse_ethereum_replies(replies: DataFrame) -> DataFrame:
-    df = replies.withColumn("_e", F.from_json("reply_json", R.ETH_REPLY))
+    df = _parse_once(replies, "reply_json", R.ETH_REPLY, "_e")
     res = F.col("_e.result")
     block_ok = F.lit(True)
     for q in R.ETH_BLOCK_QUANTITIES:
