@@ -78,9 +78,11 @@ def quality_log(validated: DataFrame, with_collected_at: bool = False) -> DataFr
 
 def issue_frequency(validated: DataFrame) -> DataFrame:
     """How often each rule fires per chain: a rule is a message's text before ':' or '('."""
-    msgs = (validated.select("source", F.explode("issues").alias("m"), F.lit("issue").alias("kind"))
-            .unionByName(validated.select("source", F.explode("warnings").alias("m"),
-                                          F.lit("warning").alias("kind"))))
+    # One pass: messages and their kinds side by side, zipped and exploded.
+    kinds = F.concat(F.array_repeat(F.lit("issue"), F.size("issues")),
+                     F.array_repeat(F.lit("warning"), F.size("warnings")))
+    msgs = validated.select("source", F.explode(F.arrays_zip(
+        F.concat("issues", "warnings").alias("m"), kinds.alias("kind"))).alias("x")).select("source", "x.m", "x.kind")
     rule = F.trim(F.regexp_extract(F.col("m"), r"^([^:(]*)", 1))
     return (msgs.groupBy("source", rule.alias("rule"), "kind")
             .agg(F.count(F.lit(1)).alias("occurrences"))
