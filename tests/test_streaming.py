@@ -232,3 +232,19 @@ def test_failing_chain_leaves_others_running_and_logs_its_cycle(spark):
     assert metrics["ethereum"].error_count == 1 and "ValueError" in metrics["ethereum"].error_message
     landed = store.read(spark, out, T.SOLANA_BLOCKS).count()
     assert landed == N.solana_blocks_from_replies(T.read_table(spark, root, T.SOL_BLOCK_REPLIES)).count()
+
+
+def test_state_tracking_appends_versions_after_the_recorded_ones(spark):
+    from ledgerflow.operators.monitoring import latest_state
+
+    root = os.path.join(data_dir(), "sf0.001")
+    recorded = T.read_table(spark, root, T.COLLECTION_STATE)
+    out = C.state_tracking(spark, root)
+    assert out.count() > recorded.count()
+    from collections import Counter
+    cols = T.columns_of(T.COLLECTION_STATE)
+    kept = out.join(recorded.select("updated_at").distinct(), "updated_at", "left_semi").select(*cols)
+    assert Counter(tuple(r) for r in recorded.select(*cols).collect()) == Counter(tuple(r) for r in kept.collect())
+    [current] = latest_state(out).where("id = 1").collect()
+    landed = sum(T.read_table(spark, root, n).count() for n in T.CHAIN_TABLES)
+    assert not current.is_running and current.total_records >= landed
