@@ -118,11 +118,16 @@ def bitcoin_transactions_from_replies(replies: DataFrame, tx_replies: DataFrame,
 
 def bitcoin_transactions_for_blocks(blocks: DataFrame, tx_replies: DataFrame,
                                     cap: int = BITCOIN_TX_CAP) -> DataFrame:
-    """Transaction rows for chosen blocks that still carry their ``txids_json`` list."""
+    """Transaction rows for chosen blocks that still carry their ``txids_json`` list.
+
+    The reply log is first semi-joined to the listed txids, so only replies of
+    transactions these blocks list are parsed and reduced.
+    """
     listed = blocks.select(
         "block_height", "block_hash", "timestamp",
         F.posexplode(F.slice(F.from_json("txids_json", R.BTC_TXIDS), 1, cap)).alias("tx_index", "txid"))
-    usable = parse_bitcoin_tx_replies(tx_replies).where("usable").select(
+    wanted = tx_replies.join(listed.select("txid").distinct(), "txid", "left_semi")
+    usable = parse_bitcoin_tx_replies(wanted).where("usable").select(
         "txid", "requested_at", "tx_json",
         F.col("_t.txid").alias("tx_hash"), F.col("_t.size").alias("size"),
         F.col("_t.weight").alias("weight"), F.coalesce(F.col("_t.fee"), F.lit(0)).alias("fee"),
