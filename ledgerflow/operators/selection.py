@@ -132,11 +132,18 @@ ORDER BY block_height DESC, collected_at DESC LIMIT 10
 """
 
 
+def page(df: DataFrame, order: list, number: int = 1, size: int = 10) -> DataFrame:
+    """Page ``number`` (from 1) of ``size`` rows in ``order``: offset (number - 1) * size.
+
+    Spark plans offset + limit as one per-partition top-k of number * size rows.
+    """
+    return df.orderBy(*order).offset((number - 1) * size).limit(size)
+
+
 def offset_page(bb: DataFrame, number: int = 2, size: int = 10) -> DataFrame:
     """Page ``number`` (from 1) of blocks, newest first by block time."""
-    return (bb.orderBy(F.col("timestamp").desc(), F.col("block_height").desc(),
-                       F.col("collected_at").desc())
-            .offset((number - 1) * size).limit(size)
+    return (page(bb, [F.col("timestamp").desc(), F.col("block_height").desc(), F.col("collected_at").desc()],
+                 number, size)
             .select("block_height", "block_hash", "timestamp", "transaction_count"))
 
 
@@ -146,10 +153,18 @@ ORDER BY timestamp DESC, block_height DESC, collected_at DESC LIMIT 10 OFFSET 10
 """
 
 
+def page_after(df: DataFrame, key: str, last, size: int = 10, then: list | None = None) -> DataFrame:
+    """The next ``size`` rows below the last key seen, newest key first, without offsets.
+
+    The bound is a literal filter, so it reaches the Parquet reader.
+    """
+    return (df.where(F.col(key) < last)
+            .orderBy(F.col(key).desc(), *(then or [])).limit(size))
+
+
 def keyset_page(bb: DataFrame, last: int = 825000, size: int = 10) -> DataFrame:
-    """The next ``size`` blocks below the last height seen, without offsets."""
-    return (bb.where(F.col("block_height") < last)
-            .orderBy(F.col("block_height").desc(), F.col("collected_at").desc()).limit(size))
+    """The next ``size`` blocks below the last height seen."""
+    return page_after(bb, "block_height", last, size, [F.col("collected_at").desc()])
 
 
 KEYSET_PAGE_SQL = """

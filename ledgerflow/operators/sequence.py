@@ -160,11 +160,15 @@ WHERE EXISTS (SELECT 1 FROM bitcoin_blocks q WHERE q.block_height = b.block_heig
 """
 
 
-def hourly_counts(txs: dict[str, DataFrame]) -> DataFrame:
-    """Transactions per chain and UTC hour (one small row per hour with rows)."""
-    parts = [df.groupBy(F.date_trunc("hour", "timestamp").alias("hour"))
+# Length in seconds of each period grain.
+GRAIN_SECONDS = {"minute": 60, "hour": 3600, "day": 86400, "week": 7 * 86400}
+
+
+def period_counts(txs: dict[str, DataFrame], grain: str = "hour", column: str = "hour") -> DataFrame:
+    """Transactions per chain and UTC period (minute, hour, day or week), one small row each."""
+    parts = [df.groupBy(F.date_trunc(grain, "timestamp").alias(column))
              .agg(F.count(F.lit(1)).alias("tx_count"))
-             .select(F.lit(chain).alias("chain"), "hour", "tx_count")
+             .select(F.lit(chain).alias("chain"), column, "tx_count")
              for chain, df in txs.items()]
     out = parts[0]
     for p in parts[1:]:
@@ -172,16 +176,27 @@ def hourly_counts(txs: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def activity_moving_average(txs: dict[str, DataFrame], window_hours: int = 24) -> DataFrame:
-    """Hourly counts per chain with a trailing moving average (empty hours count 0).
+def hourly_counts(txs: dict[str, DataFrame]) -> DataFrame:
+    return period_counts(txs, "hour", "hour")
 
-    The window runs over the hourly aggregate, whose size is bounded by the time
-    span, not by the rows.
+
+def activity(txs: dict[str, DataFrame], grain: str = "hour", window: int = 24) -> DataFrame:
+    """Counts per chain and period with a trailing moving average over ``window`` periods.
+
+    Periods without rows count 0. The window runs over the per-period aggregate,
+    whose size is bounded by the time span, not by the rows. Weeks start on Monday.
     """
-    hourly = hourly_counts(txs)
-    w = (Window.partitionBy("chain").orderBy(epoch_seconds("hour"))
-         .rangeBetween(-(window_hours - 1) * 3600, 0))
-    return hourly.withColumn("moving_avg", F.sum("tx_count").over(w) / F.lit(float(window_hours)))
+    column = grain
+    counts = period_counts(txs, grain, column)
+    step = GRAIN_SECONDS[grain]
+    w = (Window.partitionBy("chain").orderBy(epoch_seconds(column))
+         .rangeBetween(-(window - 1) * step, 0))
+    return counts.withColumn("moving_avg", F.sum("tx_count").over(w) / F.lit(float(window)))
+
+
+def activity_moving_average(txs: dict[str, DataFrame], window_hours: int = 24) -> DataFrame:
+    """Hourly counts per chain with a trailing 24-hour moving average."""
+    return activity(txs, "hour", window_hours)
 
 
 ACTIVITY_MOVING_AVERAGE_SQL = """
@@ -194,12 +209,12 @@ FROM h
 """
 
 
-def peak_periods(txs: dict[str, DataFrame], k: int = 5) -> DataFrame:
-    """The k busiest hours per chain; ties go to the earlier hour."""
-    hourly = hourly_counts(txs)
-    w = Window.partitionBy("chain").orderBy(F.col("tx_count").desc(), F.col("hour").asc())
-    return (hourly.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= k).select("chain", "rank", "hour", "tx_count"))
+def peak_periods(txs: dict[str, DataFrame], k: int = 5, grain: str = "hour") -> DataFrame:
+    """The k busiest periods per chain; ties go to the earlier period."""
+    counts = period_counts(txs, grain, grain)
+    w = Window.partitionBy("chain").orderBy(F.col("tx_count").desc(), F.col(grain).asc())
+    return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
+            .where(F.col("rank") <= k).select("chain", "rank", grain, "tx_count"))
 
 
 PEAK_PERIODS_SQL = """

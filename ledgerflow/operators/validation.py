@@ -65,6 +65,15 @@ def _missing(required: list[str]) -> Column:
     return _msgs(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required])
 
 
+def check_completeness(df: DataFrame, required: list[str]) -> DataFrame:
+    """Add ``missing_fields`` (required columns that are NULL, in order) and ``completeness``
+    (present / required)."""
+    missing = _missing(required)
+    return df.withColumns({
+        "missing_fields": missing,
+        "completeness": (F.lit(len(required)) - F.size(missing)) / F.lit(float(len(required)))})
+
+
 def _now(now) -> Column:
     if now is None:
         return F.col("collected_at")

@@ -34,3 +34,18 @@ def test_previews_of_every_table_are_paged(spark):
     out = D.display_preview(st, "solana_transactions", limit=15, size=10).orderBy("row_number").collect()
     assert len(out) == 15 and out[0].slot == 22 and out[-1].page == 2 and out[0].page_count == 2
     assert out[0].hash_short == "SSSSSSSSSSSS...SSSSSS22" and out[0].fee_text == "5,022"
+
+
+def test_generic_paging_and_grains(spark):
+    from ledgerflow.operators import selection as S
+    from ledgerflow.operators import sequence as Q
+    # Made-up rows: ten keys, two per minute.
+    base = dt.datetime(2024, 1, 1)
+    df = spark.createDataFrame([(k, base + dt.timedelta(seconds=30 * k)) for k in range(10)], "k long, timestamp timestamp")
+    assert [r.k for r in S.page(df, [F.col("k").desc()], 2, 3).collect()] == [6, 5, 4]
+    assert [r.k for r in S.page_after(df, "k", 4, 3).collect()] == [3, 2, 1]
+    per_minute = Q.activity({"x": df}, "minute", 2).orderBy("minute").collect()
+    assert [r.tx_count for r in per_minute] == [2, 2, 2, 2, 2] and per_minute[0].moving_avg == 1.0
+    assert per_minute[1].moving_avg == 2.0
+    [top] = Q.peak_periods({"x": df}, k=1, grain="day").collect()
+    assert top.tx_count == 10

@@ -165,3 +165,10 @@ def test_solana_transaction_rules(spark):
     assert r[9].warnings == ["Unusual signature length: 91"]
     assert r[10].issues == ["Missing fields: ['signature', 'status']", "Invalid status: "]
     assert r[10].warnings == ["Unusual signature length: 0"]
+
+
+def test_check_completeness(spark):
+    df = spark.createDataFrame([(1, None, "x"), (None, None, None)], "a long, b string, c string")
+    rows = V.check_completeness(df, ["a", "b", "c"]).collect()
+    assert [r.missing_fields for r in rows] == [["b"], ["a", "b", "c"]]
+    assert [round(r.completeness, 4) for r in rows] == [0.6667, 0.0]
