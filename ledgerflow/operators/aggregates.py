@@ -66,6 +66,7 @@ FROM solana_transactions GROUP BY 1
 
 
 def solana_tx_profile(st: DataFrame) -> DataFrame:
+    """Successful and failed Solana transactions and their mean fee (2 places)."""
     return st.agg(F.count_if(F.col("status") == "success").alias("successful"),
                   F.count_if(F.col("status") == "failed").alias("failed"),
                   round_even(mean_exact("fee"), 2).alias("avg_fee"))
@@ -158,6 +159,7 @@ FROM bitcoin_transactions
 
 
 def daily_volume(bt: DataFrame) -> DataFrame:
+    """Per UTC day: stored Bitcoin transactions, total fee and mean fee."""
     return (bt.groupBy(F.to_date("timestamp").alias("day"))
             .agg(F.count(F.lit(1)).alias("tx_count"), F.sum("fee").alias("total_fee"))
             .withColumn("avg_fee", div("total_fee", "tx_count")))
@@ -171,6 +173,7 @@ FROM bitcoin_transactions GROUP BY 1
 
 
 def daily_block_size(bb: DataFrame) -> DataFrame:
+    """Per UTC day: blocks, mean size and weight, largest size, mean transaction count."""
     return (bb.groupBy(F.to_date("timestamp").alias("day"))
             .agg(F.count(F.lit(1)).alias("blocks"), mean_exact("size").alias("avg_size"),
                  mean_exact("weight").alias("avg_weight"), F.max("size").alias("max_size"),
@@ -201,6 +204,7 @@ FROM bitcoin_blocks
 
 
 def bitcoin_tx_profile(bt: DataFrame) -> DataFrame:
+    """Mean inputs, outputs and fee of Bitcoin transactions (2 places each)."""
     return bt.agg(round_even(mean_exact("input_count"), 2).alias("avg_inputs"),
                   round_even(mean_exact("output_count"), 2).alias("avg_outputs"),
                   round_even(mean_exact("fee"), 2).alias("avg_fee"))
@@ -247,6 +251,7 @@ FROM bitcoin_blocks GROUP BY 1 ORDER BY 1 DESC LIMIT 24
 # ---------------------------------------------------------------- solana blocks
 
 def solana_slot_profile(sb: DataFrame) -> DataFrame:
+    """Mean skipped slots before each block, largest slot-to-height gap, block count."""
     return sb.agg(mean_exact(F.col("slot") - F.col("parent_slot") - 1).alias("avg_skipped"),
                   F.max(F.col("slot") - F.col("block_height")).alias("max_slot_height_gap"),
                   F.count(F.lit(1)).alias("blocks"))
@@ -566,6 +571,7 @@ FROM m
 # ---------------------------------------------------------------- collector logs
 
 def collection_performance(cm: DataFrame) -> DataFrame:
+    """Per source: cycles, records, mean records and duration, errors, error rate."""
     return (cm.groupBy("source")
             .agg(F.count(F.lit(1)).alias("cycles"),
                  F.sum("records_collected").alias("total_records"),
@@ -605,6 +611,7 @@ FROM collection_metrics GROUP BY source
 
 
 def overall_event_rate(cm: DataFrame) -> DataFrame:
+    """All records collected, the seconds the metrics span, and records per second."""
     return (cm.agg(F.sum("records_collected").alias("total_records"),
                    _span_seconds("metric_time").alias("duration_seconds"))
             .withColumn("records_per_second",

@@ -71,6 +71,7 @@ def bitcoin_blocks_from_replies(replies: DataFrame) -> DataFrame:
 
 
 def chosen_bitcoin_blocks(replies: DataFrame) -> DataFrame:
+    """One block row (with its txids list) per height: the earliest usable reply."""
     return choose_bitcoin_blocks(parse_bitcoin_block_replies(replies))
 
 
@@ -96,6 +97,7 @@ def choose_bitcoin_blocks(parsed: DataFrame) -> DataFrame:
 
 
 def parse_bitcoin_tx_replies(tx_replies: DataFrame) -> DataFrame:
+    """Every transaction reply with its parse, usability and rejection reason."""
     df = _parse_once(tx_replies, "tx_json", R.BTC_TX, "_t")
     missing = _first_missing(F.col("_t"), R.BTC_TX_KEYS)
     reason = (F.when(F.col("http_status") != 200, F.concat(F.lit("http_"), F.col("http_status").cast("string")))
@@ -161,6 +163,7 @@ def fetch_outcomes(replies: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- solana
 
 def parse_solana_replies(replies: DataFrame) -> DataFrame:
+    """Every getBlock reply with its parse, usability and rejection reason."""
     df = _parse_once(replies, "reply_json", R.SOL_REPLY, "_s")
     # A typed field that parsed proves the text is an object; only failed parses are re-checked.
     reason = (F.when(F.col("_s.error").isNotNull(),
@@ -172,6 +175,7 @@ def parse_solana_replies(replies: DataFrame) -> DataFrame:
 
 
 def chosen_solana_blocks(replies: DataFrame) -> DataFrame:
+    """One block row (with its first transactions) per slot: the earliest usable reply."""
     return choose_solana_blocks(parse_solana_replies(replies))
 
 
@@ -239,6 +243,7 @@ def solana_transaction_rows(elements: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- ethereum
 
 def parse_ethereum_replies(replies: DataFrame) -> DataFrame:
+    """Every block reply with its parse, usability (all quantities valid hex) and reason."""
     df = _parse_once(replies, "reply_json", R.ETH_REPLY, "_e")
     res = F.col("_e.result")
     block_ok = F.lit(True)
@@ -262,6 +267,7 @@ def parse_ethereum_replies(replies: DataFrame) -> DataFrame:
 
 
 def chosen_ethereum_blocks(replies: DataFrame) -> DataFrame:
+    """One block row (with its transactions) per requested number: the earliest usable reply."""
     return choose_ethereum_blocks(parse_ethereum_replies(replies))
 
 
@@ -325,12 +331,14 @@ def bitcoin_block_rejects(replies: DataFrame, parsed: bool = False) -> DataFrame
 
 
 def bitcoin_tx_rejects(tx_replies: DataFrame) -> DataFrame:
+    """Unusable transaction replies with their reason."""
     return (parse_bitcoin_tx_replies(tx_replies).where(~F.col("usable"))
             .select(F.lit("bitcoin_transaction").alias("log"), F.col("txid").alias("item_id"),
                     "requested_at", "reason"))
 
 
 def solana_block_rejects(replies: DataFrame, parsed: bool = False) -> DataFrame:
+    """Unusable getBlock replies (malformed, RPC errors, null results) with their reason."""
     rows = replies if parsed else parse_solana_replies(replies)
     return (rows.where(~F.col("usable"))
             .select(F.lit("solana_block").alias("log"), F.col("position").cast("string").alias("item_id"),
@@ -338,6 +346,7 @@ def solana_block_rejects(replies: DataFrame, parsed: bool = False) -> DataFrame:
 
 
 def solana_element_rejects(elements: DataFrame) -> DataFrame:
+    """Capped transaction elements whose meta is JSON null, as slot:index rejects."""
     return (elements.where("null_meta")
             .select(F.lit("solana_transaction").alias("log"),
                     F.concat_ws(":", F.col("slot").cast("string"), F.col("tx_index").cast("string"))
@@ -346,6 +355,7 @@ def solana_element_rejects(elements: DataFrame) -> DataFrame:
 
 
 def ethereum_block_rejects(replies: DataFrame, parsed: bool = False) -> DataFrame:
+    """Unusable Ethereum block replies with their reason."""
     rows = replies if parsed else parse_ethereum_replies(replies)
     return (rows.where(~F.col("usable"))
             .select(F.lit("ethereum_block").alias("log"), F.col("position").cast("string").alias("item_id"),

@@ -14,24 +14,28 @@ _LABELLED = ["source", "record_type", "record_id", "timestamp", "collected_at",
 
 
 def validated_bitcoin_blocks(bb: DataFrame, now=None) -> DataFrame:
+    """Bitcoin blocks as labelled, graded records."""
     return V.bitcoin_block_checks(bb, now).select(
         F.lit("bitcoin").alias("source"), F.lit("block").alias("record_type"),
         F.col("block_height").cast("string").alias("record_id"), *_LABELLED[3:])
 
 
 def validated_bitcoin_transactions(bt: DataFrame) -> DataFrame:
+    """Bitcoin transactions as labelled, graded records."""
     return V.bitcoin_transaction_checks(bt).select(
         F.lit("bitcoin").alias("source"), F.lit("transaction").alias("record_type"),
         F.col("tx_hash").alias("record_id"), *_LABELLED[3:])
 
 
 def validated_solana_blocks(sb: DataFrame, now=None) -> DataFrame:
+    """Solana blocks as labelled, graded records."""
     return V.solana_block_checks(sb, now).select(
         F.lit("solana").alias("source"), F.lit("block").alias("record_type"),
         F.col("slot").cast("string").alias("record_id"), *_LABELLED[3:])
 
 
 def validated_solana_transactions(st: DataFrame) -> DataFrame:
+    """Solana transactions as labelled, graded records."""
     return V.solana_transaction_checks(st).select(
         F.lit("solana").alias("source"), F.lit("transaction").alias("record_type"),
         F.col("signature").alias("record_id"), *_LABELLED[3:])

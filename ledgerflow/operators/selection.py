@@ -122,6 +122,7 @@ SELECT * FROM bitcoin_blocks WHERE block_height > 800000 AND transaction_count >
 
 
 def latest_blocks(bb: DataFrame, n: int = 10) -> DataFrame:
+    """The n highest stored Bitcoin blocks (a height stored twice may fill two places)."""
     return (bb.orderBy(F.col("block_height").desc(), F.col("collected_at").desc()).limit(n)
             .select("block_height", "block_hash", "timestamp", "transaction_count", "size", "weight"))
 

@@ -177,6 +177,7 @@ def period_counts(txs: dict[str, DataFrame], grain: str = "hour", column: str =
 
 
 def hourly_counts(txs: dict[str, DataFrame]) -> DataFrame:
+    """Transactions per chain and UTC hour."""
     return period_counts(txs, "hour", "hour")
 
 

@@ -142,6 +142,7 @@ def bitcoin_block_checks(df: DataFrame, now=None, t: Thresholds = DEFAULT) -> Da
 
 
 def bitcoin_transaction_checks(df: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """All input columns plus issues, warnings, grade and completeness."""
     missing = _missing(BITCOIN_TX_REQUIRED)
     fee = F.coalesce(F.col("fee"), F.lit(-1))
     n_in = F.coalesce(F.col("input_count"), F.lit(0))
@@ -162,6 +163,7 @@ def bitcoin_transaction_checks(df: DataFrame, t: Thresholds = DEFAULT) -> DataFr
 
 
 def solana_block_checks(df: DataFrame, now=None, t: Thresholds = DEFAULT) -> DataFrame:
+    """All input columns plus issues, warnings, grade, skipped slots and timestamp age."""
     n = _now(now)
     missing = _missing(SOLANA_BLOCK_REQUIRED)
     slot = F.coalesce(F.col("slot"), F.lit(0))
@@ -188,6 +190,7 @@ def solana_block_checks(df: DataFrame, now=None, t: Thresholds = DEFAULT) -> Dat
 
 
 def solana_transaction_checks(df: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """All input columns plus issues, warnings, grade and the failed flag."""
     missing = _missing(SOLANA_TX_REQUIRED)
     fee = F.coalesce(F.col("fee"), F.lit(-1))
     status = F.coalesce(F.col("status"), F.lit(""))
@@ -211,21 +214,25 @@ _GRADE = ["is_valid", "quality_level", "quality_score"]
 
 
 def validate_bitcoin_blocks(df: DataFrame, now=None, t: Thresholds = DEFAULT) -> DataFrame:
+    """One graded row per Bitcoin block (``now`` defaults to each row's collection time)."""
     return bitcoin_block_checks(df, now, t).select(
         "block_height", "block_hash", "collected_at", *_GRADE, "completeness", "issues", "warnings")
 
 
 def validate_bitcoin_transactions(df: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """One graded row per Bitcoin transaction."""
     return bitcoin_transaction_checks(df, t).select(
         "tx_hash", "block_height", "collected_at", *_GRADE, "completeness", "issues", "warnings")
 
 
 def validate_solana_blocks(df: DataFrame, now=None, t: Thresholds = DEFAULT) -> DataFrame:
+    """One graded row per Solana block (``now`` defaults to each row's collection time)."""
     return solana_block_checks(df, now, t).select(
         "slot", "collected_at", *_GRADE, "skipped_slots", "timestamp_age_seconds", "issues", "warnings")
 
 
 def validate_solana_transactions(df: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """One graded row per Solana transaction."""
     return solana_transaction_checks(df, t).select(
         "signature", "slot", "collected_at", *_GRADE, "is_failed", "issues", "warnings")
 

@@ -30,6 +30,7 @@ from ledgerflow import tables as T
 
 @dataclass
 class Response:
+    """One HTTP or JSON-RPC reply: status, body text and any Retry-After seconds."""
     status: int
     body: str | None
     retry_after: float | None = None
@@ -61,6 +62,7 @@ class HttpTransport:
 
 @dataclass
 class RetryPolicy:
+    """Retry limits and delays, with injectable sleep and clock."""
     max_retries: int = 3
     first_delay: float = 1.0
     max_delay: float = 300.0

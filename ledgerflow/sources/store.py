@@ -45,10 +45,12 @@ def _prepare_writes(spark: SparkSession) -> None:
 
 
 def table_location(store: str, table: str) -> str:
+    """Folder of a table in a store."""
     return f"{store.rstrip('/')}/{table}"
 
 
 def with_month(df: DataFrame, time_col: str = "timestamp") -> DataFrame:
+    """Add the ``ym`` month partition of a UTC time column."""
     return df.withColumn("ym", year_month(time_col))
 
 
@@ -66,6 +68,7 @@ def append(df: DataFrame, store: str, table: str, partitions: int | None = None)
 
 
 def read(spark: SparkSession, store: str, table: str) -> DataFrame:
+    """A store table with its partition columns."""
     return spark.read.parquet(table_location(store, table))
 
 
@@ -123,6 +126,7 @@ def write_batch(df: DataFrame, store: str, table: str, batch: str,
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the cluster's file system."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)

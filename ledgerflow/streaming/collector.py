@@ -30,6 +30,7 @@ store.SORT_KEYS.setdefault(REJECTS, ["requested_at", "log"])
 
 
 def utc_now() -> dt.datetime:
+    """The current UTC time in whole seconds (the default clock)."""
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 

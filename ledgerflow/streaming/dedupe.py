@@ -50,6 +50,7 @@ class FirstCopies:
 
 def start_dedupe(spark: SparkSession, source_path: str, out: str, checkpoint: str,
                  delay: dt.timedelta = dt.timedelta(days=2), max_files_per_trigger: int | None = None):
+    """Start the dedupe stream over a folder (or file) of landed Ethereum transactions."""
     reader = spark.readStream.schema(T.SCHEMAS[T.ETHEREUM_TRANSACTIONS])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -59,5 +60,6 @@ def start_dedupe(spark: SparkSession, source_path: str, out: str, checkpoint: st
 
 
 def deduped(spark: SparkSession, out: str) -> DataFrame:
+    """The first copies emitted so far, in the landed column order."""
     return store.read_or_empty(spark, out, DEDUPED, T.SCHEMAS[T.ETHEREUM_TRANSACTIONS]).select(
         *T.columns_of(T.ETHEREUM_TRANSACTIONS))

@@ -46,6 +46,7 @@ class SolanaIngest:
 
 def start_solana_ingest(spark: SparkSession, replies_path: str, out: str, checkpoint: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start the checkpointed ingest stream over a folder (or file) of getBlock replies."""
     reader = spark.readStream.schema(T.SCHEMAS[T.SOL_BLOCK_REPLIES])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -56,5 +57,6 @@ def start_solana_ingest(spark: SparkSession, replies_path: str, out: str, checkp
 
 
 def ingested_transactions(spark: SparkSession, out: str) -> DataFrame:
+    """Transaction rows ingested so far, one per (slot, tx_index)."""
     return store.read_or_empty(spark, out, TRANSACTIONS, ROW_SCHEMA).select(*[
         c.split(" ")[0] for c in ROW_SCHEMA.split(", ")])

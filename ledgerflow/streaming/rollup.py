@@ -22,6 +22,7 @@ store.TIME_COLUMN.setdefault(UPDATES, "hour")
 
 
 def hourly_counts_stream(streams: dict[str, DataFrame]) -> DataFrame:
+    """Streaming blocks and summed transactions per chain and UTC hour."""
     parts = [df.select(F.lit(chain).alias("chain"), F.date_trunc("hour", "timestamp").alias("hour"),
                        "transaction_count") for chain, df in streams.items()]
     unioned = parts[0]
@@ -33,6 +34,7 @@ def hourly_counts_stream(streams: dict[str, DataFrame]) -> DataFrame:
 
 def start_rollup(spark: SparkSession, block_paths: dict[str, str], out: str, checkpoint: str,
                  max_files_per_trigger: int | None = None):
+    """Start the rollup stream over the chains' landed block folders (or files)."""
     streams = {}
     for chain, path in block_paths.items():
         table = T.BITCOIN_BLOCKS if chain == "bitcoin" else T.SOLANA_BLOCKS

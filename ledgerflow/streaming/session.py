@@ -127,6 +127,7 @@ def run_session(spark: SparkSession, cycles: dict[str, tuple[ChainCycle, str, st
 
 
 def state_log(spark: SparkSession, store_path: str) -> DataFrame:
+    """Every state version a session store holds."""
     return spark.read.parquet(store.table_location(store_path, STATE_TABLE))
 
 

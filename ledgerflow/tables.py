@@ -77,6 +77,7 @@ def columns_of(name: str) -> list[str]:
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of a table in a table root: ``<root>/<name>.parquet`` (file or folder)."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
