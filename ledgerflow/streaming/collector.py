@@ -94,7 +94,11 @@ class ChainCycle:
             return landed.limit(0)
         return landed.where(F.col(key).between(lo, hi))
 
-    def _write(self, df: DataFrame, table: str, key: str) -> int:
+    def _write(self, df: DataFrame, table: str, key: str, count: bool = True) -> int:
+        """Write one table's rows of this batch; count them first when the metrics need it."""
+        if not count:
+            store.write_batch(df, self.store, table, key)
+            return 0
         df = df.persist()
         n = df.count()
         store.write_batch(df, self.store, table, key)
@@ -127,8 +131,8 @@ class BitcoinCycle(ChainCycle):
             N.bitcoin_tx_rejects(self.tx_replies.join(listed, "txid", "left_semi")))
         n = self._write(blocks, T.BITCOIN_BLOCKS, key)
         n += self._write(txs, T.BITCOIN_TRANSACTIONS, key)
-        self._write(findings, T.DATA_QUALITY, key)
-        self._write(rejects, REJECTS, key)
+        self._write(findings, T.DATA_QUALITY, key, count=False)
+        self._write(rejects, REJECTS, key, count=False)
         for df in (chosen, candidates, parsed):
             df.unpersist()
         return n
@@ -157,8 +161,8 @@ class SolanaCycle(ChainCycle):
         rejects = N.solana_block_rejects(parsed, parsed=True).unionByName(N.solana_element_rejects(elements))
         n = self._write(blocks, T.SOLANA_BLOCKS, key)
         n += self._write(txs, T.SOLANA_TRANSACTIONS, key)
-        self._write(findings, T.DATA_QUALITY, key)
-        self._write(rejects, REJECTS, key)
+        self._write(findings, T.DATA_QUALITY, key, count=False)
+        self._write(rejects, REJECTS, key, count=False)
         for df in (elements, chosen, candidates, parsed):
             df.unpersist()
         return n
@@ -186,7 +190,7 @@ class EthereumCycle(ChainCycle):
         txs = N.ethereum_transactions_for_blocks(chosen)
         n = self._write(blocks, T.ETHEREUM_BLOCKS, key)
         n += self._write(txs, T.ETHEREUM_TRANSACTIONS, key)
-        self._write(N.ethereum_block_rejects(parsed, parsed=True), REJECTS, key)
+        self._write(N.ethereum_block_rejects(parsed, parsed=True), REJECTS, key, count=False)
         for df in (chosen, candidates, parsed):
             df.unpersist()
         return n
