@@ -148,26 +148,25 @@ SELECT 'solana', s.latest, 245500000::BIGINT, 245500000 - s.latest,
 
 
 def reorg_candidates(chains: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """Heights or slots stored with more than one distinct non-empty block hash.
+    """Every stored hash of heights or slots that hold more than one distinct non-empty block hash.
 
-    Such heights point at chain reorganisations (or bad fetches). Rows are first
-    reduced to distinct (height, hash) pairs, so the sorted hash list per height
-    holds only the few competing hashes, however often each was stored.
+    Such heights point at chain reorganisations (or bad fetches). One row per
+    (chain, height, hash) with its copies and collection times, plus how many
+    hashes compete at that height. Rows are reduced to (height, hash) pairs first;
+    the per-height hash count joins back on the height (AQE splits a skewed
+    height), so no height's hashes are gathered into one group.
     """
     parts = []
     for chain, (df, key) in chains.items():
         rows = df.where(F.col(key).isNotNull() & (F.col("block_hash") != ""))
-        per = (rows.groupBy(key)
-               .agg(F.count_distinct("block_hash").alias("hashes"),
-                    F.count(F.lit(1)).alias("copies"),
-                    F.min("collected_at").alias("first_collected"),
-                    F.max("collected_at").alias("last_collected"))
-               .where(F.col("hashes") > 1))
-        with_list = per.join(rows.select(key, "block_hash").distinct()
-                             .groupBy(key).agg(F.array_sort(F.collect_list("block_hash")).alias("block_hashes")),
-                             key, "inner")
-        parts.append(with_list.select(F.lit(chain).alias("chain"), F.col(key).alias("height"), "hashes",
-                                      "block_hashes", "copies", "first_collected", "last_collected"))
+        per_hash = (rows.groupBy(key, "block_hash")
+                    .agg(F.count(F.lit(1)).alias("copies"), F.min("collected_at").alias("first_collected"),
+                         F.max("collected_at").alias("last_collected")))
+        competing = (per_hash.groupBy(key).agg(F.count(F.lit(1)).alias("hashes"))
+                     .where(F.col("hashes") > 1))
+        parts.append(per_hash.join(competing, key, "inner")
+                     .select(F.lit(chain).alias("chain"), F.col(key).alias("height"), "block_hash", "hashes",
+                             "copies", "first_collected", "last_collected"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -178,8 +177,10 @@ REORG_CANDIDATES_SQL = """
 WITH b AS (SELECT 'bitcoin' AS chain, block_height AS height, block_hash, collected_at FROM bitcoin_blocks
            WHERE block_height IS NOT NULL AND block_hash <> ''
            UNION ALL SELECT 'solana', slot, block_hash, collected_at FROM solana_blocks
-           WHERE slot IS NOT NULL AND block_hash <> '')
-SELECT chain, height, count(DISTINCT block_hash) AS hashes, list_sort(list_distinct(list(block_hash))) AS block_hashes,
-       count(*) AS copies, min(collected_at) AS first_collected, max(collected_at) AS last_collected
-FROM b GROUP BY chain, height HAVING count(DISTINCT block_hash) > 1
+           WHERE slot IS NOT NULL AND block_hash <> ''),
+h AS (SELECT chain, height, block_hash, count(*) AS copies, min(collected_at) AS first_collected,
+             max(collected_at) AS last_collected FROM b GROUP BY 1, 2, 3),
+c AS (SELECT chain, height, count(*) AS hashes FROM h GROUP BY 1, 2 HAVING count(*) > 1)
+SELECT h.chain, h.height, h.block_hash, c.hashes, h.copies, h.first_collected, h.last_collected
+FROM h JOIN c USING (chain, height)
 """
