@@ -29,6 +29,12 @@ store.TIME_COLUMN.setdefault(REJECTS, "requested_at")
 store.SORT_KEYS.setdefault(REJECTS, ["requested_at", "log"])
 
 
+def rejected(spark: SparkSession, store_path: str) -> DataFrame:
+    """The replies and transactions the cycles of a store could not use, with their reasons."""
+    return store.read_or_empty(spark, store_path, REJECTS, REJECT_SCHEMA).select(
+        "log", "item_id", "requested_at", "reason")
+
+
 def utc_now() -> dt.datetime:
     """The current UTC time in whole seconds (the default clock)."""
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)

@@ -82,6 +82,10 @@ def test_collection_metrics_one_row_per_cycle(spark):
     root = os.path.join(data_dir(), "sf0.001")
     rows = C.cycle_metrics(spark, root).collect()
     assert sorted(r.source for r in rows) == ["bitcoin", "ethereum", "solana"]
+    from ledgerflow.streaming.collector import rejected
+    out = C.run_chain(spark, root, "bitcoin")
+    want = N.bitcoin_block_rejects(T.read_table(spark, root, T.BTC_BLOCK_REPLIES)).count()
+    assert rejected(spark, out).where("log = 'bitcoin_block'").count() == want
     assert all(r.error_count == 0 and r.error_message == "" for r in rows)
 
 
