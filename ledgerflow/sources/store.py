@@ -99,9 +99,10 @@ def scan(spark: SparkSession, store: str, table: str, columns: list[str] | None
 def batch_key(batch_id: int, owner: str | None = None) -> str:
     """Partition value of one micro-batch; the owner (a chain) keeps shared tables apart.
 
-    Zero-padded, so keys of one owner sort in batch order.
+    Zero-padded, so keys of one owner sort in batch order; never all digits, so
+    the partition value always reads back as text.
     """
-    return f"{owner}-{batch_id:012d}" if owner else f"{batch_id:012d}"
+    return f"{owner or 'batch'}-{batch_id:012d}"
 
 
 def write_batch(df: DataFrame, store: str, table: str, batch: str,
@@ -132,13 +133,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def read_or_empty(spark: SparkSession, store: str, table: str, schema: str) -> DataFrame:
-    """A job-written table without its partition columns; empty with ``schema`` before the first write."""
+def read_or_empty(spark: SparkSession, store: str, table: str, schema: str,
+                  except_batch: str | None = None) -> DataFrame:
+    """A job-written table without its partition columns; empty with ``schema`` before the first write.
+
+    ``except_batch`` leaves out one batch's own rows, so a replayed batch decides
+    what is new exactly as its first attempt did.
+    """
     loc = table_location(store, table)
     if not exists(spark, loc):
         return spark.createDataFrame([], schema)
     try:
-        return spark.read.parquet(loc).drop("ym", "batch")
+        df = spark.read.parquet(loc)
+        if except_batch is not None:
+            df = df.where(F.col("batch").cast("string") != F.lit(except_batch))
+        return df.drop("ym", "batch")
     except AnalysisException:
         # A created table that holds no file yet.
         return spark.createDataFrame([], schema)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerflow import tables as T
 from ledgerflow.operators import normalize as N
 from ledgerflow.operators import quality as Q
+from ledgerflow.session import checkpoint_root
 from ledgerflow.sources import store
 
 REJECTS = "rejected_replies"
@@ -85,7 +86,8 @@ class ChainCycle:
             written = store.bytes_of_batch(spark, self.store, key, self.written_tables)
             self.after_cycle(records, written)
 
-    def _landed(self, base: DataFrame, table: str, key: str, candidates: DataFrame) -> DataFrame:
+    def _landed(self, base: DataFrame, table: str, key: str, candidates: DataFrame,
+                batch: str | None = None) -> DataFrame:
         """Landed keys within the key range of this batch's candidates.
 
         The range is two scalars; as literal filters they reach the Parquet
@@ -94,12 +96,23 @@ class ChainCycle:
         """
         spark = base.sparkSession
         lo, hi = candidates.agg(F.min(key), F.max(key)).first()
-        done = store.read_or_empty(spark, self.store, table, T.SCHEMAS[table]).select(key)
+        done = store.read_or_empty(spark, self.store, table, T.SCHEMAS[table], except_batch=batch).select(key)
         landed = base.select(key).unionByName(done)
         if lo is None:
             return landed.limit(0)
         return landed.where(F.col(key).between(lo, hi))
 
+    def _new_only(self, candidates: DataFrame, landed: DataFrame, key: str) -> DataFrame:
+        """Candidates whose key is not landed, cut from their lineage.
+
+        Writing this batch's rows to the landed table makes Spark re-read that
+        path in every plan that depends on it; the checkpoint (in the shared
+        checkpoint folder) fixes the new rows before any write, so later writes
+        of the same batch still see them as new.
+        """
+        checkpoint_root(candidates.sparkSession)
+        return candidates.join(landed, key, "left_anti").checkpoint()
+
     def _write(self, df: DataFrame, table: str, key: str, count: bool = True) -> int:
         """Write one table's rows of this batch; count them first when the metrics need it."""
         if not count:
@@ -126,8 +139,8 @@ class BitcoinCycle(ChainCycle):
     def process(self, batch: DataFrame, key: str) -> int:
         parsed = N.parse_bitcoin_block_replies(batch).persist()
         candidates = N.choose_bitcoin_blocks(parsed).persist()
-        landed = self._landed(self.landed_blocks, T.BITCOIN_BLOCKS, "block_height", candidates)
-        chosen = candidates.join(landed, "block_height", "left_anti").persist()
+        landed = self._landed(self.landed_blocks, T.BITCOIN_BLOCKS, "block_height", candidates, key)
+        chosen = self._new_only(candidates, landed, "block_height")
         blocks = chosen.drop("txids_json")
         txs = N.bitcoin_transactions_for_blocks(chosen, self.tx_replies, self.cap).drop("tx_index")
         findings = Q.quality_log(Q.validated_bitcoin_blocks(blocks), with_collected_at=True)
@@ -157,8 +170,8 @@ class SolanaCycle(ChainCycle):
     def process(self, batch: DataFrame, key: str) -> int:
         parsed = N.parse_solana_replies(batch).persist()
         candidates = N.choose_solana_blocks(parsed).persist()
-        landed = self._landed(self.landed_blocks, T.SOLANA_BLOCKS, "slot", candidates)
-        chosen = candidates.join(landed, "slot", "left_anti").persist()
+        landed = self._landed(self.landed_blocks, T.SOLANA_BLOCKS, "slot", candidates, key)
+        chosen = self._new_only(candidates, landed, "slot")
         blocks = chosen.drop("capped")
         elements = N.capped_solana_elements(chosen, self.cap).persist()
         txs = N.solana_transaction_rows(elements).drop("tx_index")
@@ -188,10 +201,10 @@ class EthereumCycle(ChainCycle):
         parsed = N.parse_ethereum_replies(batch).persist()
         candidates = N.choose_ethereum_blocks(parsed).persist()
         done = store.read_or_empty(batch.sparkSession, self.store, T.ETHEREUM_BLOCKS,
-                                   T.SCHEMAS[T.ETHEREUM_BLOCKS]).select("block_number")
-        landed = self._landed(self.landed_transactions, T.ETHEREUM_TRANSACTIONS, "block_number", candidates)
+                                   T.SCHEMAS[T.ETHEREUM_BLOCKS], except_batch=key).select("block_number")
+        landed = self._landed(self.landed_transactions, T.ETHEREUM_TRANSACTIONS, "block_number", candidates, key)
         landed = landed.unionByName(done)
-        chosen = candidates.join(landed, "block_number", "left_anti").persist()
+        chosen = self._new_only(candidates, landed, "block_number")
         blocks = chosen.select(*T.columns_of(T.ETHEREUM_BLOCKS))
         txs = N.ethereum_transactions_for_blocks(chosen)
         n = self._write(blocks, T.ETHEREUM_BLOCKS, key)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import tables as T
 from ledgerflow.operators import normalize as N
+from ledgerflow.session import checkpoint_root
 from ledgerflow.sources import store
 
 TAKEN = "solana_taken_slots"
@@ -33,14 +34,15 @@ class SolanaIngest:
         spark = batch.sparkSession
         candidates = N.chosen_solana_blocks(batch).persist()
         lo, hi = candidates.agg(F.min("slot"), F.max("slot")).first()
-        taken = (store.read_or_empty(spark, self.out, TAKEN, TAKEN_SCHEMA).select("slot")
+        key = store.batch_key(batch_id)
+        taken = (store.read_or_empty(spark, self.out, TAKEN, TAKEN_SCHEMA, except_batch=key).select("slot")
                  .where(F.col("slot").between(lo, hi)))
-        chosen = candidates.join(taken, "slot", "left_anti").persist()
+        # Fixed before the writes: writing the taken slots re-reads that path in dependent plans.
+        checkpoint_root(spark)
+        chosen = candidates.join(taken, "slot", "left_anti").checkpoint()
         rows = N.solana_transaction_rows(N.capped_solana_elements(chosen, self.cap))
-        key = store.batch_key(batch_id)
         store.write_batch(rows, self.out, TRANSACTIONS, key)
         store.write_batch(chosen.select("slot", "timestamp", "collected_at"), self.out, TAKEN, key)
-        chosen.unpersist()
         candidates.unpersist()
 
 

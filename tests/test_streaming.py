@@ -252,3 +252,32 @@ def test_state_tracking_appends_versions_after_the_recorded_ones(spark):
     [current] = latest_state(out).where("id = 1").collect()
     landed = sum(T.read_table(spark, root, n).count() for n in T.CHAIN_TABLES)
     assert not current.is_running and current.total_records >= landed
+
+
+def test_bitcoin_cycles_survive_restart_and_replay(spark):
+    from ledgerflow.streaming import collector as CC
+
+    root = os.path.join(data_dir(), "sf0.1")
+    files = _stage(T.table_path(root, T.BTC_BLOCK_REPLIES), "requested_at", 3)
+    live = tempfile.mkdtemp(prefix="btc-arrivals-")
+    out = tempfile.mkdtemp(prefix="btc-cycles-")
+    ck = os.path.join(out, "_checkpoint")
+    base = T.read_table(spark, root, T.BITCOIN_BLOCKS).where(F.lit(False))
+    cycle = CC.BitcoinCycle(out, T.read_table(spark, root, T.BTC_TX_REPLIES), base)
+    for i, f in enumerate(files):
+        target = os.path.join(live, os.path.basename(f))
+        os.link(f, target)
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+        q = CC.start_cycles(spark, cycle, live, T.SCHEMAS[T.BTC_BLOCK_REPLIES], ck, max_files_per_trigger=1)
+        q.awaitTermination()
+        q.stop()
+        assert q.exception() is None
+        if i == 1:
+            _replay_last_batch(ck)
+    blocks = spark.read.parquet(os.path.join(out, T.BITCOIN_BLOCKS)).drop("ym", "batch")
+    want = N.bitcoin_blocks_from_replies(T.read_table(spark, root, T.BTC_BLOCK_REPLIES))
+    assert _rows(blocks, T.columns_of(T.BITCOIN_BLOCKS)) == _rows(want, T.columns_of(T.BITCOIN_BLOCKS))
+    txs = spark.read.parquet(os.path.join(out, T.BITCOIN_TRANSACTIONS)).drop("ym", "batch")
+    want_txs = N.bitcoin_transactions_from_replies(T.read_table(spark, root, T.BTC_BLOCK_REPLIES),
+                                                   T.read_table(spark, root, T.BTC_TX_REPLIES)).drop("tx_index")
+    assert _rows(txs, T.columns_of(T.BITCOIN_TRANSACTIONS)) == _rows(want_txs, T.columns_of(T.BITCOIN_TRANSACTIONS))
