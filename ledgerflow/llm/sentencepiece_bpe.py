@@ -46,7 +46,7 @@ class PieceEncoder:
         self.pieces.make_automaton()
         # Where no piece holds a space after another character, no merge crosses the start of a run of spaces.
         self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece in self.scores)
-        self.fits = Memo(lambda pair: self.merge(pair[0] + pair[1]) == list(pair))
+        self.fits = Memo(lambda pair: self.merge(pair[0] + pair[1]) == list(pair), limit=150_000)
         self.words = Memo(self.encode_word)
 
     def merge(self, text: str) -> list[str]:
@@ -64,9 +64,8 @@ class PieceEncoder:
         lengths = [[1] for _ in text]
         for end, length in self.pieces.iter(text):
             if length > 1:
+                # Matches come by their end, so the lengths at each start ascend.
                 lengths[end - length + 1].append(length)
-        for found in lengths:
-            found.sort()
         failed = bytearray(len(text) + 1)
         result, tries, at = [], [], 0
         options = lengths[0] if text else []

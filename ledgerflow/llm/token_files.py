@@ -9,6 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -20,18 +21,29 @@ from ledgerflow.session import scratch_path
 
 #: Ids of one block; a longer document is a block of its own.
 BLOCK_IDS = 1 << 20
-WORDS = re.compile(r"\s*\S+|\s+")
+#: The split pattern of byte-level BPE: merges stay within its pieces.
+PIECES = regex.compile(
+    r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: White space to Python's ``re`` but not to the tokenizer.
 ODD_SPACES = re.compile(r"[\x1c-\x1f]")
+#: Byte-level BPE writes bytes without a printable character as the characters from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+
+
+def id_type(definition: str) -> str:
+    """Two bytes an id where the vocabulary allows it, else four; little-endian."""
+    parts = json.loads(definition)
+    added = [t["id"] for t in parts.get("added_tokens", [])]
+    return "<u2" if max(len(parts["model"]["vocab"]), *added, 0) < 1 << 16 else "<u4"
 
 
 class TextEncoder:
-    """Ids of whole texts as little-endian unsigned 32-bit integers.
+    """Ids of whole texts as packed integers of the vocabulary's ``id_type``.
 
-    A byte-level BPE tokenizer with its usual split pattern never joins text
-    across the start of a run of white space, so texts are encoded word by word
-    and repeated words are remembered. Other tokenizers, and texts that hold an
-    added token or odd separators, are encoded whole.
+    Byte-level BPE cuts a text by its split pattern and merges within each piece, so
+    repeated pieces are remembered. Other tokenizers, and texts that hold an added
+    token or odd separators, are encoded whole.
     """
 
     def __init__(self, definition: str):
@@ -40,20 +52,27 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         parts = json.loads(definition)
         split = parts.get("pre_tokenizer") or {}
-        self.by_word = (parts["model"]["type"] == "BPE" and not parts.get("normalizer")
+        self.by_piece = (parts["model"]["type"] == "BPE" and not parts.get("normalizer")
                         and not parts["model"].get("dropout") and split.get("type") == "ByteLevel"
                         and split.get("use_regex", True) and not split.get("add_prefix_space", True))
         added = [re.escape(t["content"]) for t in parts.get("added_tokens", [])]
         self.added = re.compile("|".join(added)) if added else None
-        self.words = Memo(self.encode_whole)
+        self.type = id_type(definition)
+        self.model = self.tokenizer.model
+        self.pieces = Memo(self.encode_piece, limit=800_000)
 
     def encode_whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
+
+    def encode_piece(self, piece: str) -> bytes:
+        """One piece of the split pattern, straight from the tokenizer's model."""
+        letters = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return np.array([t.id for t in self.model.tokenize(letters)], self.type).tobytes()
 
     def encode(self, text: str) -> bytes:
-        if not self.by_word or ODD_SPACES.search(text) or (self.added and self.added.search(text)):
+        if not self.by_piece or ODD_SPACES.search(text) or (self.added and self.added.search(text)):
             return self.encode_whole(text)
-        return b"".join(map(self.words.__getitem__, WORDS.findall(text)))
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
 
 
 @lru_cache(maxsize=1)
@@ -67,14 +86,18 @@ def table_of(ids: bytes, counts: bytes) -> SharedTable:
     return SharedTable(np.frombuffer(ids, "<u4"), np.frombuffer(counts, "<i8"))
 
 
+def tokenizer_file_text(path: str) -> str:
+    with open(path, encoding="utf-8") as file:
+        return file.read()
+
+
 def token_ids(spark: SparkSession, tokenizer_file: str, end_id: int | None = None):
-    """A column function: text to its ids as packed 32-bit integers; null counts as empty.
+    """A column function: text to its packed ids; null counts as empty.
 
     ``end_id`` is appended to every text if given.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast(file.read())
-    end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
+    definition = spark.sparkContext.broadcast(tokenizer_file_text(tokenizer_file))
+    end = b"" if end_id is None else np.array([end_id], id_type(definition.value)).tobytes()
 
     @arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -85,13 +108,13 @@ def token_ids(spark: SparkSession, tokenizer_file: str, end_id: int | None = Non
     return encode
 
 
-def count_ids(packed: DataFrame) -> DataFrame:
+def count_ids(packed: DataFrame, kind: str) -> DataFrame:
     """How often each id occurs in the packed ``ids``: at most one row per vocabulary entry."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_py(), "<u4"), minlength=len(total))
+                found = np.bincount(np.frombuffer(ids.as_py(), kind), minlength=len(total))
                 found[:len(total)] += total
                 total = found
         used = np.flatnonzero(total)
@@ -109,11 +132,13 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: s
     kept; an empty table gives files without blocks.
     """
     spark = docs.sparkSession
+    kind = id_type(tokenizer_file_text(tokenizer_file))
+    width = np.dtype(kind).itemsize
     packed_path = scratch_path(spark, "token-ids")
     (docs.select("doc_id", token_ids(spark, tokenizer_file, end_id)("text").alias("ids"))
      .write.option("compression", "zstd").parquet(packed_path))
     packed = spark.read.parquet(packed_path)
-    count_ids(packed).coalesce(1).write.parquet(f"{path}/frequencies")
+    count_ids(packed, kind).coalesce(1).write.parquet(f"{path}/frequencies")
     table = shared_table(spark, path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,19 +146,19 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: s
         doc_ids, texts, held, first = [], [], 0, 0
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(texts), "<u4")
+            ids = np.frombuffer(b"".join(texts), kind)
             return pa.RecordBatch.from_pydict({
                 "run": [run], "first": [first], "n_ids": [len(ids)], "doc_ids": [doc_ids],
-                "lengths": [[len(t) // 4 for t in texts]], "payload": [coder.encode(ids)]}, schema)
+                "lengths": [[len(t) // width for t in texts]], "payload": [coder.encode(ids)]}, schema)
 
         for batch in batches:
             for run, doc_id, ids in zip(*(c.to_pylist() for c in batch.columns)):
-                if texts and held + len(ids) // 4 > BLOCK_IDS:
+                if texts and held + len(ids) // width > BLOCK_IDS:
                     yield block()
                     first, doc_ids, texts, held = first + held, [], [], 0
                 doc_ids.append(doc_id)
                 texts.append(ids)
-                held += len(ids) // 4
+                held += len(ids) // width
         if texts:
             yield block()
 
@@ -153,7 +178,10 @@ def shared_table(spark: SparkSession, path: str):
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of the token files: doc_id, start (ids of all documents before it) and packed ids."""
+    """Documents of the token files: doc_id, start (ids of all documents before it) and ids.
+
+    ``ids`` holds little-endian unsigned 32-bit integers.
+    """
     table = shared_table(spark, path)
     blocks = spark.read.parquet(f"{path}/blocks")
     offsets = run_offsets(blocks, F.col("n_ids"))
