@@ -520,7 +520,7 @@ def recent_block_rate(chains: dict[str, tuple[DataFrame, object]],
     """
     parts = []
     for chain, (df, now) in chains.items():
-        lo = F.lit(now) - F.make_dt_interval(secs=F.lit(window_seconds))
+        lo = F.lit(now).cast("timestamp") - F.make_dt_interval(secs=F.lit(window_seconds))
         agg = (df.where(F.col("timestamp") > lo)
                .agg(F.count(F.lit(1)).alias("blocks"), F.min("timestamp").alias("first_block"),
                     F.max("timestamp").alias("last_block")))
@@ -537,7 +537,7 @@ def transaction_velocity(chains: dict[str, tuple[DataFrame, object]],
     """Per stored source value over the trailing minute: count and per-second rate."""
     parts = []
     for _chain, (df, now) in chains.items():
-        lo = F.lit(now) - F.make_dt_interval(secs=F.lit(window_seconds))
+        lo = F.lit(now).cast("timestamp") - F.make_dt_interval(secs=F.lit(window_seconds))
         parts.append(df.where(F.col("timestamp") > lo).select("source"))
     return (_union_all(parts).groupBy("source")
             .agg(F.count(F.lit(1)).alias("tx_count"))
@@ -630,7 +630,7 @@ FROM a
 
 def collector_throughput(cm: DataFrame, now, window_seconds: int = 600) -> DataFrame:
     """Per source over the trailing ten minutes: mean duration, mean records, records/s."""
-    lo = F.lit(now) - F.make_dt_interval(secs=F.lit(window_seconds))
+    lo = F.lit(now).cast("timestamp") - F.make_dt_interval(secs=F.lit(window_seconds))
     agg = (cm.where(F.col("metric_time") > lo).groupBy("source")
            .agg(mean_exact("collection_duration_ms").alias("d"),
                 mean_exact("records_collected").alias("r")))
@@ -653,7 +653,7 @@ def quality_overview(dq: DataFrame) -> DataFrame:
     """Findings per source, record type and level with the mean stored score."""
     return (dq.groupBy("source", "record_type", "quality_level")
             .agg(F.count(F.lit(1)).alias("occurrences"),
-                 round_even(_mean_decimal(F.col("quality_score").cast("double"), 28), 3)
+                 round_even(_mean_decimal(F.col("quality_score").cast("double"), 18), 3)
                  .alias("avg_quality_score"))
             .orderBy("source", "record_type", "quality_level"))
 
@@ -671,7 +671,7 @@ def quality_trend(dq: DataFrame, n: int = 30) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("quality_events"),
                  F.sum("issue_count").cast("long").alias("total_issues"),
                  F.sum("warning_count").cast("long").alias("total_warnings"),
-                 round_even(_mean_decimal(F.col("quality_score").cast("double"), 28), 3)
+                 round_even(_mean_decimal(F.col("quality_score").cast("double"), 18), 3)
                  .alias("avg_score"))
             .orderBy(F.col("minute").desc(), F.col("source").asc()).limit(n))
 

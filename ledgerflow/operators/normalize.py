@@ -174,13 +174,14 @@ def parse_solana_replies(replies: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
 
 
-def chosen_solana_blocks(replies: DataFrame) -> DataFrame:
-    """One block row (with its first transactions) per slot: the earliest usable reply."""
-    return choose_solana_blocks(parse_solana_replies(replies))
+def chosen_solana_blocks(replies: DataFrame, cap: int | None = SOLANA_TX_CAP) -> DataFrame:
+    """One block row (with its first ``cap`` transactions) per slot: the earliest usable reply."""
+    return choose_solana_blocks(parse_solana_replies(replies), cap)
 
 
-def choose_solana_blocks(parsed: DataFrame) -> DataFrame:
-    """One block row (with its first transactions) per slot from already parsed replies."""
+def choose_solana_blocks(parsed: DataFrame, cap: int | None = SOLANA_TX_CAP) -> DataFrame:
+    """One block row per slot from already parsed replies, with its first ``cap`` transactions (None: all)."""
+    listed = F.col("_s.result.transactions")
     usable = parsed.where("usable")
     rows = usable.select(
         "position", "requested_at", "reply_json",
@@ -191,7 +192,7 @@ def choose_solana_blocks(parsed: DataFrame) -> DataFrame:
         F.coalesce(F.col("_s.result.parentSlot"), F.lit(0)).alias("parent_slot"),
         F.coalesce(F.col("_s.result.previousBlockhash"), F.lit("")).alias("previous_block_hash"),
         F.coalesce(F.size("_s.result.transactions"), F.lit(0)).cast("long").alias("transaction_count"),
-        F.slice(F.col("_s.result.transactions"), 1, SOLANA_TX_CAP).alias("capped"))
+        (listed if cap is None else F.slice(listed, 1, cap)).alias("capped"))
     keep = ["block_height", "block_hash", "timestamp", "parent_slot", "previous_block_hash",
             "transaction_count", "capped"]
     best = _earliest(rows, "position", ["requested_at", "reply_json"], keep)
@@ -203,17 +204,15 @@ def choose_solana_blocks(parsed: DataFrame) -> DataFrame:
 
 def solana_blocks_from_replies(replies: DataFrame) -> DataFrame:
     """Landed Solana block rows with the collector's defaults for absent fields."""
-    return chosen_solana_blocks(replies).drop("capped")
+    return chosen_solana_blocks(replies, cap=0).drop("capped")
 
 
-def _capped_solana_elements(replies: DataFrame, cap: int) -> DataFrame:
-    return capped_solana_elements(chosen_solana_blocks(replies), cap)
+def _capped_solana_elements(replies: DataFrame, cap: int | None) -> DataFrame:
+    return capped_solana_elements(chosen_solana_blocks(replies, cap))
 
 
-def capped_solana_elements(blocks: DataFrame, cap: int = SOLANA_TX_CAP) -> DataFrame:
-    """The first ``cap`` transaction elements of chosen blocks, parsed, with null-meta flags."""
-    if cap != SOLANA_TX_CAP:
-        blocks = blocks.withColumn("capped", F.slice("capped", 1, cap))
+def capped_solana_elements(blocks: DataFrame) -> DataFrame:
+    """The transaction elements that chosen blocks carry, parsed, with null-meta flags."""
     el = blocks.select("slot", "block_hash", "timestamp", "collected_at",
                        F.posexplode("capped").alias("tx_index", "tx_text"))
     return (_parse_once(el, "tx_text", R.SOL_TX, "_x")
@@ -222,8 +221,8 @@ def capped_solana_elements(blocks: DataFrame, cap: int = SOLANA_TX_CAP) -> DataF
             .withColumn("null_meta", F.col("meta_present") & F.col("_x.meta").isNull()))
 
 
-def solana_transactions_from_replies(replies: DataFrame, cap: int = SOLANA_TX_CAP) -> DataFrame:
-    """The first ``cap`` transactions of each chosen block; a JSON-null meta is dropped, not replaced."""
+def solana_transactions_from_replies(replies: DataFrame, cap: int | None = SOLANA_TX_CAP) -> DataFrame:
+    """The first ``cap`` (None: all) transactions of each chosen block; a JSON-null meta is dropped, not replaced."""
     return solana_transaction_rows(_capped_solana_elements(replies, cap))
 
 

@@ -16,7 +16,7 @@ from ledgerflow.functions import boundary_diff
 
 def recent(df: DataFrame, col: str, now, window_seconds: int, inclusive: bool = False) -> DataFrame:
     """Rows with ``col`` after now minus the window (strict unless inclusive); no upper bound."""
-    lo = F.lit(now) - F.make_dt_interval(secs=F.lit(window_seconds))
+    lo = F.lit(now).cast("timestamp") - F.make_dt_interval(secs=F.lit(window_seconds))
     return df.where(F.col(col) >= lo if inclusive else F.col(col) > lo)
 
 

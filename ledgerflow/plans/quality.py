@@ -48,10 +48,10 @@ def daily_pass_rate(spark, root):
 def quality_log(spark, root):
     """Append the findings to a data_quality table partitioned by month of detected_at,
     and return the appended rows as read back from it."""
-    rows = Q.quality_log(_validated(spark, root))
+    rows = Q.quality_log(_validated(spark, root), with_collected_at=True)
     path = scratch_path(spark, "quality")
     store.append(rows, path, T.DATA_QUALITY)
-    return store.read(spark, path, T.DATA_QUALITY).drop("ym")
+    return store.read(spark, path, T.DATA_QUALITY).drop("ym", "collected_at")
 
 
 def quarantine_invalid(spark, root):

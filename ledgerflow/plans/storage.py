@@ -16,21 +16,12 @@ from ledgerflow.session import scratch_path
 from ledgerflow.sources import footers, store
 from ledgerflow.sources.export import export_json_lines as _export
 
-_written: dict[tuple[str, str], str] = {}
-
 
 def write_chain_store(spark, root: str, tables=T.CHAIN_TABLES) -> str:
-    """Write the given tables of a root to a new month-partitioned store; returns its path.
-
-    Within one application the same root is written once and reused.
-    """
-    key = (spark.sparkContext.applicationId, root.rstrip("/"))
-    if key in _written:
-        return _written[key]
+    """Write the given tables of a root to a new month-partitioned store; returns its path."""
     path = scratch_path(spark, "store")
     for name in tables:
         store.append(T.read_table(spark, root, name), path, name)
-    _written[key] = path
     return path
 
 
@@ -56,7 +47,7 @@ def month_partitioned_write(spark, root) -> DataFrame:
 
 def time_range_scan(spark, root) -> DataFrame:
     """Solana transactions of the last hour before the data-derived now, pruned by month."""
-    path = write_chain_store(spark, root)
+    path = write_chain_store(spark, root, [T.SOLANA_TRANSACTIONS])
     st = store.read(spark, path, T.SOLANA_TRANSACTIONS)
     now = max_time_plus(st, "timestamp", 60)
     if now is None:

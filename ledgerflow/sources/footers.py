@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 PART_SCHEMA = ("table_name string, ym int, path string, rows long, bytes_on_disk long, "
@@ -72,9 +73,18 @@ def _columns(batches):
                                           "compressed_bytes", "uncompressed_bytes"])
 
 
+def _files(spark: SparkSession, location: str) -> list[str]:
+    """Data files of a table; none if only empty tables were written to it."""
+    try:
+        return spark.read.parquet(location).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return []
+
+
 def _file_list(spark: SparkSession, locations: dict[str, str]) -> DataFrame:
-    files = [(table, path) for table, loc in locations.items()
-             for path in spark.read.parquet(loc).inputFiles()]
+    files = [(table, path) for table, location in locations.items() for path in _files(spark, location)]
     n = max(1, min(len(files), int(spark.conf.get("spark.sql.shuffle.partitions"))))
     return spark.createDataFrame(files, "table_name string, path string").repartition(n)
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import year_month
+from ledgerflow.tables import SCHEMAS
 
 # Sort key within each table's month partitions: time first, then height/slot/index.
 SORT_KEYS = {
@@ -68,8 +69,13 @@ def append(df: DataFrame, store: str, table: str, partitions: int | None = None)
 
 
 def read(spark: SparkSession, store: str, table: str) -> DataFrame:
-    """A store table with its partition columns."""
-    return spark.read.parquet(table_location(store, table))
+    """A store table with its partition columns; no rows if nothing but empty tables was written."""
+    try:
+        return spark.read.parquet(table_location(store, table))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or table not in SCHEMAS:
+            raise
+        return spark.createDataFrame([], SCHEMAS[table] + ", ym int")
 
 
 def _ym(ts: dt.datetime) -> int:
@@ -112,15 +118,15 @@ def write_batch(df: DataFrame, store: str, table: str, batch: str,
     Tables written by jobs are partitioned by (ym, batch). With dynamic partition
     overwrite a replayed batch rewrites exactly its own folders, so a restart
     after a failure neither loses nor repeats rows. Tables several chains write
-    to carry the chain in the batch key (see ``batch_key``). A micro-batch is
-    bounded by its trigger, so its rows are hashed by month (one sorted file per
-    month and batch, and no sampling pass); bulk loads use ``append``.
+    to carry the chain in the batch key (see ``batch_key``). Rows are
+    dealt out by ranges of month and sort key, so several tasks share a large month.
     """
     time_col = TIME_COLUMN.get(table, "timestamp")
     keys = [k for k in SORT_KEYS.get(table, [time_col]) if k in df.columns]
     out = with_month(df, time_col).withColumn("batch", F.lit(batch))
     _prepare_writes(df.sparkSession)
-    ranged = out.repartition(partitions, "ym") if partitions else out.repartition("ym")
+    ranged = out.repartitionByRange(partitions, "ym", *keys) if partitions else \
+        out.repartitionByRange("ym", *keys)
     (ranged.sortWithinPartitions("ym", *keys)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**WRITE_OPTIONS)
      .partitionBy("ym", "batch").parquet(table_location(store, table)))

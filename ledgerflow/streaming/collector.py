@@ -169,11 +169,11 @@ class SolanaCycle(ChainCycle):
 
     def process(self, batch: DataFrame, key: str) -> int:
         parsed = N.parse_solana_replies(batch).persist()
-        candidates = N.choose_solana_blocks(parsed).persist()
+        candidates = N.choose_solana_blocks(parsed, self.cap).persist()
         landed = self._landed(self.landed_blocks, T.SOLANA_BLOCKS, "slot", candidates, key)
         chosen = self._new_only(candidates, landed, "slot")
         blocks = chosen.drop("capped")
-        elements = N.capped_solana_elements(chosen, self.cap).persist()
+        elements = N.capped_solana_elements(chosen).persist()
         txs = N.solana_transaction_rows(elements).drop("tx_index")
         findings = Q.quality_log(Q.validated_solana_blocks(blocks), with_collected_at=True).unionByName(
             Q.quality_log(Q.validated_solana_transactions(txs), with_collected_at=True))

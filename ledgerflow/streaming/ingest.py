@@ -32,7 +32,7 @@ class SolanaIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        candidates = N.chosen_solana_blocks(batch).persist()
+        candidates = N.chosen_solana_blocks(batch, self.cap).persist()
         lo, hi = candidates.agg(F.min("slot"), F.max("slot")).first()
         key = store.batch_key(batch_id)
         taken = (store.read_or_empty(spark, self.out, TAKEN, TAKEN_SCHEMA, except_batch=key).select("slot")
@@ -40,7 +40,7 @@ class SolanaIngest:
         # Fixed before the writes: writing the taken slots re-reads that path in dependent plans.
         checkpoint_root(spark)
         chosen = candidates.join(taken, "slot", "left_anti").checkpoint()
-        rows = N.solana_transaction_rows(N.capped_solana_elements(chosen, self.cap))
+        rows = N.solana_transaction_rows(N.capped_solana_elements(chosen))
         store.write_batch(rows, self.out, TRANSACTIONS, key)
         store.write_batch(chosen.select("slot", "timestamp", "collected_at"), self.out, TAKEN, key)
         candidates.unpersist()

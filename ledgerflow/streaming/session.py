@@ -35,6 +35,8 @@ class SessionTracker:
                  max_minutes: float = 10, max_gb: float = 5):
         self.spark, self.store, self.id, self.clock = spark, store_path, state_id, clock
         self.records, self.bytes = base_records, base_bytes
+        # As in the start row, the size counts from the first finished cycle on.
+        self.reported_bytes = 0
         self.max_minutes, self.max_gb = max_minutes, max_gb
         self.started_at: dt.datetime | None = None
         self.running = False
@@ -62,7 +64,7 @@ class SessionTracker:
             elapsed_min = (self.clock() - self.started_at).total_seconds() / 60
             if elapsed_min > self.max_minutes:
                 self.stop_reason = f"Time limit exceeded ({self.max_minutes} minutes)"
-            elif self.bytes / 1024 ** 3 >= self.max_gb:
+            elif self.reported_bytes / 1024 ** 3 >= self.max_gb:
                 self.stop_reason = f"Data size limit exceeded ({float(self.max_gb)} GB)"
             if self.stop_reason:
                 raise LimitReached(self.stop_reason)
@@ -71,6 +73,7 @@ class SessionTracker:
         with self._lock:
             self.records += records
             self.bytes += size
+            self.reported_bytes = self.bytes
             self._append(True, None, self.records, self.bytes)
 
     def stop(self) -> None:
