@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 Turn = tuple[str, str]
@@ -92,14 +93,14 @@ def loss_parts(formatted: Column, turns: Column, role: str = "assistant") -> Col
     return F.transform(learned, lambda t: F.substring(formatted, t["text_start"] + 1, t["text_end"] - t["text_start"]))
 
 
-@arrow_udf("array<struct<role: string, text: string>>")
+@arrow_udf(T.ArrayType(T.StructType([T.StructField("role", T.StringType()), T.StructField("text", T.StringType())])))
 def read_turns(formatted: pa.Array) -> pa.Array:
     """Column function: the turns read back from texts of the default template."""
     kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
     return pa.array([[{"role": r, "text": t} for r, t in read_marked_turns(f.as_py() or "")] for f in formatted], kind)
 
 
-@arrow_udf("string")
+@arrow_udf(T.StringType())
 def plain_text(escaped: pa.Array) -> pa.Array:
     """Column function: escaped pieces of the default template, joined and unescaped."""
     return pa.array(["".join(map(unescape, parts.as_py() or [])) for parts in escaped], pa.string())

@@ -87,6 +87,7 @@ class SharedTable:
             state = np.where(low, state << WORD | words[source], state)
             place = place + taken[:, -1]
         ids = np.ascontiguousarray(out.reshape(-1)[:count], "<u4")
-        if zlib.crc32(ids) != checksum:
+        # Every coder state is back where encoding began, unless the words were damaged.
+        if zlib.crc32(ids) != checksum or (state != LOWEST).any():
             raise ValueError("checksum of a token block does not match")
         return ids
