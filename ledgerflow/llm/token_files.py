@@ -25,7 +25,7 @@ BLOCK_IDS = 1 << 20
 PIECES = regex.compile(
     r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: White space to Python's ``re`` but not to the tokenizer.
-ODD_SPACES = re.compile(r"[\x1c-\x1f]")
+ODD_SPACES = r"[\x1c-\x1f]"
 #: Byte-level BPE writes bytes without a printable character as the characters from 256 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
@@ -56,7 +56,7 @@ class TextEncoder:
                         and not parts["model"].get("dropout") and split.get("type") == "ByteLevel"
                         and split.get("use_regex", True) and not split.get("add_prefix_space", True))
         added = [re.escape(t["content"]) for t in parts.get("added_tokens", [])]
-        self.added = re.compile("|".join(added)) if added else None
+        self.special = re.compile("|".join([ODD_SPACES, *added]))
         self.type = id_type(definition)
         self.model = self.tokenizer.model
         self.pieces = Memo(self.encode_piece, limit=800_000)
@@ -70,7 +70,7 @@ class TextEncoder:
         return np.array([t.id for t in self.model.tokenize(letters)], self.type).tobytes()
 
     def encode(self, text: str) -> bytes:
-        if not self.by_piece or ODD_SPACES.search(text) or (self.added and self.added.search(text)):
+        if not self.by_piece or self.special.search(text):
             return self.encode_whole(text)
         return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
 
@@ -103,7 +103,7 @@ def token_ids(spark: SparkSession, tokenizer_file: str, end_id: int | None = Non
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_of(definition.value)
         for texts in batches:
-            yield pa.array([encoder.encode(t.as_py() or "") + end for t in texts], pa.binary())
+            yield pa.array([encoder.encode(t or "") + end for t in texts.to_pylist()], pa.binary())
 
     return encode
 
@@ -113,10 +113,10 @@ def count_ids(packed: DataFrame, kind: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_py(), kind), minlength=len(total))
-                found[:len(total)] += total
-                total = found
+            ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), kind)
+            found = np.bincount(ids, minlength=len(total))
+            found[:len(total)] += total
+            total = found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used])], ["id", "count"])
 
