@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 import re
+import sys
+from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,7 +31,8 @@ PIECES = regex.compile(
 ODD_SPACES = r"[\x1c-\x1f]"
 #: Byte-level BPE writes bytes without a printable character as the characters from 256 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+LETTERS = iter(range(256, 512))
+BYTE_LETTERS = "".join([chr(b if b in PRINTABLE else next(LETTERS)) for b in range(256)])
 
 
 def id_type(definition: str) -> str:
@@ -61,13 +65,19 @@ class TextEncoder:
         self.model = self.tokenizer.model
         self.pieces = Memo(self.encode_piece, limit=800_000)
 
+    def packed(self, ids: list[int]) -> bytes:
+        found = array("H" if self.type == "<u2" else "I", ids)
+        if sys.byteorder == "big":
+            found.byteswap()
+        return found.tobytes()
+
     def encode_whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
+        return self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode_piece(self, piece: str) -> bytes:
         """One piece of the split pattern, straight from the tokenizer's model."""
-        letters = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
-        return np.array([t.id for t in self.model.tokenize(letters)], self.type).tobytes()
+        letters, _ = charmap_decode(piece.encode(), "strict", BYTE_LETTERS)
+        return self.packed([t.id for t in self.model.tokenize(letters)])
 
     def encode(self, text: str) -> bytes:
         if not self.by_piece or self.special.search(text):
