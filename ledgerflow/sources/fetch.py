@@ -108,34 +108,47 @@ def _bitcoin_blocks(transport_factory, policy):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
         fetcher = Fetcher(policy)
-        for pdf in batches:
+
+        def fetch_block(height: int) -> list[tuple]:
+            """One row per failed attempt, and the block itself once its list of transactions is there too."""
             rows = []
-            for height in pdf["position"]:
-                tries = fetcher.attempts(lambda h=int(height): transport.get(f"/block-height/{h}"))
-                attempt, at, resp = tries[-1]
-                for a, t, r in tries[:-1]:
-                    rows.append((int(height), _ts(t), r.status, a, r.body, None))
-                if resp.status != 200:
-                    rows.append((int(height), _ts(at), resp.status, attempt, resp.body, None))
-                    continue
-                block_hash = (resp.body or "").strip()
-                block_tries = fetcher.attempts(lambda b=block_hash: transport.get(f"/block/{b}"))
-                for i, (a, t, r) in enumerate(block_tries):
-                    txids = None
-                    if i == len(block_tries) - 1 and r.status == 200:
-                        ids = fetcher.attempts(lambda b=block_hash: transport.get(f"/block/{b}/txids"))
-                        txids = ids[-1][2].body if ids[-1][2].status == 200 else None
-                    rows.append((int(height), _ts(t), r.status, a, r.body, txids))
-            yield pd.DataFrame(rows, columns=T.columns_of(T.BTC_BLOCK_REPLIES))
+
+            def get(path: str):
+                *failed, last = fetcher.attempts(lambda: transport.get(path))
+                if last[2].status != 200:
+                    failed, last = [*failed, last], None
+                rows.extend((height, _ts(at), r.status, attempt, r.body, None) for attempt, at, r in failed)
+                return last
+
+            if found := get(f"/block-height/{height}"):
+                path = f"/block/{(found[2].body or '').strip()}"
+                if (block := get(path)) and (txids := get(f"{path}/txids")):
+                    attempt, at, reply = block
+                    rows.append((height, _ts(at), reply.status, attempt, reply.body, txids[2].body))
+            return rows
+
+        for pdf in batches:
+            yield pd.DataFrame([row for height in pdf["position"] for row in fetch_block(int(height))],
+                               columns=T.columns_of(T.BTC_BLOCK_REPLIES))
     return run
 
 
+def read_positions(positions: DataFrame, chain: str, transport_factory, policy: RetryPolicy | None = None) -> DataFrame:
+    """Block replies for a DataFrame of heights, slots or block numbers (position), in the chain's log schema."""
+    policy = policy or RetryPolicy()
+    if chain == "bitcoin":
+        return positions.mapInPandas(_bitcoin_blocks(transport_factory, policy), T.SCHEMAS[T.BTC_BLOCK_REPLIES])
+    method, params, table = {
+        "solana": ("getBlock", lambda s: [s, SOLANA_GET_BLOCK_OPTIONS], T.SOL_BLOCK_REPLIES),
+        "ethereum": ("eth_getBlockByNumber", lambda n: [hex(n), True], T.ETH_BLOCK_REPLIES)}[chain]
+    return positions.mapInPandas(_rpc_blocks(transport_factory, policy, method, params), T.SCHEMAS[table])
+
+
 def read_bitcoin(spark: SparkSession, start: int, end: int, transport_factory,
                  policy: RetryPolicy | None = None, partitions: int = 8) -> DataFrame:
     """Block replies for heights [start, end): one row per attempt, as in btc_block_replies."""
     heights = spark.range(start, end, numPartitions=partitions).withColumnRenamed("id", "position")
-    return heights.mapInPandas(_bitcoin_blocks(transport_factory, policy or RetryPolicy()),
-                               T.SCHEMAS[T.BTC_BLOCK_REPLIES])
+    return read_positions(heights, "bitcoin", transport_factory, policy)
 
 
 def _bitcoin_txs(transport_factory, policy):
@@ -163,6 +176,13 @@ SOLANA_GET_BLOCK_OPTIONS = {"encoding": "json", "transactionDetails": "full", "r
                             "maxSupportedTransactionVersion": 0}
 
 
+def _reply_text(reply: Response) -> str:
+    """The reply as logged; an HTTP failure becomes a JSON-RPC error whose code is the status."""
+    if 200 <= reply.status < 300:
+        return reply.body or ""
+    return json.dumps({"jsonrpc": "2.0", "error": {"code": reply.status, "message": reply.body or ""}, "id": 1})
+
+
 def _rpc_blocks(transport_factory, policy, method: str, params: Callable[[int], list]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
@@ -171,8 +191,7 @@ def _rpc_blocks(transport_factory, policy, method: str, params: Callable[[int],
             rows = []
             for position in pdf["position"]:
                 tries = fetcher.attempts(lambda p=int(position): transport.rpc(method, params(p)))
-                _, at, resp = tries[-1]
-                rows.append((int(position), _ts(at), resp.body if resp.body is not None else ""))
+                rows.extend((int(position), _ts(at), _reply_text(resp)) for _, at, resp in tries)
             yield pd.DataFrame(rows, columns=["position", "requested_at", "reply_json"])
     return run
 
@@ -181,18 +200,14 @@ def read_solana(spark: SparkSession, start: int, end: int, transport_factory,
                 policy: RetryPolicy | None = None, partitions: int = 8) -> DataFrame:
     """getBlock replies for slots [start, end), as in sol_block_replies (errors kept in the reply)."""
     slots = spark.range(start, end, numPartitions=partitions).withColumnRenamed("id", "position")
-    fn = _rpc_blocks(transport_factory, policy or RetryPolicy(), "getBlock",
-                     lambda s: [s, SOLANA_GET_BLOCK_OPTIONS])
-    return slots.mapInPandas(fn, T.SCHEMAS[T.SOL_BLOCK_REPLIES])
+    return read_positions(slots, "solana", transport_factory, policy)
 
 
 def read_ethereum(spark: SparkSession, start: int, end: int, transport_factory,
                   policy: RetryPolicy | None = None, partitions: int = 8) -> DataFrame:
     """eth_getBlockByNumber(n, true) replies for [start, end), as in eth_block_replies."""
     numbers = spark.range(start, end, numPartitions=partitions).withColumnRenamed("id", "position")
-    fn = _rpc_blocks(transport_factory, policy or RetryPolicy(), "eth_getBlockByNumber",
-                     lambda n: [hex(n), True])
-    return numbers.mapInPandas(fn, T.SCHEMAS[T.ETH_BLOCK_REPLIES])
+    return read_positions(numbers, "ethereum", transport_factory, policy)
 
 
 def chain_tip(chain: str, transport) -> int | None:

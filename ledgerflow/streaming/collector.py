@@ -54,6 +54,7 @@ class ChainCycle:
     def __init__(self, store_path: str, clock: Callable[[], dt.datetime] = utc_now):
         self.store = store_path
         self.clock = clock
+        self.started_cycles = 0
         self.before_cycle: Callable[[], None] | None = None
         self.after_cycle: Callable[[int, int], None] | None = None
 
@@ -63,6 +64,7 @@ class ChainCycle:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.before_cycle is not None:
             self.before_cycle()
+        self.started_cycles += 1
         spark = batch.sparkSession
         started = time.monotonic()
         key = store.batch_key(batch_id, self.source)
@@ -75,10 +77,9 @@ class ChainCycle:
             error = exc
         duration_ms = int((time.monotonic() - started) * 1000)
         message = "" if error is None else f"{type(error).__name__}: {error}"
-        metrics = spark.createDataFrame(
-            [(start_time, self.source, records, duration_ms, 0 if error is None else 1, message, self.clock())],
-            T.SCHEMAS[T.COLLECTION_METRICS])
-        store.write_batch(metrics, self.store, T.COLLECTION_METRICS, key, partitions=1)
+        # A failed cycle's row has a key of its own, so that the retry does not replace it.
+        self.log_metrics(spark, key if error is None else f"{key}-failed-{time.time_ns()}", start_time, records,
+                         duration_ms, message)
         batch.unpersist()
         if error is not None:
             raise error
@@ -86,6 +87,18 @@ class ChainCycle:
             written = store.bytes_of_batch(spark, self.store, key, self.written_tables)
             self.after_cycle(records, written)
 
+    def log_metrics(self, spark: SparkSession, key: str, start_time: dt.datetime, records: int = 0,
+                    duration_ms: int = 0, message: str = "") -> None:
+        """Write one cycle's metrics row; a message marks an error."""
+        metrics = spark.createDataFrame(
+            [(start_time, self.source, records, duration_ms, int(message != ""), message, self.clock())],
+            T.SCHEMAS[T.COLLECTION_METRICS])
+        store.write_batch(metrics, self.store, T.COLLECTION_METRICS, key, partitions=1)
+
+    def log_idle(self, spark: SparkSession) -> None:
+        """Log a cycle that found nothing to collect."""
+        self.log_metrics(spark, f"{self.source}-idle-{time.time_ns()}", self.clock())
+
     def _landed(self, base: DataFrame, table: str, key: str, candidates: DataFrame,
                 batch: str | None = None) -> DataFrame:
         """Landed keys within the key range of this batch's candidates.

@@ -1,9 +1,10 @@
 """Polling chain endpoints into reply logs that the collection streams consume.
 
-One poll fetches the next range of heights or slots, from the log's own cursor
-(the greatest position already logged, so a restart never moves backwards and
-never refetches) up to the chain tip, at most ``max_blocks`` positions. Skipped
-or unavailable slots are logged with their error and the cursor moves past them.
+One poll fetches the next heights or slots up to the chain tip, at most
+``max_blocks``, and again as many earlier ones that got no answer yet. A journal
+beside each log notes every position before it is fetched and again once its
+answer is logged, so neither a failed request nor a crash loses one. A slot
+that the chain skipped counts as answered and holds nothing back.
 Bitcoin transaction replies are appended before the block replies that list
 them, so a collection cycle never sees a block whose transactions are not yet
 logged. The streams in ``collector`` pick the new files up as they land.
@@ -11,46 +12,97 @@ logged. The streams in ``collector`` pick the new files up as they land.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import time
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import tables as T
 from ledgerflow.operators import normalize as N
 from ledgerflow.sources import fetch, store
+from ledgerflow.streaming.collector import ChainCycle, start_cycles
 
 LOGS = {"bitcoin": T.BTC_BLOCK_REPLIES, "solana": T.SOL_BLOCK_REPLIES, "ethereum": T.ETH_BLOCK_REPLIES}
-READERS = {"bitcoin": fetch.read_bitcoin, "solana": fetch.read_solana, "ethereum": fetch.read_ethereum}
+PARSERS = {"bitcoin": N.parse_bitcoin_block_replies, "solana": N.parse_solana_replies,
+           "ethereum": N.parse_ethereum_replies}
+JOURNAL = "position long, answered boolean"
+#: Solana errors that no retry mends: block cleaned up, slot skipped, slot missing in long-term storage.
+FINAL_ERRORS = ["rpc_error_-32001", "rpc_error_-32007", "rpc_error_-32009"]
 
 
-def cursor(spark: SparkSession, log_path: str, schema: str) -> int | None:
-    """The next position to fetch: one past the greatest logged position."""
-    if not store.exists(spark, log_path):
+def cursor(spark: SparkSession, path: str, schema: str) -> int | None:
+    """The next position to fetch: one past the greatest position of a log or journal."""
+    if not store.exists(spark, path):
         return None
-    last = spark.read.schema(schema).parquet(log_path).agg(F.max("position")).first()[0]
+    last = spark.read.schema(schema).parquet(path).agg(F.max("position")).first()[0]
     return None if last is None else int(last) + 1
 
 
+def unanswered(spark: SparkSession, journal: str, limit: int) -> list[int]:
+    """Up to ``limit`` positions without an answer, those asked for least often first."""
+    if not store.exists(spark, journal):
+        return []
+    waiting = (spark.read.schema(JOURNAL).parquet(journal).groupBy("position")
+               .agg(F.bool_or("answered").alias("answered"), F.count(F.lit(1)).alias("asked")).where("not answered"))
+    return [r.position for r in waiting.orderBy("asked", "position").limit(limit).collect()]
+
+
+def answered(chain: str, replies: DataFrame) -> DataFrame:
+    """Positions with a usable reply, or with an error that is final."""
+    return (PARSERS[chain](replies).where(F.col("usable") | F.col("reason").isin(FINAL_ERRORS))
+            .select("position").distinct())
+
+
 def poll_once(spark: SparkSession, chain: str, transport_factory, log_root: str, start: int | None = None,
               max_blocks: int = 10, policy: fetch.RetryPolicy | None = None, partitions: int = 8) -> int:
-    """Fetch the next range for a chain and append it to its reply log; returns positions fetched."""
-    table = LOGS[chain]
-    log_path = f"{log_root.rstrip('/')}/{table}"
+    """Fetch new and unanswered positions of a chain into its reply log; returns how many were asked for."""
+    table, root = LOGS[chain], log_root.rstrip("/")
+    log_path, journal = f"{root}/{table}", f"{root}/{table}_journal"
     tip = fetch.chain_tip(chain, transport_factory())
-    begin = cursor(spark, log_path, T.SCHEMAS[table])
-    if begin is None:
-        begin = start if start is not None else tip
+    begin = max((c for c in (cursor(spark, journal, JOURNAL), cursor(spark, log_path, T.SCHEMAS[table]))
+                 if c is not None), default=start if start is not None else tip)
     if tip is None or begin is None:
         return 0
-    end = min(tip + 1, begin + max_blocks)
-    if end <= begin:
+    end = max(begin, min(tip + 1, begin + max_blocks))
+    again = unanswered(spark, journal, max_blocks)
+    if end == begin and not again:
         return 0
-    replies = READERS[chain](spark, begin, end, transport_factory, policy, partitions).persist()
+    positions = (spark.range(begin, end).toDF("position")
+                 .unionByName(spark.createDataFrame([(p,) for p in again], "position long")).repartition(partitions))
+    positions.withColumn("answered", F.lit(False)).coalesce(1).write.mode("append").parquet(journal)
+    replies = fetch.read_positions(positions, chain, transport_factory, policy).persist()
     if chain == "bitcoin":
         listed = (N.chosen_bitcoin_blocks(replies)
                   .select(F.explode(F.slice(F.from_json("txids_json", "array<string>"), 1, N.BITCOIN_TX_CAP))
                           .alias("txid")).distinct())
         txs = fetch.read_bitcoin_transactions(listed, transport_factory, policy, partitions)
-        txs.write.mode("append").options(**store.WRITE_OPTIONS).parquet(f"{log_root.rstrip('/')}/{T.BTC_TX_REPLIES}")
+        txs.write.mode("append").options(**store.WRITE_OPTIONS).parquet(f"{root}/{T.BTC_TX_REPLIES}")
     replies.write.mode("append").options(**store.WRITE_OPTIONS).parquet(log_path)
+    # What counts is what the log holds: replies lost with an executor are fetched anew and may differ.
+    logged = spark.read.schema(T.SCHEMAS[table]).parquet(log_path).where(
+        F.col("position").between(begin, end - 1) | F.col("position").isin(again))
+    answered(chain, logged).withColumn("answered", F.lit(True)).coalesce(1).write.mode("append").parquet(journal)
     replies.unpersist()
-    return end - begin
+    return end - begin + len(again)
+
+
+def collect_live(spark: SparkSession, chain: str, transport_factory, log_root: str, checkpoint: str,
+                 make_cycle: Callable[[], ChainCycle], keep_going: Callable[[], bool] = lambda: True,
+                 interval: float = 5.0, **poll_options) -> None:
+    """Poll a chain and land what arrived, every ``interval`` seconds while ``keep_going()``.
+
+    ``make_cycle`` is called after each poll, so a cycle sees the transaction replies that
+    the poll logged. Replies that a failed cycle left behind are landed by the next one. If
+    there is nothing to land, an idle cycle is logged.
+    """
+    log_path = f"{log_root.rstrip('/')}/{LOGS[chain]}"
+    while keep_going():
+        began = time.monotonic()
+        poll_once(spark, chain, transport_factory, log_root, **poll_options)
+        cycle = make_cycle()
+        if store.exists(spark, log_path):
+            start_cycles(spark, cycle, log_path, T.SCHEMAS[LOGS[chain]], checkpoint).awaitTermination()
+        if not cycle.started_cycles:
+            cycle.log_idle(spark)
+        time.sleep(max(0.0, interval - (time.monotonic() - began)))
