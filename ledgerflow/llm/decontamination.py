@@ -1,19 +1,16 @@
 """Benchmark passages inside documents, found in spite of edits.
 
-Items and documents are sequences of words. A random walk reads a sequence and
-at every step either repeats its word or moves on, as a coin for this step and word
-decides. Sequences a few edits apart soon walk in step again, so their outputs
-agree in most places: edit distance has become Hamming distance. Sampling a few
-steps of the output gives a hash; every place of a document where an item could
-start is hashed so, with new coins and steps in each repetition. What
-collides is confirmed by its exact edit distance.
+Items and documents are sequences of words. An item that may have ``k`` edits is cut
+into ``k + 1`` phrases. Each edit spoils at most one of them, so every copy still holds
+one phrase unchanged, at about its place. Looking up the phrases of all items in
+each document therefore misses no copy, whatever the item's length and the kind of
+edits. What shares a phrase is confirmed by its exact edit distance.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,17 +25,16 @@ WORD = re.compile(r"\w+")
 EDITS = 0.2
 #: Shorter items are no evidence of a leak and are not searched for.
 LEAST_WORDS = 8
-REPETITIONS = 16
-#: Steps of the walk's output that make a hash, one of them among the first ``EARLY``.
-SAMPLES = 4
-EARLY = 3
-#: Items whose lengths differ by no more than this factor share their windows.
-LENGTH_STEP = 1.15
 #: Words of documents that are searched at once.
 CHUNK_WORDS = 1 << 20
+#: Phrases shared by documents and items that are weighed at once.
+CHUNK_PHRASES = 1 << 20
 #: Bytes of benchmark text that one pass over the documents searches for.
 PASS_BYTES = 32 << 20
 
+#: An odd multiplier that spreads the codes of phrases over 64 bits.
+SPREAD = 0x9E3779B97F4A7C15
+
 LEAKS = "array<struct<item_id: long, edits: int, first_word: int, words: int>>"
 
 
@@ -52,62 +48,6 @@ def fit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return int(row.min()), int(row.argmin())
 
 
-class LengthClass:
-    """The hash tables of all items of similar length."""
-
-    def __init__(self, items: list[tuple[int, np.ndarray]], words: int, seed: int):
-        self.items = items
-        self.window = min(len(w) for _, w in items)
-        self.slack = int(EDITS * max(len(w) for _, w in items))
-        random = np.random.default_rng(seed)
-        self.tables = []
-        tokens = np.concatenate([np.append(w, np.zeros(2 * self.window, np.int32)) for _, w in items])
-        starts = np.cumsum([0, *(len(w) + 2 * self.window for _, w in items[:-1])])
-        for _ in range(REPETITIONS):
-            # The walk moves every other step, so these steps lie within the shortest item. An
-            # early first one rules out most places after a few steps.
-            later = random.choice(np.arange(EARLY, int(1.5 * self.window)), SAMPLES - 1, replace=False)
-            steps = np.sort(np.append(later, random.integers(EARLY)))
-            coins = random.integers(0, 2, (steps[-1] + 1, words + 2), dtype=np.int8)
-            found = defaultdict(list)
-            prefixes = []
-            at, key, step = starts, np.zeros(len(items), np.int64), 0
-            for sampled in steps:
-                at = self.walk(tokens, at, coins[step:sampled])
-                key, step = key * (words + 2) + tokens[at], sampled
-                prefixes.append(np.unique(key))
-            for k, value in enumerate(key.tolist()):
-                found[value].append(k)
-            self.tables.append((steps, coins, prefixes, found))
-
-    @staticmethod
-    def walk(tokens: np.ndarray, at: np.ndarray, coins: np.ndarray) -> np.ndarray:
-        """Where the walks at the places ``at`` stand after the steps that ``coins`` decides."""
-        for coin in coins:
-            at = at + coin[tokens[at]]
-        return at
-
-    def candidates(self, tokens: np.ndarray, strange: np.ndarray) -> set[tuple[int, int]]:
-        """Pairs of a place in ``tokens`` and an item that may start there.
-
-        A word that no item has costs an edit wherever it stands, so windows with more
-        of them than any item allows are left out; ``strange`` counts them up to each place.
-        """
-        ends = np.minimum(np.arange(len(tokens)) + self.window - self.slack, len(tokens))
-        starts = np.flatnonzero(strange[ends] - strange[:-1] <= self.slack).astype(np.int32)
-        pairs = set()
-        for steps, coins, prefixes, found in self.tables:
-            first, at, key, step = starts, starts, np.zeros(len(starts), np.int64), 0
-            for sampled, known in zip(steps, prefixes):
-                at = self.walk(tokens, at, coins[step:sampled])
-                key, step = key * coins.shape[1] + tokens[at], sampled
-                place = np.minimum(np.searchsorted(known, key), len(known) - 1)
-                alive = known[place] == key
-                first, at, key = first[alive], at[alive], key[alive]
-            pairs.update((int(f), item) for f, k in zip(first, key.tolist()) for item in found[k])
-        return pairs
-
-
 class BenchmarkIndex:
     """Searches whole texts for the items of a benchmark."""
 
@@ -117,15 +57,34 @@ class BenchmarkIndex:
         # 0 stands for words that no item has, the last number for the end of a document.
         self.words = {w: k for k, w in enumerate(sorted({w for _, ws in texts for w in ws}), 1)}
         self.end = len(self.words) + 1
-        classes = defaultdict(list)
-        for i, ws in texts:
-            classes[int(math.log(len(ws), LENGTH_STEP))].append((i, np.array([self.words[w] for w in ws], np.int32)))
-        self.classes = [LengthClass(members, len(self.words), size) for size, members in sorted(classes.items())]
+        self.items = [(i, np.array([self.words[w] for w in ws], np.int32)) for i, ws in texts]
+        self.allowed = np.array([int(EDITS * len(w)) for _, w in self.items], np.int64)
+        self.codes = np.random.default_rng(1).integers(0, 1 << 64, self.end + 1, np.uint64)
+        self.marked = np.zeros(self.end + 1, bool)
+        phrases = []
+        for item, ((_, words), edits) in enumerate(zip(self.items, self.allowed.tolist())):
+            cuts = [len(words) * k // (edits + 1) for k in range(edits + 2)]
+            codes = self.codes[words].tolist()
+            for first, stop in zip(cuts, cuts[1:]):
+                code = 0
+                for word in codes[first:stop]:
+                    code = (code * SPREAD + word) % (1 << 64)
+                phrases.append((code, item, first, stop - first))
+        phrases.sort()
+        codes = np.array([p[0] for p in phrases], np.uint64)
+        self.owners, self.offsets = (np.array([p[k] for p in phrases], np.int64) for k in (1, 2))
+        self.lengths = {p[3] for p in phrases}
+        self.phrases, first = np.unique(codes, return_index=True)
+        self.ranges = np.append(first, len(codes))
+        # Most phrases of documents are ruled out by the leading bits of their codes.
+        self.shift = np.uint64(64 - max(16, (16 * len(codes)).bit_length()))
+        self.leading = np.zeros(1 << (64 - int(self.shift)), bool)
+        self.leading[self.phrases >> self.shift] = True
 
     def search(self, texts: list[str]) -> list[list[dict]]:
         """The items in each text, each at its closest place."""
         leaks, get = [[] for _ in texts], self.words.get
-        if not self.classes:
+        if not self.items:
             return leaks
         chunk, size = [], 0
         for k, text in enumerate(texts):
@@ -137,32 +96,70 @@ class BenchmarkIndex:
                 chunk, size = [], 0
         return leaks
 
+    def shared_phrases(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``tokens`` where a phrase of an item stands, and the phrase's number.
+
+        Different phrases may share a code; the edit distance tells them apart later.
+        """
+        places = np.arange(len(tokens))
+        codes = np.zeros(len(tokens), np.uint64)
+        found = []
+        for length in range(1, max(self.lengths) + 1):
+            # The last token ends a document, so no phrase reaches past it.
+            word = tokens[places + length - 1]
+            alive = (word != 0) & (word != self.end)
+            places, codes = places[alive], codes[alive] * np.uint64(SPREAD) + self.codes[word[alive]]
+            if length in self.lengths:
+                likely = np.flatnonzero(self.leading[codes >> self.shift])
+                number = np.minimum(np.searchsorted(self.phrases, codes[likely]), len(self.phrases) - 1)
+                same = self.phrases[number] == codes[likely]
+                found.append((places[likely[same]], number[same]))
+        return tuple(np.concatenate(part) for part in zip(*found))
+
+    def candidates(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Document, item, and the first and last place where the item may start, as its phrases tell."""
+        places, numbers = self.shared_phrases(tokens)
+        counts = self.ranges[numbers + 1] - self.ranges[numbers]
+        chunks = np.flatnonzero(np.diff(np.cumsum(counts) // CHUNK_PHRASES)) + 1
+        for place, number, count in zip(*(np.split(a, chunks) for a in (places, numbers, counts))):
+            if not len(place):
+                continue
+            phrase = np.arange(count.sum()) + np.repeat(self.ranges[number] - np.cumsum(count) + count, count)
+            item = self.owners[phrase]
+            start = np.repeat(place, count) - self.offsets[phrase]
+            doc = np.repeat(np.searchsorted(bounds, place, side="right") - 1, count)
+            order = np.lexsort((start, item, doc))
+            doc, item, start = doc[order], item[order], start[order]
+            new = (np.diff(doc) != 0) | (np.diff(item) != 0) | (np.diff(start) > self.allowed[item[1:]])
+            first = np.append(0, np.flatnonzero(new) + 1)
+            last = np.append(first[1:], len(start)) - 1
+            yield from zip(doc[first].tolist(), item[first].tolist(), start[first].tolist(), start[last].tolist())
+
     def search_chunk(self, chunk: list[tuple[int, np.ndarray]], leaks: list[list[dict]]) -> None:
         gap = np.full(1, self.end, np.int32)
-        reach = 2 * max(c.window for c in self.classes)
-        tokens = np.concatenate([part for _, t in chunk for part in (t, gap)] + [np.repeat(gap, reach)])
+        tokens = np.concatenate([part for _, t in chunk for part in (t, gap)])
         bounds = np.cumsum([0, *(len(t) + 1 for _, t in chunk)])
-        cost = np.where(tokens == self.end, 1 << 20, tokens == 0)
-        strange = np.concatenate([[0], np.cumsum(cost)])
-        for group in self.classes:
-            best = {}
-            checked = {}
-            for place, item in sorted(group.candidates(tokens, strange)):
-                doc = int(np.searchsorted(bounds, place, side="right")) - 1
-                item_id, words = group.items[item]
-                allowed = int(EDITS * len(words))
-                if place <= checked.get((doc, item), -1):
-                    continue
-                low = max(bounds[doc], place - allowed)
-                text = tokens[low:min(bounds[doc + 1] - 1, place + len(words) + 2 * allowed)]
-                edits, end = fit_distance(words, text)
-                checked[doc, item] = place + allowed // 2
-                if edits <= allowed and edits < best.get((doc, item), (allowed + 1,))[0]:
-                    length = fit_distance(words[::-1], text[:end][::-1])[1]
-                    best[doc, item] = (edits, int(low - bounds[doc]) + end - length, length)
-            for (doc, item), (edits, first, length) in best.items():
-                leaks[chunk[doc][0]].append({"item_id": group.items[item][0], "edits": edits, "first_word": first,
-                                             "words": length})
+        best = {}
+        for doc, item, first, last in self.candidates(tokens, bounds):
+            words, allowed = self.items[item][1], int(self.allowed[item])
+            low = max(int(bounds[doc]), first - allowed)
+            known = best.get((doc, item), (allowed + 1, 0, 0))
+            if known[0] == 0 and known[1] <= low - bounds[doc]:
+                continue
+            text = tokens[low:min(int(bounds[doc + 1]) - 1, last + len(words) + allowed)]
+            # All words but the edited ones must be there.
+            self.marked[words] = True
+            kept = np.count_nonzero(self.marked[text])
+            self.marked[words] = False
+            if kept < len(words) - allowed:
+                continue
+            edits, end = fit_distance(words, text)
+            if edits <= min(allowed, known[0]):
+                length = fit_distance(words[::-1], text[:end][::-1])[1]
+                best[doc, item] = min(known, (edits, int(low - bounds[doc]) + end - length, length))
+        for (doc, item), (edits, first, length) in sorted(best.items()):
+            leaks[chunk[doc][0]].append({"item_id": self.items[item][0], "edits": edits, "first_word": first,
+                                         "words": length})
 
 
 @lru_cache(maxsize=1)

@@ -199,6 +199,25 @@ def test_leaks_with_edits(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("length", [15, 27, 59, 100, 200, 400])
+def test_no_copy_with_a_fifth_edited_is_missed(length):
+    random.seed(length)
+    words = [f"word{i}" for i in range(300)]
+    items = [(i, " ".join(random.choices(words, k=length))) for i in range(5)]
+
+    def edited(text: str, kinds: list[str]) -> str:
+        parts = text.split()
+        for k in sorted(random.sample(range(length), length // 5), reverse=True):
+            kind = random.choice(kinds)
+            parts[k:k + 1] = {"change": ["other"], "add": [parts[k], random.choice(words)], "drop": []}[kind]
+        return " ".join(random.choices(words, k=40) + parts + random.choices(words, k=40))
+
+    for kinds in (["change"], ["add"], ["drop"], ["change", "add", "drop"]):
+        texts = [edited(text, kinds) for _ in range(5) for _, text in items]
+        found = BenchmarkIndex(tuple(items)).search(texts)
+        assert all(k % 5 in {leak["item_id"] for leak in leaks} for k, leaks in enumerate(found))
+
+
 def test_languages(spark):
     english, german = "the river runs through the old town", "der fluss durch die alte stadt und schloss"
     model = fit_languages(spark.createDataFrame([(english, "en"), (german, "de"), (None, "de"), ("x", None)],
