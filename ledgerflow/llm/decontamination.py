@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 WORD = re.compile(r"\w+")
+#: Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3041-\u30fa\u30fc-\u30ff\u31f0-\u31ff"
+                      "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 #: Edits (words changed, added or left out) allowed per word of an item.
 EDITS = 0.2
-#: Shorter items are no evidence of a leak and are not searched for.
-LEAST_WORDS = 8
 #: Words of documents that are searched at once.
 CHUNK_WORDS = 1 << 20
 #: Phrases shared by documents and items that are weighed at once.
@@ -38,6 +39,12 @@ SPREAD = 0x9E3779B97F4A7C15
 LEAKS = "array<struct<item_id: long, edits: int, first_word: int, words: int>>"
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text in lower case; in scripts without spaces every letter is one."""
+    text = text.lower()
+    return WORD.findall(text if text.isascii() else UNSPACED.sub(r" \g<0> ", text))
+
+
 def fit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     """The least edit distance of ``item`` to any stretch of ``text``, and where the first such stretch ends."""
     places = np.arange(len(text) + 1)
@@ -52,8 +59,7 @@ class BenchmarkIndex:
     """Searches whole texts for the items of a benchmark."""
 
     def __init__(self, items: tuple[tuple[int, str], ...]):
-        texts = [(i, WORD.findall(t.lower())) for i, t in items]
-        texts = [(i, w) for i, w in texts if len(w) >= LEAST_WORDS]
+        texts = [(i, w) for i, w in ((i, words_of(t)) for i, t in items) if w]
         # 0 stands for words that no item has, the last number for the end of a document.
         self.words = {w: k for k, w in enumerate(sorted({w for _, ws in texts for w in ws}), 1)}
         self.end = len(self.words) + 1
@@ -88,7 +94,7 @@ class BenchmarkIndex:
             return leaks
         chunk, size = [], 0
         for k, text in enumerate(texts):
-            tokens = np.array([get(w, 0) for w in WORD.findall(text.lower())], np.int32)
+            tokens = np.array([get(w, 0) for w in words_of(text)], np.int32)
             chunk.append((k, tokens))
             size += len(tokens)
             if size >= CHUNK_WORDS or k == len(texts) - 1:
@@ -173,7 +179,7 @@ def leak_finders(benchmark: DataFrame) -> list:
 
     Each returns an array of item_id, edits, first_word and words (the place of the
     passage, counted in words). Items are broadcast in passes of bounded size, one function for each.
-    Null texts hold nothing; null items and items under ``LEAST_WORDS`` words are never found.
+    Null texts hold nothing; null items and items without words are never found.
     """
     items = benchmark.filter("item_id is not null and text is not null").select("item_id", "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -200,7 +206,8 @@ def leak_finders(benchmark: DataFrame) -> list:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text) and item found in it, at its closest place.
 
-    An item is found if at most a fifth of its words are changed, added or left out.
+    An item is found if at most a fifth of its words are changed, added or left out, so items
+    under five words are found only as they are. Letters of scripts without spaces count as words.
     Case and punctuation do not count. Documents without a match have no row.
     """
     found = F.flatten(F.array(*[find("text") for find in leak_finders(benchmark)]))

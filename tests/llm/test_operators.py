@@ -218,6 +218,16 @@ def test_no_copy_with_a_fifth_edited_is_missed(length):
         assert all(k % 5 in {leak["item_id"] for leak in leaks} for k, leaks in enumerate(found))
 
 
+def test_short_items_and_scripts_without_spaces():
+    items = ((1, "Who was Ada?"), (2, "What is seven times eight?"), (3, "水的沸点是多少度"), (4, "Osmium"), (5, "?!"),
+             (6, "富士山の高さは何メートルですか"))
+    found = BenchmarkIndex(items).search([
+        "so who was ada, then", "who is ada", "what is seven times nine", "what was seven times nine",
+        "请问水的沸点是多少度？谢谢", "水的冰点是多少度", "水的冰点是多少钱", "osmium osmium", "富士山の高さは何メートルだ", ""])
+    assert [[(leak["item_id"], leak["edits"], leak["first_word"], leak["words"]) for leak in leaks] for leaks in found] == [
+        [(1, 0, 1, 3)], [], [(2, 1, 0, 4)], [], [(3, 0, 2, 8)], [(3, 1, 0, 8)], [], [(4, 0, 0, 1)], [(6, 3, 0, 12)], []]
+
+
 def test_languages(spark):
     english, german = "the river runs through the old town", "der fluss durch die alte stadt und schloss"
     model = fit_languages(spark.createDataFrame([(english, "en"), (german, "de"), (None, "de"), ("x", None)],
