@@ -3,7 +3,7 @@
 One model is fitted to toxic texts, one to ordinary texts. Both predict the next
 letter of a word from the letters before it, so inflected and compound forms of an
 expression are recognised too. What a class has rarely seen falls back to
-continuation counts shared by both classes, so that rarity alone says nothing.
+continuation counts of all documents, so that rarity alone says nothing.
 A text is as toxic as its worst passage: the highest difference of the two
 log-likelihoods per word over all passages of a few words.
 """
@@ -14,6 +14,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from ledgerflow.llm.memo import Memo
+from ledgerflow.session import scratch_path
 
 WORD = re.compile(r"\w+")
 START, STOP = "\x02", "\x03"
@@ -30,8 +32,10 @@ ORDER = 4
 DISCOUNT = 0.75
 #: Words of a passage.
 PASSAGE = 4
-#: At most about so many labelled texts of each class are learned from; a quarter of them calibrate the score.
-SAMPLE_PER_CLASS = 8_000
+#: At most about so many labelled texts of each class, a quarter at most, calibrate the score.
+CALIBRATE_PER_CLASS = 2_000
+#: N-grams that a task counts before it passes them on.
+MOST_GRAMS = 1_000_000
 
 
 def word_grams(word: str) -> list[str]:
@@ -48,31 +52,22 @@ class WordEvidence:
         self.words = Memo(self.word)
 
     @classmethod
-    def fit(cls, counts: dict[str, tuple[int, int]]) -> WordEvidence:
-        """From the counts of every n-gram in ordinary and in toxic texts."""
+    def fit(cls, counts: dict[str, tuple[int, int]], shared: dict[str, int],
+            followed: dict[str, tuple[int, int]]) -> WordEvidence:
+        """From the counts of every n-gram in ordinary and in toxic texts, and the :func:`continuations`."""
         seen = [defaultdict(int), defaultdict(int)]
         kinds = [defaultdict(int), defaultdict(int)]
         for gram, pair in counts.items():
             for label, n in enumerate(pair):
                 seen[label][gram[:-1]] += n
                 kinds[label][gram[:-1]] += n > 0
-        # Shared lower orders: in how many different longer n-grams each one ends.
-        shared, level = Counter(), set(counts)
-        while level := {g[1:] for g in level if len(g) > 1 and not shared.update([g[1:]])}:
-            pass
-        totals, followers = Counter(), Counter()
-        for gram, n in shared.items():
-            totals[gram[:-1]] += n
-            followers[gram[:-1]] += 1
-        letters = max(1, followers[""])
 
+        @cache
         def backoff(gram: str) -> float:
             if not gram:
-                return 1 / letters
-            context, rest = gram[:-1], backoff(gram[1:])
-            if not totals[context]:
-                return rest
-            return (max(shared[gram] - DISCOUNT, 0) + DISCOUNT * followers[context] * rest) / totals[context]
+                return 1 / followed[""][1]
+            total, followers = followed[gram[:-1]]
+            return (max(shared[gram] - DISCOUNT, 0) + DISCOUNT * followers * backoff(gram[1:])) / total
 
         def kept_back(label: int, context: str) -> float:
             n = seen[label].get(context, 0)
@@ -99,40 +94,68 @@ class WordEvidence:
         return float((sums[PASSAGE:] - sums[:-PASSAGE]).max()) / PASSAGE
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    """Texts of about ``per_class`` labelled documents of each class: text, toxic, share and weight.
+def known_labels(labels: DataFrame, per_class: int) -> DataFrame:
+    """Usable labels: doc_id, toxic, whether the text calibrates the score, and its weight then.
 
-    Documents are chosen by a hash of their id, so the choice is repeatable. ``share`` spreads
-    a class over 0 to 1; ``weight`` is the number of labelled documents that one stands for.
+    About ``per_class`` texts of each class calibrate, a quarter at most. They are chosen by a hash of
+    their id, so the choice is repeatable. ``weight`` is the number of labelled documents that one stands for.
     """
     known = labels.filter("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").distinct()
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
-    parts = [min(1.0, per_class / max(sizes.get(label, 0), 1)) for label in (0, 1)]
+    parts = [min(0.25, per_class / max(sizes.get(label, 0), 1)) for label in (0, 1)]
     part = F.when(F.col("toxic") == 1, parts[1]).otherwise(parts[0])
-    chosen = known.withColumn("share", place / part).withColumn("weight", 1 / part).filter("share < 1")
-    # Three numbers for each of at most about 2 * per_class rows.
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    return known.withColumn("calibrates", place < part).withColumn("weight", 1 / part)
+
+
+#: Kinds of text whose n-grams are counted apart: any document, and labelled ones that calibrate or do not.
+KINDS = ("any", "ordinary", "toxic", "ordinary_calibrating", "toxic_calibrating")
+
 
+def count_grams(texts: DataFrame) -> DataFrame:
+    """How often every n-gram occurs in the texts of each kind; ``kind`` is a place in ``KINDS``."""
+    def rows(grams: list[Counter]) -> Iterator[pa.RecordBatch]:
+        for kind, found in enumerate(grams):
+            if found:
+                yield pa.RecordBatch.from_pydict({"gram": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64()),
+                                                  "kind": pa.array([kind] * len(found), pa.int32())})
+                found.clear()
 
-def count_grams(sample: DataFrame) -> DataFrame:
-    """How often every n-gram occurs in ordinary and in toxic texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams = [Counter(), Counter()]
+        grams = [Counter() for _ in KINDS]
         for batch in batches:
-            words = [Counter(), Counter()]
-            for text, toxic in zip(batch["text"], batch["toxic"]):
-                words[toxic.as_py()].update(WORD.findall(text.as_py().lower()))
-            for label in (0, 1):
-                for word, n in words[label].items():
+            words = [Counter() for _ in KINDS]
+            for text, kind in zip(batch["text"], batch["kind"]):
+                words[kind.as_py()].update(WORD.findall(text.as_py().lower()))
+            for kind, found in enumerate(words):
+                counted = grams[kind]
+                for word, n in found.items():
                     for gram in word_grams(word):
-                        grams[label][gram] += n
-        every = list({*grams[0], *grams[1]})
-        yield pa.RecordBatch.from_pydict({"gram": pa.array(every, pa.string()), **{
-            c: pa.array([grams[k][g] for g in every], pa.int64()) for k, c in enumerate(("ordinary", "toxic"))}})
+                        counted[gram] += n
+                    if len(counted) > MOST_GRAMS:
+                        yield from rows(grams)
+        yield from rows(grams)
 
-    return (sample.select("text", F.col("toxic").cast("int")).mapInArrow(count, "gram string, ordinary long, toxic long")
-            .groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
+    return texts.select("text", "kind").mapInArrow(count, "gram string, n long, kind int").groupBy("gram").agg(
+        *[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(name) for k, name in enumerate(KINDS)])
+
+
+def continuations(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lower orders of the models, from every n-gram of the documents (gram, labelled).
+
+    First, in how many different longer n-grams each one ends (gram, n); second, the sum of these and the
+    number of different next letters for each context (gram, n, followers). Only what n-grams
+    of labelled texts fall back to is returned.
+    """
+    level, levels = grams, []
+    for _ in range(ORDER - 1):
+        level = (level.filter(F.length("gram") > 1).groupBy(F.expr("substring(gram, 2)").alias("gram"))
+                 .agg(F.count("*").alias("n"), F.max("labelled").alias("labelled")))
+        levels.append(level)
+    shared = reduce(DataFrame.union, levels).groupBy("gram").agg(F.sum("n").alias("n"), F.max("labelled").alias("labelled"))
+    followed = shared.groupBy(F.expr("substring(gram, 1, length(gram) - 1)").alias("gram")).agg(
+        F.sum("n").alias("n"), F.count("*").alias("followers"), F.max("labelled").alias("labelled"))
+    return shared.filter("labelled").drop("labelled"), followed.filter("labelled").drop("labelled")
 
 
 def calibrate(ratios: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
@@ -170,17 +193,33 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-(self.ratio(text) * self.slope + self.offset)))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
-    """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = CALIBRATE_PER_CLASS) -> ToxicityModel:
+    """Learn from all texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks.
 
-    At most about ``per_class`` texts of each class are used; their n-gram counts are
+    At most about ``per_class`` texts of each class calibrate the score, with a model that has not seen them;
+    the final model has learned from them too. The n-grams of labelled texts are
     all that reaches the driver. If either class has no text, every score is 0.
     """
-    sample = labelled_sample(docs, labels, per_class)
-    rows = count_grams(sample.filter("share < 0.75")).toArrow().to_pydict()
-    evidence = WordEvidence.fit(dict(zip(rows["gram"], zip(rows["ordinary"], rows["toxic"]))))
-    model = ToxicityModel(docs.sparkSession, evidence, 0.0, -math.inf)
-    checked = sample.filter("share >= 0.75").select(model.ratio("text").alias("ratio"), "toxic", "weight").toPandas()
+    spark = docs.sparkSession
+    known = known_labels(labels, per_class)
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    kind = F.col("toxic").cast("int") + F.when(F.col("calibrates"), 3).otherwise(1)
+    path = scratch_path(spark, "letter-counts")
+    count_grams(texts.select("text", F.lit(0).alias("kind"))
+                .union(texts.join(known, "doc_id").select("text", kind.alias("kind")))).write.parquet(path)
+    grams = spark.read.parquet(path).withColumn("labelled", F.expr(" + ".join(KINDS[1:]) + " > 0"))
+    shared, followed = (part.toArrow().to_pydict() for part in continuations(grams.select("gram", "labelled")))
+    lower = (dict(zip(shared["gram"], shared["n"])),
+             dict(zip(followed["gram"], zip(followed["n"], followed["followers"]))))
+    rows = grams.filter("labelled").select("gram", *KINDS[1:]).toArrow().to_pydict()
+    counts = list(zip(*(rows[name] for name in KINDS[1:])))
+    first = WordEvidence.fit({g: c[:2] for g, c in zip(rows["gram"], counts) if c[0] or c[1]}, *lower)
+    # Three numbers for each of at most about 2 * per_class rows.
+    chosen = texts.join(F.broadcast(known.filter("calibrates")), "doc_id")
+    checked = chosen.select(ToxicityModel(spark, first, 0.0, -math.inf).ratio("text").alias("ratio"), "toxic",
+                            "weight").toPandas()
+    slope, offset = 0.0, -math.inf
     if checked["toxic"].nunique() == 2:
-        model.slope, model.offset = calibrate(*(checked[c].to_numpy() for c in ("ratio", "toxic", "weight")))
-    return model
+        slope, offset = calibrate(*(checked[c].to_numpy() for c in ("ratio", "toxic", "weight")))
+    whole = WordEvidence.fit({g: (c[0] + c[2], c[1] + c[3]) for g, c in zip(rows["gram"], counts)}, *lower)
+    return ToxicityModel(spark, whole, slope, offset)

@@ -146,6 +146,19 @@ def test_toxicity(spark):
     assert {r[0] for r in docs.select(fit_toxicity(docs, labels.limit(0)).score("text")).collect()} == {0.0}
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    random.seed(8)
+    plain = ["river", "stone", "window", "garden", "music", "paper", "morning", "silver"]
+    # Made-up abusive words, each in few of the labelled texts.
+    rude = [a + b for a in ("grob", "zlum", "vrek", "quix", "jyff") for b in ("nik", "pfod", "wazz", "hukk")]
+    texts = [(i, " ".join(random.choices(plain, k=20) + ([rude[i // 4 % 20]] * 2 if i % 4 == 0 else [])), int(i % 4 == 0))
+             for i in range(800)]
+    docs = spark.createDataFrame([t[:2] for t in texts], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in texts[:480]], "doc_id long, toxic int")
+    scores = {r[0]: r[1] for r in docs.select("doc_id", fit_toxicity(docs, labels, 12).score("text")).collect()}
+    assert all((scores[i] >= 0.5) == bool(y) for i, _, y in texts[480:])
+
+
 def test_covering_masks_miss_no_pair():
     masks = covering_masks(3)
     for bits in itertools.combinations(range(64), 3):
