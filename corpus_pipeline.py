@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_without_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose language stays unknown or doubtful.
+    """Drop documents whose language is doubtful or none of those that documents declare.
 
     The language column counts as the declaration and the source as the host.
     Rejected texts are few and are matched by a hash, so the kept ones are not shuffled.

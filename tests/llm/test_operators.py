@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_without_language
 from ledgerflow.llm.chat_format import format_conversations, loss_parts, plain_text, read_turns
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.decontamination import BenchmarkIndex, find_leaks
@@ -254,6 +255,21 @@ def test_languages(spark):
     assert (found[50], found[51], found[52], found[53]) == (None, None, "de", "de")
 
 
+def test_languages_that_were_not_learned(spark):
+    english = "the river runs through the old town and the people of the town walk along the river in the morning"
+    german = "der fluss durch die alte stadt und schloss und die leute der stadt gehen am morgen den fluss entlang"
+    others = ["река течёт через старый город и люди гуляют утром", "το ποτάμι περνά από την παλιά πόλη το πρωί",
+              "rzeka płynie przez stare miasto i ludzie spacerują rano wzdłuż brzegu"]
+    docs = spark.createDataFrame(
+        [(1, english, "en", "a"), (2, german, "de", "b"), (3, "the people walk through the town", None, None)]
+        + [(10 + i, text, None, "a") for i, text in enumerate(others)], "doc_id long, text string, lang string, source string")
+    pages = docs.select("doc_id", "text", docs["lang"].alias("declared"), docs["source"].alias("host"))
+    found = {r["doc_id"]: r for r in identify_languages(pages, fit_languages(docs), ["doc_id"]).collect()}
+    assert [found[i]["language"] for i in (1, 2, 3)] == ["en", "de", "en"]
+    assert all(tuple(found[10 + i])[1:] == (None, None, None) for i in range(len(others)))
+    assert {r["doc_id"] for r in drop_without_language(spark, docs, "").collect()} == {1, 2, 3}
+
+
 def test_nearest_neighbours(spark):
     vectors = np.random.default_rng(3).normal(size=(600, 24))
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
