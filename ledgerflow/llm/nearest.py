@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 TABLES = 16
 #: Share of the signed axes that a query looks up in each table.
 PROBED = 0.05
+#: Different candidates for each neighbour asked for that are ranked at least, so small tables are searched whole.
+RANKED = 10
 #: Vectors, and queries, that one task holds at once.
 BLOCK_VECTORS = 8_192
 BLOCK_QUERIES = 8_192
@@ -54,27 +56,37 @@ class PolytopeIndex:
             self.tables.append((np.argsort(code, kind="stable"),
                                 np.searchsorted(np.sort(code), np.arange(2 * turned.shape[1] + 1))))
 
-    def candidates(self, queries: np.ndarray):
-        """For each query the rows found in the probed buckets of all tables, ascending."""
+    def candidates(self, queries: np.ndarray, enough):
+        """For each query the rows found in the probed buckets of all tables, ascending.
+
+        Where ``enough(place of the query, rows)`` does not hold, the next nearest axes are probed too, twice as
+        many each time, until it holds or every bucket has been read.
+        """
         unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
-        probes = []
-        for t in range(TABLES):
-            turned = rotate(unit, t)
-            values = np.stack([turned, -turned], axis=2).reshape(len(turned), -1)
-            count = math.ceil(PROBED * values.shape[1])
-            probes.append(np.argpartition(-values, count - 1, axis=1)[:, :count])
+        turned = [rotate(unit, t) for t in range(TABLES)]
+        codes = 2 * turned[0].shape[1]
         for q in range(len(queries)):
             found = np.zeros(len(self.vectors), bool)
-            for (order, starts), codes in zip(self.tables, probes):
-                for code in codes[q]:
-                    found[order[starts[code]:starts[code + 1]]] = True
-            yield np.flatnonzero(found)
+            count = math.ceil(PROBED * codes)
+            while True:
+                for (order, starts), axes in zip(self.tables, turned):
+                    values = np.stack([axes[q], -axes[q]], axis=1).ravel()
+                    for code in np.argpartition(-values, count - 1)[:count]:
+                        found[order[starts[code]:starts[code + 1]]] = True
+                rows = np.flatnonzero(found)
+                if count == codes or enough(q, rows):
+                    break
+                count = min(2 * count, codes)
+            yield rows
 
 
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int):
-    """Per query of a block its ``k`` nearest rows found there: query id, row id and distance."""
+    """Per query of a block its ``k`` nearest rows found there, all if there are fewer: query id, row id and distance."""
+    def enough(q: int, rows: np.ndarray) -> bool:
+        return len(rows) > RANKED * k and len(np.unique(ids[rows][ids[rows] != query_ids[q]])) >= RANKED * k
+
     index = PolytopeIndex(vectors)
-    for query_id, query, rows in zip(query_ids, queries, index.candidates(queries)):
+    for query_id, query, rows in zip(query_ids, queries, index.candidates(queries, enough)):
         rows = rows[ids[rows] != query_id]
         distance = np.sqrt(np.square(vectors[rows] - query).sum(axis=1))
         order = np.lexsort((ids[rows], distance))
@@ -95,7 +107,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
 
     Returns query_id, rank (from 1), vec_id and score, the Euclidean distance of the
     original vectors in double precision; ties go to the smaller vec_id. A query never
-    finds its own id, an id that occurs repeatedly is returned once, and vectors are compared with those of
+    finds its own id, an id that occurs repeatedly is returned once (asked for repeatedly: once, by its least vector), and vectors are compared with those of
     equal length only. Vectors that are null, zero or not finite take no part.
 
     Vectors and queries are dealt into blocks of bounded size and every block of queries
@@ -103,7 +115,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     query, however many vectors look alike.
     """
     rows = usable(vectors.select("vec_id", "embedding"))
-    asked = usable(queries.select("vec_id", "embedding"))
+    asked = usable(queries.select("vec_id", "embedding")).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     blocks = max(1, math.ceil(rows.count() / BLOCK_VECTORS))
     query_blocks = max(1, math.ceil(asked.count() / BLOCK_QUERIES))
 

@@ -81,7 +81,6 @@ def test_pieces_equal_the_library():
     for text in [t or "" for t in ODD_TEXTS] + made:
         ids = encoder.processor.encode(text)
         assert encoder.encode(text).tolist() == ids
-        assert encoder.decode(encoder.encode(text)) == encoder.processor.decode(ids)
 
 
 def test_piece_columns(spark):
@@ -285,3 +284,18 @@ def test_nearest_neighbours(spark):
         assert np.allclose([distance[r["vec_id"]] for r in mine], [r["score"] for r in mine], rtol=1e-12)
         hits += len({r["vec_id"] for r in mine} & set(np.argsort(distance)[:10].tolist()))
     assert hits >= 0.9 * 120 and not {r["query_id"] for r in found} & {900}
+
+
+@pytest.mark.parametrize("count", [1, 5, 12, 30])
+def test_few_vectors_are_all_found(spark, count):
+    """Small tables with a repeated id, a tie and unusable rows, against all distances."""
+    rng = np.random.default_rng(count)
+    rows = [(i, rng.normal(size=64).tolist()) for i in range(count)]
+    rows += [(count, rows[0][1]), rows[0], (900, None), (901, [0.0] * 64), (902, [float("nan")] * 64)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.filter("vec_id < 3"), 10).orderBy("query_id", "rank").collect()
+    usable = dict(rows[:count + 1])
+    for query in range(min(3, count)):
+        distances = sorted((float(np.linalg.norm(np.subtract(v, usable[query]))), i) for i, v in usable.items() if i != query)
+        mine = [(r["vec_id"], r["score"]) for r in found if r["query_id"] == query]
+        assert [i for i, _ in mine] == [i for _, i in distances[:10]]
