@@ -9,9 +9,12 @@ class Memo(dict):
     """Results by key, computed on first use.
 
     Word frequencies are heavy-tailed, so most lookups hit. The memo is emptied
-    when it holds ``limit`` keys: that bounds memory and never changes a result.
+    when it holds ``limit`` keys, and results for strings of over ``LONGEST`` characters are not
+    kept: that bounds memory and never changes a result.
     """
 
+    LONGEST = 100
+
     def __init__(self, compute: Callable, limit: int = 400_000):
         super().__init__()
         self.compute = compute
@@ -19,6 +22,8 @@ class Memo(dict):
 
     def __missing__(self, key):
         value = self.compute(key)
+        if len(key) > self.LONGEST:
+            return value
         if len(self) >= self.limit:
             self.clear()
         self[key] = value

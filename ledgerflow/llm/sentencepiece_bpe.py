@@ -9,6 +9,9 @@ marks positions from which no way leads on, so that none is tried twice.
 
 from __future__ import annotations
 
+import math
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,10 +23,12 @@ from pyspark.sql.functions import arrow_udf
 from ledgerflow.llm.memo import Memo
 
 SPACE = "▁"
+#: Each word with the run of spaces before it, and spaces at the end.
+WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 class PieceEncoder:
-    """Encoder and decoder of one SentencePiece BPE model without sampling."""
+    """Encoder of one SentencePiece BPE model without sampling."""
 
     def __init__(self, model: bytes):
         import ahocorasick
@@ -44,6 +49,9 @@ class PieceEncoder:
             if self.merge(piece) == [piece]:
                 self.pieces.add_word(piece, len(piece))
         self.pieces.make_automaton()
+        # The next shorter piece that a longer one starts with; a single character always remains.
+        self.shorter = {piece: next((n for n in range(len(piece) - 1, 1, -1) if piece[:n] in self.pieces), 1)
+                        for piece in self.scores if len(piece) > 1}
         # Where no piece holds a space after another character, no merge crosses the start of a run of spaces.
         self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece in self.scores)
         self.fits = Memo(lambda pair: self.merge(pair[0] + pair[1]) == list(pair), limit=150_000)
@@ -51,76 +59,72 @@ class PieceEncoder:
 
     def merge(self, text: str) -> list[str]:
         """Plain BPE: join the best-scored pair, the leftmost of equals, until none is left. For short texts."""
-        parts = list(text)
-        while len(parts) > 1:
-            score, at = max(((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))))
-            if score == -np.inf:
-                break
-            parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
+        parts, score, none = list(text), self.scores.get, -math.inf
+        scores = [score(a + b, none) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > none:
+            at = scores.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], none)
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], none)
         return parts
 
     def split(self, text: str) -> list[str]:
         """The pieces of ``text``; a character without a piece stands alone."""
-        lengths = [[1] for _ in text]
+        size, fits = len(text), self.fits
+        # Most words need no step back: the longest pieces follow each other and fit.
+        result = [text[end - length + 1:end + 1] for end, length in self.pieces.iter_long(text)]
+        if sum(map(len, result)) == size and all(map(fits.__getitem__, zip(result, result[1:]))):
+            return result
+        longest = [1] * size
         for end, length in self.pieces.iter(text):
-            if length > 1:
-                # Matches come by their end, so the lengths at each start ascend.
-                lengths[end - length + 1].append(length)
-        failed = bytearray(len(text) + 1)
-        result, tries, at = [], [], 0
-        options = lengths[0] if text else []
-        left = len(options)
-        while at < len(text):
-            while left:
-                left -= 1
-                piece = text[at:at + options[left]]
-                if not failed[at + len(piece)] and (not result or self.fits[result[-1], piece]):
+            # Matches come by their end, so the last one for a start is its longest.
+            longest[end - length + 1] = length
+        failed = bytearray(size + 1)
+        shorter = self.shorter
+        result, last, at = [], None, 0
+        length = longest[0] if text else 0
+        while at < size:
+            while length:
+                piece = text[at:at + length]
+                if not failed[at + length] and (last is None or fits[last, piece]):
                     result.append(piece)
-                    tries.append(left)
-                    at += len(piece)
-                    if at < len(text):
-                        options = lengths[at]
-                        left = len(options)
+                    last = piece
+                    at += length
+                    if at < size:
+                        length = longest[at]
                     break
+                length = shorter[piece] if length > 1 else 0
             else:
                 failed[at] = 1
-                at -= len(result.pop())
-                options, left = lengths[at], tries.pop()
+                piece = result.pop()
+                last = result[-1] if result else None
+                at -= len(piece)
+                length = shorter[piece] if len(piece) > 1 else 0
         return result
 
     def encode_word(self, word: str) -> bytes:
-        ids = []
-        for piece in self.split(word):
-            found = self.ids.get(piece)
-            if found is not None:
-                ids.append(found)
-            elif self.byte_ids:
-                ids.extend(self.byte_ids[b] for b in piece.encode())
-            elif not ids or ids[-1] != self.processor.unk_id():
-                ids.append(self.processor.unk_id())
-        return np.array(ids, "<i4").tobytes()
+        pieces = self.split(word)
+        ids = list(map(self.ids.get, pieces))
+        if None in ids:
+            known, ids = ids, []
+            for piece, found in zip(pieces, known):
+                if found is not None:
+                    ids.append(found)
+                elif self.byte_ids:
+                    ids.extend(self.byte_ids[b] for b in piece.encode())
+                elif not ids or ids[-1] != self.processor.unk_id():
+                    ids.append(self.processor.unk_id())
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text, without begin and end ids."""
         text = self.processor.normalize(text)
         if not self.by_word or not self.byte_ids:
             return np.frombuffer(self.encode_word(text), "<i4")
-        # Each word with the run of spaces before it.
-        words, spaces = [], ""
-        first, *rest = text.split(SPACE)
-        if first:
-            words.append(first)
-        for word in rest:
-            spaces += SPACE
-            if word:
-                words.append(spaces + word)
-                spaces = ""
-        if spaces:
-            words.append(spaces)
-        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<i4")
-
-    def decode(self, ids: np.ndarray) -> str:
-        return self.processor.decode(ids.tolist()) if len(ids) else ""
+        return np.frombuffer(b"".join(map(self.words.__getitem__, WORDS.findall(text))), "<i4")
 
 
 @lru_cache(maxsize=1)
@@ -129,6 +133,14 @@ def encoder_of(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
+@lru_cache(maxsize=1)
+def decoder_of(model: bytes):
+    """The library's own decoder; it needs none of the encoder's tables."""
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_proto=model)
+
+
 def pieces_codec(spark: SparkSession, model_file: str):
     """Two column functions: text to ids (``array<int>``), and ids to text.
 
@@ -147,8 +159,9 @@ def pieces_codec(spark: SparkSession, model_file: str):
 
     @arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = encoder_of(model.value)
+        decoder = decoder_of(model.value)
         for lists in batches:
-            yield pa.array([encoder.decode(x.values.to_numpy()) if x.is_valid else "" for x in lists], pa.string())
+            yield pa.array([decoder.decode(ids) if ids else "" for ids in (x.values.to_numpy().tolist() if x.is_valid else [] for x in lists)],
+                           pa.string())
 
     return encode, decode
