@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from ledgerflow.llm.memo import Memo
 from ledgerflow.session import scratch_path
@@ -95,12 +96,13 @@ class WordEvidence:
 
 
 def known_labels(labels: DataFrame, per_class: int) -> DataFrame:
-    """Usable labels: doc_id, toxic, whether the text calibrates the score, and its weight then.
+    """Usable labels, one a document: doc_id, toxic, whether the text calibrates the score, and its weight then.
 
+    A document with both labels counts as toxic.
     About ``per_class`` texts of each class calibrate, a quarter at most. They are chosen by a hash of
     their id, so the choice is repeatable. ``weight`` is the number of labelled documents that one stands for.
     """
-    known = labels.filter("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").distinct()
+    known = labels.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
     parts = [min(0.25, per_class / max(sizes.get(label, 0), 1)) for label in (0, 1)]
@@ -108,12 +110,21 @@ def known_labels(labels: DataFrame, per_class: int) -> DataFrame:
     return known.withColumn("calibrates", place < part).withColumn("weight", 1 / part)
 
 
-#: Kinds of text whose n-grams are counted apart: any document, and labelled ones that calibrate or do not.
-KINDS = ("any", "ordinary", "toxic", "ordinary_calibrating", "toxic_calibrating")
+#: Kinds of text whose n-grams are counted apart: without a label, and labelled ones that calibrate or do not.
+KINDS = ("unlabelled", "ordinary", "toxic", "ordinary_calibrating", "toxic_calibrating")
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """How often every n-gram occurs in the texts of each kind; ``kind`` is a place in ``KINDS``."""
+@arrow_udf(StructType().add("words", "string").add("times", ArrayType(IntegerType())))
+def word_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The different words of each text, joined by spaces, and how often each occurs."""
+    for texts in batches:
+        bags = [Counter(WORD.findall((t.as_py() or "").lower())) for t in texts]
+        yield pa.StructArray.from_arrays([pa.array([" ".join(bag) for bag in bags], pa.string()),
+                                          pa.array([list(bag.values()) for bag in bags], pa.list_(pa.int32()))], ["words", "times"])
+
+
+def count_grams(bags: DataFrame) -> DataFrame:
+    """How often every n-gram occurs in the ``bags`` (words, times, kind) of each kind; ``kind`` is a place in ``KINDS``."""
     def rows(grams: list[Counter]) -> Iterator[pa.RecordBatch]:
         for kind, found in enumerate(grams):
             if found:
@@ -124,9 +135,11 @@ def count_grams(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = [Counter() for _ in KINDS]
         for batch in batches:
-            words = [Counter() for _ in KINDS]
-            for text, kind in zip(batch["text"], batch["kind"]):
-                words[kind.as_py()].update(WORD.findall(text.as_py().lower()))
+            words = [defaultdict(int) for _ in KINDS]
+            for kind, bag, times in zip(*(batch[c].to_pylist() for c in ("kind", "words", "times"))):
+                found = words[kind]
+                for word, n in zip(bag.split(), times):
+                    found[word] += n
             for kind, found in enumerate(words):
                 counted = grams[kind]
                 for word, n in found.items():
@@ -136,7 +149,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
                         yield from rows(grams)
         yield from rows(grams)
 
-    return texts.select("text", "kind").mapInArrow(count, "gram string, n long, kind int").groupBy("gram").agg(
+    return bags.select("words", "times", "kind").mapInArrow(count, "gram string, n long, kind int").groupBy("gram").agg(
         *[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(name) for k, name in enumerate(KINDS)])
 
 
@@ -205,8 +218,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = CALIBRATE_
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     kind = F.col("toxic").cast("int") + F.when(F.col("calibrates"), 3).otherwise(1)
     path = scratch_path(spark, "letter-counts")
-    count_grams(texts.select("text", F.lit(0).alias("kind"))
-                .union(texts.join(known, "doc_id").select("text", kind.alias("kind")))).write.parquet(path)
+    # Word counts are joined instead of texts, and by one plan at every size.
+    bags = docs.select("doc_id", word_counts("text").alias("bag")).join(known.hint("merge"), "doc_id", "left")
+    count_grams(bags.select("bag.*", F.coalesce(kind, F.lit(0)).alias("kind"))).write.parquet(path)
     grams = spark.read.parquet(path).withColumn("labelled", F.expr(" + ".join(KINDS[1:]) + " > 0"))
     shared, followed = (part.toArrow().to_pydict() for part in continuations(grams.select("gram", "labelled")))
     lower = (dict(zip(shared["gram"], shared["n"])),
