@@ -186,7 +186,9 @@ def main_texts(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE, lea
     parsed = pages.sparkSession.read.parquet(path)
     low = style_tree(parsed.filter("host != ''")).filter(
         (F.col("pages") >= least_pages) & (F.col("importance") < least_importance))
-    cut = low.groupBy("host").agg(F.collect_set("place").alias("cut"))
+    # Written first, so that its true size decides how it is joined; most sites name their parts and have none.
+    low.groupBy("host").agg(F.collect_set("place").alias("cut")).write.parquet(f"{path}-cut")
+    cut = pages.sparkSession.read.parquet(f"{path}-cut")
     left = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("cut", b["place"]), F.lit(False)))
     return parsed.join(cut, "host", "left").select("row.*", F.array_join(F.transform(left, lambda b: b["text"]), "\n").alias("text"))
 
