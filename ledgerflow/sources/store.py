@@ -112,7 +112,7 @@ def batch_key(batch_id: int, owner: str | None = None) -> str:
 
 
 def write_batch(df: DataFrame, store: str, table: str, batch: str,
-                partitions: int | None = None) -> None:
+                partitions: int | None = None, options: dict[str, str] | None = None) -> None:
     """Write one micro-batch's rows for a table, replacing only that batch's partitions.
 
     Tables written by jobs are partitioned by (ym, batch). With dynamic partition
@@ -128,7 +128,7 @@ def write_batch(df: DataFrame, store: str, table: str, batch: str,
     ranged = out.repartitionByRange(partitions, "ym", *keys) if partitions else \
         out.repartitionByRange("ym", *keys)
     (ranged.sortWithinPartitions("ym", *keys)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**WRITE_OPTIONS)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**WRITE_OPTIONS, **(options or {}))
      .partitionBy("ym", "batch").parquet(table_location(store, table)))
 
 
@@ -139,6 +139,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def read_partitioned(spark: SparkSession, store: str, table: str, schema: str) -> DataFrame:
+    """A job-written table by its full ``schema``, partition columns included; empty before the first write."""
+    location = table_location(store, table)
+    if not exists(spark, location):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(location)
+
+
 def read_or_empty(spark: SparkSession, store: str, table: str, schema: str,
                   except_batch: str | None = None) -> DataFrame:
     """A job-written table without its partition columns; empty with ``schema`` before the first write.

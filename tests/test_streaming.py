@@ -136,14 +136,21 @@ def test_dedupe_stream_keeps_first_copy(spark):
     assert got.count() == src.select("tx_hash").distinct().count()
 
 
-def test_dedupe_stream_repeats_only_copies_beyond_the_delay(spark):
-    # The small odd-row copy holds a few copies re-delivered more than two days late.
-    got, src = _dedupe(spark, os.path.join(data_dir(), "odd"))
-    assert got.select("tx_hash").distinct().count() == src.select("tx_hash").distinct().count()
-    repeated = got.groupBy("tx_hash").agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.max(F.unix_seconds("collected_at")) - F.min(F.unix_seconds("collected_at"))).alias("spread"))
-    assert repeated.where((F.col("n") > 1) & (F.col("spread") <= 2 * 86400)).count() == 0
+def test_dedupe_stream_drops_copies_of_any_age(spark):
+    """Copies come 1, 4 and 400 days late (made up for the test), one file a batch, with a restart after each and a replay."""
+    first = T.read_table(spark, os.path.join(data_dir(), "sf0.001"), T.ETHEREUM_TRANSACTIONS).dropDuplicates(["tx_hash"]).limit(3000)
+    folder, out = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="dedupe-")
+    checkpoint = os.path.join(out, "_ck")
+    few = F.pmod(F.xxhash64("tx_hash"), F.lit(50)) == 0
+    late = [first.where(few if days == 4 else F.lit(True)).withColumn("collected_at", F.col("collected_at") + F.expr(f"interval {days} days"))
+            for days in (1, 4, 400)]
+    new = first.where(few).withColumn("tx_hash", F.upper("tx_hash"))
+    for batch in [first, *late, new]:
+        batch.coalesce(1).write.mode("append").parquet(folder)
+        dedupe.start_dedupe(spark, folder, out, checkpoint).awaitTermination()
+    _replay_last_batch(checkpoint)
+    dedupe.start_dedupe(spark, folder, out, checkpoint).awaitTermination()
+    assert _rows(dedupe.deduped(spark, out)) == _rows(first.unionByName(new), T.columns_of(T.ETHEREUM_TRANSACTIONS))
 
 
 def test_hourly_rollup_equals_batch_grouping_after_restart(spark):
