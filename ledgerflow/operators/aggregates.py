@@ -751,3 +751,31 @@ WITH s AS (
          FROM solana_transactions)
 SELECT table_name, row_count, string_bytes, {_readable_iec_sql('string_bytes')} AS readable FROM s
 """
+
+
+def gas_utilisation(blocks: DataFrame) -> DataFrame:
+    """Per UTC day: how full Ethereum blocks are, by gas used against the gas limit.
+
+    Stored copies of a block count once; competing blocks of one number all count. ``used_pct`` is a ratio
+    of sums, the other two are the emptiest and the fullest block with a gas limit above 0.
+    """
+    unique = blocks.select("block_hash", "timestamp", "transaction_count", "gas_used", "gas_limit").distinct()
+    share = F.when(F.col("gas_limit") > 0, 100 * div("gas_used", "gas_limit"))
+    days = unique.groupBy(F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("blocks"), F.sum("transaction_count").alias("transactions"), F.sum("gas_used").alias("gas_used"),
+        F.sum("gas_limit").alias("gas_limit"), F.min(share).alias("least"), F.max(share).alias("greatest"))
+    return days.select(
+        "day", "blocks", "transactions", "gas_used", "gas_limit",
+        F.when(F.col("least").isNotNull(), round_even(100 * div("gas_used", "gas_limit"), 2)).alias("used_pct"),
+        round_even("least", 2).alias("min_block_pct"), round_even("greatest", 2).alias("max_block_pct"))
+
+
+GAS_UTILISATION_SQL = """
+WITH unique_blocks AS (SELECT DISTINCT block_hash, timestamp, transaction_count, gas_used, gas_limit FROM ethereum_blocks),
+shares AS (SELECT *, CASE WHEN gas_limit > 0 THEN 100 * (gas_used::DOUBLE / gas_limit) END AS pct FROM unique_blocks)
+SELECT CAST(timestamp AS DATE) AS day, count(*) AS blocks, sum(transaction_count)::BIGINT AS transactions,
+       sum(gas_used)::BIGINT AS gas_used, sum(gas_limit)::BIGINT AS gas_limit,
+       CASE WHEN max(pct) IS NOT NULL THEN round_even(100 * (sum(gas_used)::DOUBLE / sum(gas_limit)), 2) END AS used_pct,
+       round_even(min(pct), 2) AS min_block_pct, round_even(max(pct), 2) AS max_block_pct
+FROM shares GROUP BY 1
+"""

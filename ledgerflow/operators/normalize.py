@@ -179,8 +179,11 @@ def chosen_solana_blocks(replies: DataFrame, cap: int | None = SOLANA_TX_CAP) ->
     return choose_solana_blocks(parse_solana_replies(replies), cap)
 
 
-def choose_solana_blocks(parsed: DataFrame, cap: int | None = SOLANA_TX_CAP) -> DataFrame:
-    """One block row per slot from already parsed replies, with its first ``cap`` transactions (None: all)."""
+def choose_solana_blocks(parsed: DataFrame, cap: int | None = SOLANA_TX_CAP, with_timed: bool = False) -> DataFrame:
+    """One block row per slot from already parsed replies, with its first ``cap`` transactions (None: all).
+
+    ``with_timed`` adds whether the reply had a block time; without one, the time of the request stands in.
+    """
     listed = F.col("_s.result.transactions")
     usable = parsed.where("usable")
     rows = usable.select(
@@ -189,17 +192,19 @@ def choose_solana_blocks(parsed: DataFrame, cap: int | None = SOLANA_TX_CAP) ->
         F.coalesce(F.col("_s.result.blockhash"), F.lit("")).alias("block_hash"),
         F.when(F.col("_s.result.blockTime") > 0, F.timestamp_seconds(F.col("_s.result.blockTime")))
         .otherwise(F.col("requested_at")).alias("timestamp"),
+        F.coalesce(F.col("_s.result.blockTime") > 0, F.lit(False)).alias("timed"),
         F.coalesce(F.col("_s.result.parentSlot"), F.lit(0)).alias("parent_slot"),
         F.coalesce(F.col("_s.result.previousBlockhash"), F.lit("")).alias("previous_block_hash"),
         F.coalesce(F.size("_s.result.transactions"), F.lit(0)).cast("long").alias("transaction_count"),
         (listed if cap is None else F.slice(listed, 1, cap)).alias("capped"))
+    extra = ["timed"] if with_timed else []
     keep = ["block_height", "block_hash", "timestamp", "parent_slot", "previous_block_hash",
-            "transaction_count", "capped"]
+            "transaction_count", "capped", *extra]
     best = _earliest(rows, "position", ["requested_at", "reply_json"], keep)
     return best.select(
         F.col("position").alias("slot"), "block_height", "block_hash", "timestamp", "parent_slot",
         "previous_block_hash", "transaction_count", F.col("requested_at").alias("collected_at"),
-        F.lit("solana").alias("source"), "capped")
+        F.lit("solana").alias("source"), "capped", *extra)
 
 
 def solana_blocks_from_replies(replies: DataFrame) -> DataFrame:

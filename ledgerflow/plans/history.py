@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from ledgerflow import tables as T
+from ledgerflow.operators import audit as AU
 from ledgerflow.operators import integrity as I
 from ledgerflow.operators import sequence as S
 
@@ -65,3 +66,9 @@ def blocks_behind(spark, root):
 def reorg_candidates(spark, root):
     return I.reorg_candidates({"bitcoin": (_t(spark, root, T.BITCOIN_BLOCKS), "block_height"),
                                "solana": (_t(spark, root, T.SOLANA_BLOCKS), "slot")})
+
+
+def landed_audit(spark, root):
+    logs = {"bitcoin": T.BTC_BLOCK_REPLIES, "solana": T.SOL_BLOCK_REPLIES, "ethereum": T.ETH_BLOCK_REPLIES}
+    return AU.landed_audit({chain: _t(spark, root, log) for chain, log in logs.items()},
+                           {chain: _t(spark, root, table) for chain, (table, _) in AU.BLOCKS.items()})

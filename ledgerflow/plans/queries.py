@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import tables as T
+from ledgerflow.operators import addresses as AD
 from ledgerflow.operators import aggregates as A
 from ledgerflow.operators import display as D
 from ledgerflow.operators import selection as S
@@ -285,3 +286,15 @@ def records_matrix(spark, root):
 
 def fee_rate_percentiles(spark, root):
     return A.fee_rate_percentiles(_t(spark, root, T.BITCOIN_TRANSACTIONS), _t(spark, root, T.SOLANA_TRANSACTIONS))
+
+
+def gas_utilisation(spark, root):
+    return A.gas_utilisation(_t(spark, root, T.ETHEREUM_BLOCKS))
+
+
+def address_flows(spark, root):
+    return AD.address_flows(_t(spark, root, T.ETHEREUM_TRANSACTIONS))
+
+
+def bitcoin_wallets(spark, root):
+    return AD.bitcoin_wallets(_t(spark, root, T.BTC_TX_REPLIES))
