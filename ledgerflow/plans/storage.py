@@ -6,6 +6,8 @@ session's checkpoint folder, then reports on what was written.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from ledgerflow import tables as T
 from ledgerflow.operators import storage as G
 from ledgerflow.plans.queries import max_time_plus
 from ledgerflow.session import scratch_path
-from ledgerflow.sources import footers, store
+from ledgerflow.sources import compaction, footers, store
 from ledgerflow.sources.export import export_json_lines as _export
 
 
@@ -92,3 +94,28 @@ def export_json_lines(spark, root) -> DataFrame:
     out = scratch_path(spark, "export")
     _export(T.read_table(spark, root, T.SOLANA_BLOCKS), out)
     return spark.read.text(out).withColumnRenamed("value", "json")
+
+
+def land_in_batches(spark, root: str, name: str, path: str) -> None:
+    """Land a table as collection does over time: one batch for each week of collection, a file or more a month."""
+    week = F.concat(F.lit("batch-"), F.lpad(F.floor(F.unix_date(F.to_date("collected_at")) / 7).cast("string"), 12, "0"))
+    store.prepare_writes(spark)
+    (store.with_month(T.read_table(spark, root, name)).withColumn("batch", week).repartition("batch")
+     .sortWithinPartitions("ym", "batch", *store.SORT_KEYS[name]).write.options(**store.WRITE_OPTIONS)
+     .partitionBy("ym", "batch").parquet(store.table_location(path, name)))
+
+
+def compact_tables(spark, root) -> DataFrame:
+    """Merge the files of weekly batches of all chain tables; report rows and files per table and month, read back."""
+    path = scratch_path(spark, "compaction")
+    reports = []
+    for name in (*T.CHAIN_TABLES, T.ETHEREUM_BLOCKS, T.ETHEREUM_TRANSACTIONS):
+        land_in_batches(spark, root, name, path)
+        # One row per month; read now, as the files it counts are removed below.
+        landed = [(int(r.ym), r.files) for r in compaction.month_files(store.read(spark, path, name)).collect()]
+        before = spark.createDataFrame(landed, "ym int, files_before long")
+        compaction.remove_replaced(spark, path, name, own=compaction.merge_months(spark, path, name))
+        after = compaction.month_files(store.read(spark, path, name))
+        reports.append(after.join(F.broadcast(before), "ym").select(
+            F.lit(name).alias("table_name"), F.col("ym").cast("int").alias("ym"), "rows", "files_before", F.col("files").alias("files_after")))
+    return reduce(DataFrame.unionByName, reports)

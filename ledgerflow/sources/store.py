@@ -39,7 +39,7 @@ WRITE_OPTIONS = {
 }
 
 
-def _prepare_writes(spark: SparkSession) -> None:
+def prepare_writes(spark: SparkSession) -> None:
     """Store timestamps as INT64 microseconds (delta-encodable), not legacy INT96."""
     if spark.conf.get("spark.sql.parquet.outputTimestampType", None) != "TIMESTAMP_MICROS":
         spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
@@ -60,7 +60,7 @@ def append(df: DataFrame, store: str, table: str, partitions: int | None = None)
     time_col = TIME_COLUMN.get(table, "timestamp")
     keys = SORT_KEYS.get(table, [time_col])
     out = with_month(df, time_col)
-    _prepare_writes(df.sparkSession)
+    prepare_writes(df.sparkSession)
     ranged = out.repartitionByRange(partitions, "ym", *keys) if partitions else \
         out.repartitionByRange("ym", *keys)
     (ranged.sortWithinPartitions("ym", *keys)
@@ -68,10 +68,16 @@ def append(df: DataFrame, store: str, table: str, partitions: int | None = None)
      .partitionBy("ym").parquet(table_location(store, table)))
 
 
+def live(df: DataFrame, location: str) -> DataFrame:
+    """The rows of a table's files that count; merging leaves replaced ones behind (see ``compaction``)."""
+    from ledgerflow.sources.compaction import live_rows
+    return live_rows(df, location) if "batch" in df.columns else df
+
+
 def read(spark: SparkSession, store: str, table: str) -> DataFrame:
     """A store table with its partition columns; no rows if nothing but empty tables was written."""
     try:
-        return spark.read.parquet(table_location(store, table))
+        return live(spark.read.parquet(table_location(store, table)), table_location(store, table))
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or table not in SCHEMAS:
             raise
@@ -124,7 +130,7 @@ def write_batch(df: DataFrame, store: str, table: str, batch: str,
     time_col = TIME_COLUMN.get(table, "timestamp")
     keys = [k for k in SORT_KEYS.get(table, [time_col]) if k in df.columns]
     out = with_month(df, time_col).withColumn("batch", F.lit(batch))
-    _prepare_writes(df.sparkSession)
+    prepare_writes(df.sparkSession)
     ranged = out.repartitionByRange(partitions, "ym", *keys) if partitions else \
         out.repartitionByRange("ym", *keys)
     (ranged.sortWithinPartitions("ym", *keys)
@@ -144,7 +150,7 @@ def read_partitioned(spark: SparkSession, store: str, table: str, schema: str) -
     location = table_location(store, table)
     if not exists(spark, location):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(location)
+    return live(spark.read.schema(schema).parquet(location), location)
 
 
 def read_or_empty(spark: SparkSession, store: str, table: str, schema: str,
@@ -158,7 +164,7 @@ def read_or_empty(spark: SparkSession, store: str, table: str, schema: str,
     if not exists(spark, loc):
         return spark.createDataFrame([], schema)
     try:
-        df = spark.read.parquet(loc)
+        df = live(spark.read.parquet(loc), loc)
         if except_batch is not None:
             df = df.where(F.col("batch").cast("string") != F.lit(except_batch))
         return df.drop("ym", "batch")
