@@ -16,6 +16,9 @@ from ledgerflow.sources import store
 from ledgerflow.streaming import collector as C
 from ledgerflow.streaming import session as S
 
+#: Cycles that a replay of the live loop takes at most; more would only repeat fixed costs.
+LIVE_CYCLES = 3
+
 
 def _await(q) -> None:
     q.awaitTermination()
@@ -110,3 +113,20 @@ def state_tracking(spark, root) -> DataFrame:
     _session(spark, root, ("bitcoin", "solana"), out)
     recorded = T.read_table(spark, root, T.COLLECTION_STATE).select(*T.columns_of(T.COLLECTION_STATE))
     return recorded.unionByName(S.state_log(spark, out).select(*T.columns_of(T.COLLECTION_STATE)))
+
+
+def live_collection(spark, root) -> DataFrame:
+    """Run the live loop's cycles over the recorded replies; the outcome of every height and slot asked for.
+
+    The logs stand in for the endpoints: they arrive in the order of their requests, a part in each cycle, and
+    cycles land what is new, log their metrics and note what is still to be asked for.
+    """
+    out, logs = scratch_path(spark, "live"), scratch_path(spark, "live-replies")
+    empty = {table: spark.createDataFrame([], T.SCHEMAS[table]) for table in (T.BITCOIN_BLOCKS, T.SOLANA_BLOCKS)}
+    cycles = {T.BTC_BLOCK_REPLIES: C.BitcoinCycle(out, T.read_table(spark, root, T.BTC_TX_REPLIES), empty[T.BITCOIN_BLOCKS]),
+              T.SOL_BLOCK_REPLIES: C.SolanaCycle(out, empty[T.SOLANA_BLOCKS])}
+    for log, cycle in cycles.items():
+        cycle.keeps_polls = True
+        T.read_table(spark, root, log).repartitionByRange(LIVE_CYCLES, "requested_at").write.parquet(f"{logs}/{log}")
+        _await(C.start_cycles(spark, cycle, f"{logs}/{log}", T.SCHEMAS[log], f"{out}/_checkpoints/{cycle.source}", max_files_per_trigger=1))
+    return C.position_outcomes(spark, out)

@@ -210,16 +210,16 @@ def read_ethereum(spark: SparkSession, start: int, end: int, transport_factory,
     return read_positions(numbers, "ethereum", transport_factory, policy)
 
 
-def chain_tip(chain: str, transport) -> int | None:
-    """The chain's newest height or slot (one request, on the driver)."""
-    if chain == "bitcoin":
-        resp = transport.get("/blocks/tip/height")
-        return int(resp.body) if resp.status == 200 and resp.body else None
-    method = {"solana": "getSlot", "ethereum": "eth_blockNumber"}[chain]
-    resp = transport.rpc(method, [])
-    if resp.status != 200 or not resp.body:
-        return None
-    result = json.loads(resp.body).get("result")
-    if result is None:
+def chain_tip(chain: str, transport, policy: RetryPolicy | None = None) -> int | None:
+    """The chain's newest height or slot (asked for on the driver), or None if no request is answered."""
+    method = {"solana": "getSlot", "ethereum": "eth_blockNumber"}.get(chain)
+    ask = (lambda: transport.rpc(method, [])) if method else (lambda: transport.get("/blocks/tip/height"))
+    reply = Fetcher(policy or RetryPolicy()).attempts(ask)[-1][2]
+    try:
+        if reply.status != 200 or not reply.body:
+            return None
+        result = json.loads(reply.body)
+        result = result.get("result") if method else result
+        return int(result, 16) if isinstance(result, str) else int(result)
+    except (ValueError, TypeError, AttributeError):
         return None
-    return int(result, 16) if isinstance(result, str) else int(result)

@@ -29,6 +29,31 @@ REJECT_SCHEMA = "log string, item_id string, requested_at timestamp, reason stri
 store.TIME_COLUMN.setdefault(REJECTS, "requested_at")
 store.SORT_KEYS.setdefault(REJECTS, ["requested_at", "log"])
 
+POLLS = "position_polls"
+POLL_SCHEMA = "chain string, position long, requested_at timestamp, replies long, usable boolean, skipped boolean"
+store.TIME_COLUMN.setdefault(POLLS, "requested_at")
+store.SORT_KEYS.setdefault(POLLS, ["requested_at", "position"])
+
+
+def position_outcomes(spark: SparkSession, store_path: str) -> DataFrame:
+    """One row per chain and position asked for: outcome, failed_replies, landed_at.
+
+    ``landed`` since its first usable reply, else ``skipped`` by the chain, else ``pending``. Replies before
+    the usable one failed, or all without one. Cycles note their polls when ``keeps_polls`` is set.
+    """
+    polls = store.read_or_empty(spark, store_path, POLLS, POLL_SCHEMA)
+    found = polls.groupBy("chain", "position").agg(
+        F.min(F.when(F.col("usable"), F.col("requested_at"))).alias("landed_at"), F.bool_or("skipped").alias("skipped"),
+        F.sum("replies").alias("replies"))
+    landed = found.where("landed_at is not null")
+    # Only landed positions need a second look, for what failed before.
+    early = (polls.join(landed.select("chain", "position", "landed_at"), ["chain", "position"]).where("requested_at < landed_at")
+             .groupBy("chain", "position").agg(F.sum("replies").alias("early")))
+    outcome = F.when(F.col("landed_at").isNotNull(), "landed").when(F.col("skipped"), "skipped").otherwise("pending")
+    failed = F.when(F.col("landed_at").isNull(), F.col("replies")).otherwise(F.coalesce("early", F.lit(0)))
+    return found.join(early, ["chain", "position"], "left").select(
+        "chain", "position", outcome.alias("outcome"), failed.alias("failed_replies"), "landed_at")
+
 
 def rejected(spark: SparkSession, store_path: str) -> DataFrame:
     """The replies and transactions the cycles of a store could not use, with their reasons."""
@@ -50,6 +75,7 @@ class ChainCycle:
 
     source = "chain"
     written_tables: list[str] = []
+    keeps_polls = False
 
     def __init__(self, store_path: str, clock: Callable[[], dt.datetime] = utc_now):
         self.store = store_path
@@ -99,6 +125,18 @@ class ChainCycle:
         """Log a cycle that found nothing to collect."""
         self.log_metrics(spark, f"{self.source}-idle-{time.time_ns()}", self.clock())
 
+    def log_failure(self, spark: SparkSession, error: Exception) -> None:
+        """Log a cycle that failed before it began to land anything."""
+        self.log_metrics(spark, f"{self.source}-failed-{time.time_ns()}", self.clock(), message=f"{type(error).__name__}: {error}")
+
+    def note_polls(self, parsed: DataFrame, key: str) -> None:
+        """Note what came of each position asked for, if ``keeps_polls`` (see :func:`position_outcomes`)."""
+        if self.keeps_polls:
+            polls = parsed.groupBy(F.lit(self.source).alias("chain"), "position", "requested_at").agg(
+                F.count("*").alias("replies"), F.bool_or("usable").alias("usable"),
+                F.bool_or(F.coalesce(F.col("reason") == "rpc_error_-32007", F.lit(False))).alias("skipped"))
+            self._write(polls, POLLS, key, count=False)
+
     def _landed(self, base: DataFrame, table: str, key: str, candidates: DataFrame,
                 batch: str | None = None) -> DataFrame:
         """Landed keys within the key range of this batch's candidates.
@@ -150,7 +188,11 @@ class BitcoinCycle(ChainCycle):
         self.tx_replies, self.landed_blocks, self.cap = tx_replies, landed_blocks, cap
 
     def process(self, batch: DataFrame, key: str) -> int:
-        parsed = N.parse_bitcoin_block_replies(batch).persist()
+        parsed = N.parse_bitcoin_block_replies(batch)
+        if self.keeps_polls:
+            # A block without its list of transactions is asked for again, so that both land together.
+            parsed = parsed.withColumn("usable", F.col("usable") & F.json_array_length("txids_json").isNotNull())
+        parsed = parsed.persist()
         candidates = N.choose_bitcoin_blocks(parsed).persist()
         landed = self._landed(self.landed_blocks, T.BITCOIN_BLOCKS, "block_height", candidates, key)
         chosen = self._new_only(candidates, landed, "block_height")
@@ -165,6 +207,7 @@ class BitcoinCycle(ChainCycle):
         n += self._write(txs, T.BITCOIN_TRANSACTIONS, key)
         self._write(findings, T.DATA_QUALITY, key, count=False)
         self._write(rejects, REJECTS, key, count=False)
+        self.note_polls(parsed, key)
         for df in (chosen, candidates, parsed):
             df.unpersist()
         return n
@@ -195,6 +238,7 @@ class SolanaCycle(ChainCycle):
         n += self._write(txs, T.SOLANA_TRANSACTIONS, key)
         self._write(findings, T.DATA_QUALITY, key, count=False)
         self._write(rejects, REJECTS, key, count=False)
+        self.note_polls(parsed, key)
         for df in (elements, chosen, candidates, parsed):
             df.unpersist()
         return n
@@ -223,6 +267,7 @@ class EthereumCycle(ChainCycle):
         n = self._write(blocks, T.ETHEREUM_BLOCKS, key)
         n += self._write(txs, T.ETHEREUM_TRANSACTIONS, key)
         self._write(N.ethereum_block_rejects(parsed, parsed=True), REJECTS, key, count=False)
+        self.note_polls(parsed, key)
         for df in (chosen, candidates, parsed):
             df.unpersist()
         return n

@@ -6,13 +6,14 @@ import json
 import os
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from ledgerflow import tables as T
 from ledgerflow.operators import normalize as N
+from ledgerflow.plans.collection import live_collection
 from ledgerflow.sources import fetch, store
-from ledgerflow.streaming.collector import SolanaCycle
+from ledgerflow.streaming.collector import SolanaCycle, position_outcomes
 from ledgerflow.streaming.poll import collect_live, poll_once
+from tests.conftest import data_dir
 
 POLICY = fetch.RetryPolicy(max_retries=2, sleep=lambda seconds: None)
 # Made-up replies for the tests.
@@ -86,8 +87,61 @@ def test_live_collection_logs_failed_and_idle_cycles(spark, tmp_path):
         collect_live(spark, "solana", lambda: Solana(False), logs, str(tmp_path / "checkpoint"),
                      lambda: cycle(out, none_landed), lambda: next(turns), interval=0, start=10, policy=POLICY)
 
-    with pytest.raises(StreamingQueryException, match="made to fail"):
-        run(Failing, 1)
+    run(Failing, 1)
     run(SolanaCycle, 2)
     cycles = store.read(spark, out, T.COLLECTION_METRICS).collect()
     assert sorted((r.error_count, r.records_collected) for r in cycles) == [(0, 0), (0, 2), (1, 0)]
+
+
+def test_live_collection_survives_a_silent_endpoint(spark, tmp_path):
+    """The tip fails first, then a request breaks; later rounds, with a new loop, land every slot once."""
+    logs, out = str(tmp_path / "logs"), str(tmp_path / "store")
+    none_landed = spark.createDataFrame([], T.SCHEMAS[T.SOLANA_BLOCKS])
+
+    class Silent(Solana):
+        def rpc(self, method, params):
+            raise TimeoutError("no answer")
+
+    class Garbled(Solana):
+        def rpc(self, method, params):
+            return fetch.Response(200, "<html>") if method != "getSlot" else super().rpc(method, params)
+
+    def cycle():
+        made = SolanaCycle(out, none_landed)
+        made.keeps_polls = True
+        return made
+
+    def broken():
+        raise RuntimeError("no transport")
+
+    for transport in (lambda: Silent(False), broken, lambda: Garbled(False), lambda: Solana(True), lambda: Solana(False), lambda: Solana(False)):
+        turns = iter([True, False])
+        collect_live(spark, "solana", transport, logs, str(tmp_path / "checkpoint"), cycle, lambda: next(turns), interval=0,
+                     start=10, policy=POLICY)
+    assert sorted(r.slot for r in store.read(spark, out, T.SOLANA_BLOCKS).collect()) == [10, 11]
+    found = {r.position: (r.outcome, r.failed_replies) for r in position_outcomes(spark, out).collect()}
+    # Two garbled or limited requests count twice where the policy repeats them.
+    assert found == {10: ("landed", 1), 11: ("landed", 3), 12: ("skipped", 2)}
+    assert store.read(spark, out, T.COLLECTION_METRICS).count() == 6
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_replayed_live_loop(spark, scale):
+    """Outcomes of the recorded replies against a recount in plain Python."""
+    root = os.path.join(data_dir(), scale)
+    want = {}
+    for chain, parse, log in (("bitcoin", N.parse_bitcoin_block_replies, T.BTC_BLOCK_REPLIES), ("solana", N.parse_solana_replies, T.SOL_BLOCK_REPLIES)):
+        replies = {}
+        for r in parse(T.read_table(spark, root, log)).collect():
+            listed = True
+            if chain == "bitcoin":
+                try:
+                    listed = isinstance(json.loads(r.txids_json or ""), list)
+                except ValueError:
+                    listed = False
+            replies.setdefault(r.position, []).append((r.requested_at, r.usable and listed, r.reason == "rpc_error_-32007"))
+        for position, found in replies.items():
+            at = min((t for t, usable, _ in found if usable), default=None)
+            outcome = "landed" if at else "skipped" if any(skipped for *_, skipped in found) else "pending"
+            want[chain, position] = (outcome, sum(at is None or t < at for t, *_ in found), at)
+    assert {(r.chain, r.position): (r.outcome, r.failed_replies, r.landed_at) for r in live_collection(spark, root).collect()} == want
