@@ -114,7 +114,7 @@ class PageBlocks(HTMLParser):
         element = Element(tag, self.open[-1] if self.open else None, dict(attrs))
         if tag in ("article", "main") and not element.named:
             for outer in self.open:
-                outer.holds_article = True
+                outer.holds_article = outer.holds_article or not outer.in_article
         self.open.append(element)
         self.elements.append(element)
 
