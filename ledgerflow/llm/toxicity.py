@@ -118,9 +118,14 @@ KINDS = ("unlabelled", "ordinary", "toxic", "ordinary_calibrating", "toxic_calib
 def word_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The different words of each text, joined by spaces, and how often each occurs."""
     for texts in batches:
-        bags = [Counter(WORD.findall((t.as_py() or "").lower())) for t in texts]
-        yield pa.StructArray.from_arrays([pa.array([" ".join(bag) for bag in bags], pa.string()),
-                                          pa.array([list(bag.values()) for bag in bags], pa.list_(pa.int32()))], ["words", "times"])
+        words, times = [], []
+        for text in texts:
+            bag = Counter(WORD.findall((text.as_py() or "").lower()))
+            words.append(" ".join(bag))
+            times.append(np.fromiter(bag.values(), np.int32, len(bag)))
+        ends = np.cumsum([0, *map(len, times)], dtype=np.int32)
+        yield pa.StructArray.from_arrays(
+            [pa.array(words, pa.string()), pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *times]))], ["words", "times"])
 
 
 def count_grams(bags: DataFrame) -> DataFrame:
@@ -136,9 +141,9 @@ def count_grams(bags: DataFrame) -> DataFrame:
         grams = [Counter() for _ in KINDS]
         for batch in batches:
             words = [defaultdict(int) for _ in KINDS]
-            for kind, bag, times in zip(*(batch[c].to_pylist() for c in ("kind", "words", "times"))):
+            for kind, bag, times in zip(batch["kind"].to_pylist(), batch["words"], batch["times"]):
                 found = words[kind]
-                for word, n in zip(bag.split(), times):
+                for word, n in zip(bag.as_py().split(), times.values.to_numpy().tolist()):
                     found[word] += n
             for kind, found in enumerate(words):
                 counted = grams[kind]
