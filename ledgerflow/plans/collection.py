@@ -9,10 +9,12 @@ stopping and restarting it from its checkpoint, gives the same table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow import tables as T
 from ledgerflow.session import scratch_path
 from ledgerflow.sources import store
+from ledgerflow.streaming import backfill as B
 from ledgerflow.streaming import collector as C
 from ledgerflow.streaming import session as S
 
@@ -130,3 +132,22 @@ def live_collection(spark, root) -> DataFrame:
         T.read_table(spark, root, log).repartitionByRange(LIVE_CYCLES, "requested_at").write.parquet(f"{logs}/{log}")
         _await(C.start_cycles(spark, cycle, f"{logs}/{log}", T.SCHEMAS[log], f"{out}/_checkpoints/{cycle.source}", max_files_per_trigger=1))
     return C.position_outcomes(spark, out)
+
+
+def range_backfill(spark, root) -> DataFrame:
+    """Fetch every height, slot and block number of the logs that the tables lack; the outcome of each.
+
+    The logs stand in for the endpoints and answer each request with their next reply.
+    """
+    out, work = scratch_path(spark, "backfilled"), scratch_path(spark, "backfill")
+    bitcoin, solana, ethereum = (T.read_table(spark, root, t) for t in (T.BITCOIN_BLOCKS, T.SOLANA_BLOCKS, T.ETHEREUM_BLOCKS))
+    chains = {"bitcoin": (T.BTC_BLOCK_REPLIES, bitcoin, "block_height", lambda txs: C.BitcoinCycle(out, txs, bitcoin)),
+              "solana": (T.SOL_BLOCK_REPLIES, solana, "slot", lambda txs: C.SolanaCycle(out, solana)),
+              "ethereum": (T.ETH_BLOCK_REPLIES, ethereum, "block_number", lambda txs: C.EthereumCycle(out, ethereum))}
+    parts = []
+    for chain, (log, blocks, key, make_cycle) in chains.items():
+        replies = T.read_table(spark, root, log)
+        source = B.Replay(chain, replies, T.read_table(spark, root, T.BTC_TX_REPLIES) if chain == "bitcoin" else None)
+        parts.append(B.Backfill(spark, chain, source, f"{work}/{chain}", make_cycle).run(
+            replies, blocks.select(F.col(key).alias("position"))))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

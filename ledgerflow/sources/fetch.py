@@ -16,13 +16,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow import tables as T
@@ -60,14 +62,35 @@ class HttpTransport:
         return self._send(req)
 
 
+@dataclass(frozen=True)
+class SharedRate:
+    """One limit of requests a second for all ``tasks`` that ask an endpoint at the same time.
+
+    Time is cut into turns of 1 / per_second seconds, which go round the tasks. A task sends one request in a turn of
+    its own, so tasks need only the clock, not each other, and one that restarts elsewhere keeps to the same turns.
+    Speculative copies of a task would share its turns: leave speculation off for jobs that fetch.
+    """
+    per_second: float
+    tasks: int
+
+    def next_turn(self, task: int, now: float, last: int) -> tuple[int, float]:
+        """The task's next turn after ``last``, and the seconds until it begins."""
+        turn = max(last, math.floor((now * self.per_second - task) / self.tasks)) + 1
+        return turn, max(0.0, (turn * self.tasks + task) / self.per_second - now)
+
+
 @dataclass
 class RetryPolicy:
-    """Retry limits and delays, with injectable sleep and clock."""
+    """Retry limits and delays, with injectable sleep and clock, and the rate that all tasks share, if any."""
     max_retries: int = 3
     first_delay: float = 1.0
     max_delay: float = 300.0
     sleep: Callable[[float], None] = field(default=time.sleep)
     clock: Callable[[], dt.datetime] = field(default=lambda: dt.datetime.now(dt.timezone.utc))
+    rate: SharedRate | None = None
+
+    def replaced(self, **changes) -> RetryPolicy:
+        return replace(self, **changes)
 
 
 class Fetcher:
@@ -76,10 +99,19 @@ class Fetcher:
     def __init__(self, policy: RetryPolicy):
         self.policy = policy
         self.delay = policy.first_delay
+        self.turn = -1
+
+    def _wait_for_turn(self) -> None:
+        if self.policy.rate is not None:
+            context = TaskContext.get()
+            task = context.partitionId() % self.policy.rate.tasks if context else 0
+            self.turn, pause = self.policy.rate.next_turn(task, self.policy.clock().timestamp(), self.turn)
+            self.policy.sleep(pause)
 
     def attempts(self, call: Callable[[], Response]) -> list[tuple[int, dt.datetime, Response]]:
         out = []
         for attempt in range(1, self.policy.max_retries + 1):
+            self._wait_for_turn()
             at = self.policy.clock()
             try:
                 resp = call()

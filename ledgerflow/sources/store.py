@@ -145,6 +145,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder of the cluster's file system, in order; none where it does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
 def read_partitioned(spark: SparkSession, store: str, table: str, schema: str) -> DataFrame:
     """A job-written table by its full ``schema``, partition columns included; empty before the first write."""
     location = table_location(store, table)

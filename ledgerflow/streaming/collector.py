@@ -76,6 +76,8 @@ class ChainCycle:
     source = "chain"
     written_tables: list[str] = []
     keeps_polls = False
+    #: Marks the batches of this cycle in the store; the source's name unless other jobs number batches of it too.
+    batch_owner: str | None = None
 
     def __init__(self, store_path: str, clock: Callable[[], dt.datetime] = utc_now):
         self.store = store_path
@@ -93,7 +95,7 @@ class ChainCycle:
         self.started_cycles += 1
         spark = batch.sparkSession
         started = time.monotonic()
-        key = store.batch_key(batch_id, self.source)
+        key = store.batch_key(batch_id, self.batch_owner or self.source)
         batch = batch.persist()
         start_time = batch.agg(F.min("requested_at")).first()[0] or self.clock()
         records, error = 0, None

@@ -42,15 +42,10 @@ class OpenPositions:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def _names(self, path: str) -> list[str]:
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        fs = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return sorted((s.getPath().getName() for s in fs.listStatus(folder)), reverse=True) if fs.exists(folder) else []
-
     def read(self) -> list[tuple[int, int | None]]:
         """The rows of the newest note; few, as only unanswered positions stay in it."""
-        for hour in self._names(self.path):
-            for name in self._names(f"{self.path}/{hour}"):
+        for hour in reversed(store.names_in(self.spark, self.path)):
+            for name in reversed(store.names_in(self.spark, f"{self.path}/{hour}")):
                 if store.exists(self.spark, f"{self.path}/{hour}/{name}/_SUCCESS"):
                     return [tuple(r) for r in self.spark.read.schema(OPEN).parquet(f"{self.path}/{hour}/{name}").collect()]
         return []
