@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from ledgerflow import tables as T
+from ledgerflow.operators import anomalies as AN
 from ledgerflow.operators import audit as AU
 from ledgerflow.operators import integrity as I
 from ledgerflow.operators import sequence as S
@@ -72,3 +73,7 @@ def landed_audit(spark, root):
     logs = {"bitcoin": T.BTC_BLOCK_REPLIES, "solana": T.SOL_BLOCK_REPLIES, "ethereum": T.ETH_BLOCK_REPLIES}
     return AU.landed_audit({chain: _t(spark, root, log) for chain, log in logs.items()},
                            {chain: _t(spark, root, table) for chain, (table, _) in AU.BLOCKS.items()})
+
+
+def anomaly_detection(spark, root):
+    return AN.anomalies(*[_t(spark, root, name) for name in (T.BITCOIN_BLOCKS, T.BITCOIN_TRANSACTIONS, T.SOLANA_BLOCKS, T.SOLANA_TRANSACTIONS)])
