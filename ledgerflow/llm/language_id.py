@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from ledgerflow.llm.memo import Memo
-from ledgerflow.session import scratch_path
+from ledgerflow.session import bound_batches, scratch_path
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Letters of an n-gram.
@@ -31,6 +31,8 @@ LETTERS = 3
 SAMPLE_PER_LANGUAGE = 2_000
 #: Words do not occur independently: a longer text counts as this many words.
 WORDS_OF_EVIDENCE = 12
+#: Words whose weights a task remembers; each takes some hundred bytes.
+WORDS_HELD = 100_000
 #: Pages that the prior of the next wider group counts for.
 PRIOR_PAGES = 5.0
 #: Share of texts taken to be in no learned language before they are read.
@@ -68,7 +70,7 @@ class LanguageModel:
                 # that a text in several learned languages is not taken for unknown.
                 return *known, min(flat, 2 * flat - max(known))
 
-            words = Memo(weights_of)
+            words = Memo(weights_of, limit=WORDS_HELD)
             for texts in batches:
                 weights = []
                 for text in texts:
@@ -90,6 +92,7 @@ def fit_languages(texts: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
 
     Texts are chosen by their hash. Rows with a null or empty field are left out.
     """
+    bound_batches(texts.sparkSession)
     known = texts.filter("lang != '' and text != ''").select("text", "lang")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     languages = sorted(sizes)

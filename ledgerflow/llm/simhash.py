@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from ledgerflow.operators.components import connected_components
-from ledgerflow.session import scratch_path
+from ledgerflow.session import bound_batches, scratch_path
 
 HASH_SEED = 42
 #: Members of one table key that are compared at once; larger groups are compared block by block.
@@ -145,6 +145,7 @@ def simhash_groups(docs: DataFrame, words_per_shingle: int = 3, radius: int = 3)
     Repeated doc_ids are kept; null ids never name a component unless all its ids are null.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     path = scratch_path(spark, "fingerprints")
     docs.select("doc_id", fingerprints(words_per_shingle)("text").alias("print")).write.parquet(path)
     printed = spark.read.parquet(path)

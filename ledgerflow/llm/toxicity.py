@@ -24,7 +24,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from ledgerflow.llm.memo import Memo
-from ledgerflow.session import scratch_path
+from ledgerflow.session import bound_batches, scratch_path
 
 WORD = re.compile(r"\w+")
 START, STOP = "\x02", "\x03"
@@ -36,7 +36,9 @@ PASSAGE = 4
 #: At most about so many labelled texts of each class, a quarter at most, calibrate the score.
 CALIBRATE_PER_CLASS = 2_000
 #: N-grams that a task counts before it passes them on.
-MOST_GRAMS = 1_000_000
+MOST_GRAMS = 300_000
+#: Different words that a task holds before it counts their n-grams.
+MOST_WORDS = 150_000
 
 
 def word_grams(word: str) -> list[str]:
@@ -50,7 +52,7 @@ class WordEvidence:
 
     def __init__(self, grams: dict[str, float], contexts: dict[str, float]):
         self.grams, self.contexts = grams, contexts
-        self.words = Memo(self.word)
+        self.words = Memo(self.word, limit=200_000)
 
     @classmethod
     def fit(cls, counts: dict[str, tuple[int, int]], shared: dict[str, int],
@@ -138,13 +140,9 @@ def count_grams(bags: DataFrame) -> DataFrame:
                 found.clear()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams = [Counter() for _ in KINDS]
-        for batch in batches:
-            words = [defaultdict(int) for _ in KINDS]
-            for kind, bag, times in zip(batch["kind"].to_pylist(), batch["words"], batch["times"]):
-                found = words[kind]
-                for word, n in zip(bag.as_py().split(), times.values.to_numpy().tolist()):
-                    found[word] += n
+        grams, words = [Counter() for _ in KINDS], [defaultdict(int) for _ in KINDS]
+
+        def count_words() -> Iterator[pa.RecordBatch]:
             for kind, found in enumerate(words):
                 counted = grams[kind]
                 for word, n in found.items():
@@ -152,6 +150,16 @@ def count_grams(bags: DataFrame) -> DataFrame:
                         counted[gram] += n
                     if len(counted) > MOST_GRAMS:
                         yield from rows(grams)
+                found.clear()
+
+        for batch in batches:
+            for kind, bag, times in zip(batch["kind"].to_pylist(), batch["words"], batch["times"]):
+                found = words[kind]
+                for word, n in zip(bag.as_py().split(), times.values.to_numpy().tolist()):
+                    found[word] += n
+                if len(found) > MOST_WORDS:
+                    yield from count_words()
+        yield from count_words()
         yield from rows(grams)
 
     return bags.select("words", "times", "kind").mapInArrow(count, "gram string, n long, kind int").groupBy("gram").agg(
@@ -219,6 +227,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = CALIBRATE_
     all that reaches the driver. If either class has no text, every score is 0.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     known = known_labels(labels, per_class)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     kind = F.col("toxic").cast("int") + F.when(F.col("calibrates"), 3).otherwise(1)

@@ -7,7 +7,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from corpus_pipeline import drop_without_language
 from ledgerflow.llm.chat_format import format_conversations, loss_parts, plain_text, read_turns
@@ -15,6 +18,7 @@ from ledgerflow.operators.components import connected_components
 from ledgerflow.llm.decontamination import BenchmarkIndex, find_leaks
 from ledgerflow.llm.hilbert import curve_steps, hilbert_shards
 from ledgerflow.llm.language_id import fit_languages, identify_languages
+from ledgerflow.llm.memo import Memo
 from ledgerflow.llm.nearest import nearest_neighbours
 from ledgerflow.llm.rans import SharedTable
 from ledgerflow.llm.sentencepiece_bpe import PieceEncoder, pieces_codec
@@ -22,6 +26,7 @@ from ledgerflow.llm.simhash import covering_masks, fingerprint, simhash_groups
 from ledgerflow.llm.token_files import read_token_files, write_token_files
 from ledgerflow.llm.toxicity import fit_toxicity
 from ledgerflow.llm.url_rules import judge_urls
+from ledgerflow.session import bound_batches
 
 ODD_TEXTS = [None, "", " ", "  two  spaces ", "tab\tand\n\nlines", "日本語 ünïcödé 🎉", "a" * 5000, "<s> </s>",
              "word " * 3000, "It's 42, isn't it?"]
@@ -83,6 +88,25 @@ def test_pieces_equal_the_library():
         assert encoder.encode(text).tolist() == ids
 
 
+def test_memo_keeps_what_is_used():
+    computed = []
+    memo = Memo(lambda key: computed.append(key) or len(key), limit=10)
+    for i in range(40):
+        assert memo["often"] == 5 and memo[f"once {i}"] == len(f"once {i}")
+        assert len(memo) + len(memo.older) <= 10
+    assert computed.count("often") == 1
+
+
+def test_texts_reach_workers_in_small_batches(spark):
+    @arrow_udf("long")
+    def rows(texts: pa.Array) -> pa.Array:
+        return pa.array([len(texts)] * len(texts), pa.int64())
+
+    bound_batches(spark)
+    texts = spark.range(0, 9000, 1, 1).select(F.repeat(F.lit("x"), 4000).alias("text"))
+    assert texts.select(rows("text").alias("n")).agg(F.max("n")).first()[0] < 3000
+
+
 def test_piece_columns(spark):
     encode, decode = pieces_codec(spark, tokenizer("piece_bpe_32k.model"))
     rows = spark.createDataFrame([(t,) for t in ODD_TEXTS], "text string").select("text", encode("text").alias("ids"))
