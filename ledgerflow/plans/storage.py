@@ -97,10 +97,14 @@ def export_json_lines(spark, root) -> DataFrame:
 
 
 def land_in_batches(spark, root: str, name: str, path: str) -> None:
-    """Land a table as collection does over time: one batch for each week of collection, a file or more a month."""
+    """Land a table as collection does over time: one batch for each week of collection, a file or more a month.
+
+    Rows are dealt out by ranges of week and sort key, so several tasks share a busy week.
+    """
     week = F.concat(F.lit("batch-"), F.lpad(F.floor(F.unix_date(F.to_date("collected_at")) / 7).cast("string"), 12, "0"))
     store.prepare_writes(spark)
-    (store.with_month(T.read_table(spark, root, name)).withColumn("batch", week).repartition("batch")
+    (store.with_month(T.read_table(spark, root, name)).withColumn("batch", week)
+     .repartitionByRange("batch", "ym", *store.SORT_KEYS[name])
      .sortWithinPartitions("ym", "batch", *store.SORT_KEYS[name]).write.options(**store.WRITE_OPTIONS)
      .partitionBy("ym", "batch").parquet(store.table_location(path, name)))
 

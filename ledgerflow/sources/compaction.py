@@ -12,7 +12,7 @@ import json
 import math
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.sources import store
@@ -74,6 +74,22 @@ def month_files(rows: DataFrame) -> DataFrame:
     return one.groupBy("ym").agg(F.sum("rows").alias("rows"), F.count("*").alias("files"), F.sum("size").alias("bytes"))
 
 
+def file_cuts(rows: DataFrame, time: Column, months: dict[int, int]) -> tuple[DataFrame, int]:
+    """Where each month is cut into its number of files, and the number of all files.
+
+    Per month (ym): the number of its ``first`` file and the times at which further ones start (``starts``). Files of a
+    month get about equally many rows, however these are spread over the month.
+    """
+    steps = 4 * max(months.values())
+    marks = {r.ym: r.marks for r in rows.groupBy("ym").agg(
+        F.percentile_approx(time, [k / steps for k in range(steps)]).alias("marks")).collect()}
+    found, first = [], 0
+    for ym, count in months.items():
+        found.append((ym, first, [marks[ym][k * steps // count] for k in range(1, count)] if ym in marks else []))
+        first += count
+    return rows.sparkSession.createDataFrame(found, "ym int, first int, starts array<long>"), first
+
+
 def merge_months(spark: SparkSession, store_path: str, table: str, file_bytes: int = FILE_BYTES) -> dict[str, list[str]]:
     """Merge each month's files into as few sorted ones as its bytes need; returns the replaced batches by month.
 
@@ -94,13 +110,12 @@ def merge_months(spark: SparkSession, store_path: str, table: str, file_bytes: i
     name = f"{MERGED}{live['version']:08d}-{uuid.uuid4().hex[:8]}"
     part = rows.where(F.col("ym").isin(list(months)))
     batches = {r.ym: sorted(r.batches) for r in part.groupBy("ym").agg(F.collect_set(F.col("batch").cast("string")).alias("batches")).collect()}
-    cuts = spark.createDataFrame([(ym, count) for ym, count in months.items()], "ym int, cuts int")
-    spans = part.groupBy("ym").agg(F.min(F.unix_micros(time)).alias("low"), F.max(F.unix_micros(time)).alias("high")).join(cuts, "ym")
-    place = F.floor((F.unix_micros(time) - F.col("low")) / (F.col("high") - F.col("low") + 1) * F.col("cuts")).cast("int")
+    cuts, total = file_cuts(part, F.unix_micros(time), months)
+    place = F.col("first") + F.size(F.filter("starts", lambda start: start <= F.unix_micros(time)))
     columns = [c for c in part.columns if c not in ("ym", "batch")]
-    cut = part.join(F.broadcast(spans), "ym").select(*columns, "ym", F.lit(name).alias("batch"), place.alias("_cut"))
+    cut = part.join(F.broadcast(cuts), "ym").select(*columns, "ym", F.lit(name).alias("batch"), place.alias("_file"))
     store.prepare_writes(spark)
-    (cut.repartition(sum(months.values()), "ym", "_cut").sortWithinPartitions("ym", "_cut", *keys).drop("_cut")
+    (cut.repartitionById(total, "_file").sortWithinPartitions("ym", *keys).drop("_file")
      .write.mode("append").options(**store.WRITE_OPTIONS).partitionBy("ym", "batch").parquet(location))
     live["merged"] |= {str(ym): name for ym in months}
     live["replaced"] = {**live["replaced"], **{str(ym): live["replaced"].get(str(ym), []) + names for ym, names in batches.items()}}

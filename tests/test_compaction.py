@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow import tables as T
 from ledgerflow.plans import storage
@@ -82,3 +83,33 @@ def test_every_table_is_reported(spark):
     for name in (*T.CHAIN_TABLES, T.ETHEREUM_BLOCKS, T.ETHEREUM_TRANSACTIONS):
         assert sum(r.rows for r in report if r.table_name == name) == T.read_table(spark, root, name).count()
     assert all(1 <= r.files_after <= r.files_before for r in report)
+
+
+def uneven_month(spark):
+    """Made-up transactions of one week, nine tenths of them within its first hour."""
+    second = F.when(F.col("id") % 10 == 0, F.col("id") * 60).otherwise(F.col("id") % 3600)
+    time = F.timestamp_seconds(second + 1_704_153_600)
+    return spark.range(6000).select(*[
+        (time if c in ("timestamp", "collected_at") else F.col("id")).cast(t).alias(c)
+        for c, t in ((f.name, f.dataType) for f in spark.createDataFrame([], T.SCHEMAS[TABLE]).schema)])
+
+
+def test_busy_times_are_shared_by_tasks(spark, tmp_path):
+    root, path = str(tmp_path / "tables"), str(tmp_path / "store")
+    uneven_month(spark).write.parquet(f"{root}/{TABLE}.parquet")
+
+    def sizes():
+        rows = store.read(spark, path, TABLE)
+        return [r["count"] for r in rows.groupBy(F.col("_metadata.file_path")).count().collect()]
+
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        storage.land_in_batches(spark, root, TABLE, path)
+    finally:
+        spark.conf.set(merging, before)
+    assert max(sizes()) < 6000 / 4
+    months = compaction.month_files(store.read(spark, path, TABLE)).collect()
+    compaction.merge_months(spark, path, TABLE, file_bytes=max(r.bytes for r in months) // 3)
+    assert 3 <= len(sizes()) <= 4 and sum(sizes()) == 6000 and max(sizes()) < 6000 / 2
