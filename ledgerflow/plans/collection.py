@@ -117,6 +117,14 @@ def state_tracking(spark, root) -> DataFrame:
     return recorded.unionByName(S.state_log(spark, out).select(*T.columns_of(T.COLLECTION_STATE)))
 
 
+def arrivals(replies: DataFrame, parts: int) -> list[DataFrame]:
+    """A reply log in about equal ``parts``, in the order of the requests; each keeps the log's many tasks."""
+    asked = F.unix_micros("requested_at")
+    starts = replies.agg(F.percentile_approx(asked, [k / parts for k in range(1, parts)])).first()[0] or []
+    part = F.coalesce(sum(((asked > start).cast("int") for start in starts), F.lit(0)), F.lit(0))
+    return [replies.where(part == k) for k in range(parts)]
+
+
 def live_collection(spark, root) -> DataFrame:
     """Run the live loop's cycles over the recorded replies; the outcome of every height and slot asked for.
 
@@ -129,8 +137,9 @@ def live_collection(spark, root) -> DataFrame:
               T.SOL_BLOCK_REPLIES: C.SolanaCycle(out, empty[T.SOLANA_BLOCKS])}
     for log, cycle in cycles.items():
         cycle.keeps_polls = True
-        T.read_table(spark, root, log).repartitionByRange(LIVE_CYCLES, "requested_at").write.parquet(f"{logs}/{log}")
-        _await(C.start_cycles(spark, cycle, f"{logs}/{log}", T.SCHEMAS[log], f"{out}/_checkpoints/{cycle.source}", max_files_per_trigger=1))
+        for arrived in arrivals(T.read_table(spark, root, log), LIVE_CYCLES):
+            arrived.write.mode("append").parquet(f"{logs}/{log}")
+            _await(C.start_cycles(spark, cycle, f"{logs}/{log}", T.SCHEMAS[log], f"{out}/_checkpoints/{cycle.source}"))
     return C.position_outcomes(spark, out)
 
 

@@ -6,10 +6,11 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow import tables as T
 from ledgerflow.operators import normalize as N
-from ledgerflow.plans.collection import live_collection
+from ledgerflow.plans.collection import arrivals, live_collection
 from ledgerflow.sources import fetch, store
 from ledgerflow.streaming.collector import SolanaCycle, position_outcomes
 from ledgerflow.streaming.poll import collect_live, poll_once
@@ -145,3 +146,12 @@ def test_replayed_live_loop(spark, scale):
             outcome = "landed" if at else "skipped" if any(skipped for *_, skipped in found) else "pending"
             want[chain, position] = (outcome, sum(at is None or t < at for t, *_ in found), at)
     assert {(r.chain, r.position): (r.outcome, r.failed_replies, r.landed_at) for r in live_collection(spark, root).collect()} == want
+
+
+def test_replayed_replies_arrive_in_order_from_many_tasks(spark):
+    log = spark.range(0, 900, 1, 6).select(F.timestamp_seconds((F.col("id") * 7) % 900).alias("requested_at"))
+    parts = arrivals(log, 3)
+    assert [part.rdd.getNumPartitions() for part in parts] == [6, 6, 6]
+    spans = [part.agg(F.min("requested_at"), F.max("requested_at"), F.count("*")).first() for part in parts]
+    assert spans[0][1] < spans[1][0] and spans[1][1] < spans[2][0]
+    assert sum(s[2] for s in spans) == 900 and all(290 < s[2] < 310 for s in spans)
