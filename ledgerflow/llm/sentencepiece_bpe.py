@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,12 +21,30 @@ from pyspark.sql import SparkSession
 from pyspark.sql.functions import arrow_udf
 
 from ledgerflow.llm.memo import Memo
+from ledgerflow.session import bound_batches
 
 SPACE = "▁"
 #: Each word with the run of spaces before it, and spaces at the end.
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
+def word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Parts of a text that no piece crosses: ``WORDS``, cut after letters too if no piece goes on there.
+
+    Then "word" and "word," share the part "word", which is remembered once.
+    """
+    pairs = {pair for piece in pieces for pair in zip(piece, piece[1:])}
+
+    def going_on(letter: str) -> set[str]:
+        return {a for a, b in pairs if re.match(letter, a) and not re.match(letter, b)}
+
+    # A few characters, like a superscript two, count as letters to ``re`` but do go on.
+    letter = rf"[^\W\d_{re.escape(''.join(sorted(going_on(r'[^\W\d_]'))))}]"
+    if going_on(letter):
+        return WORDS
+    return re.compile(rf"{SPACE}*{letter}+|{SPACE}*[^{SPACE}]+?(?:{letter}+|(?={SPACE})|\Z)|{SPACE}+")
+
+
 class PieceEncoder:
     """Encoder of one SentencePiece BPE model without sampling."""
 
@@ -54,8 +72,9 @@ class PieceEncoder:
                         for piece in self.scores if len(piece) > 1}
         # Where no piece holds a space after another character, no merge crosses the start of a run of spaces.
         self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece in self.scores)
-        self.fits = Memo(lambda pair: self.merge(pair[0] + pair[1]) == list(pair), limit=150_000)
-        self.words = Memo(self.encode_word)
+        self.fits = Memo(lambda pair: self.merge(pair[0] + pair[1]) == list(pair), limit=200_000)
+        self.words = Memo(self.encode_word, limit=300_000)
+        self.find_words = word_pattern(self.scores).findall
 
     def merge(self, text: str) -> list[str]:
         """Plain BPE: join the best-scored pair, the leftmost of equals, until none is left. For short texts."""
@@ -73,36 +92,31 @@ class PieceEncoder:
 
     def split(self, text: str) -> list[str]:
         """The pieces of ``text``; a character without a piece stands alone."""
-        size, fits = len(text), self.fits
-        # Most words need no step back: the longest pieces follow each other and fit.
-        result = [text[end - length + 1:end + 1] for end, length in self.pieces.iter_long(text)]
-        if sum(map(len, result)) == size and all(map(fits.__getitem__, zip(result, result[1:]))):
-            return result
-        longest = [1] * size
-        for end, length in self.pieces.iter(text):
-            # Matches come by their end, so the last one for a start is its longest.
-            longest[end - length + 1] = length
-        failed = bytearray(size + 1)
-        shorter = self.shorter
-        result, last, at = [], None, 0
-        length = longest[0] if text else 0
+        size, fits, longest_from, shorter = len(text), self.fits, self.pieces.iter_long, self.shorter
+        result, last, at, failed = [], "", 0, set()
+        # The longest pieces, one after the other; searched anew only behind a step back.
+        ahead = longest_from(text) if text else iter(())
         while at < size:
-            while length:
-                piece = text[at:at + length]
-                if not failed[at + length] and (last is None or fits[last, piece]):
-                    result.append(piece)
-                    last = piece
-                    at += length
-                    if at < size:
-                        length = longest[at]
-                    break
+            end, length = next(ahead, (size, 0))
+            if end - length + 1 != at:
+                length, ahead = 1, longest_from(text, at + 1) if at + 1 < size else iter(())
+            piece = text[at:at + length]
+            stepped = False
+            while at + length in failed or last and not fits[last, piece]:
+                stepped = True
                 length = shorter[piece] if length > 1 else 0
-            else:
-                failed[at] = 1
-                piece = result.pop()
-                last = result[-1] if result else None
-                at -= len(piece)
-                length = shorter[piece] if len(piece) > 1 else 0
+                while not length:
+                    failed.add(at)
+                    piece = result.pop()
+                    last = result[-1] if result else ""
+                    at -= len(piece)
+                    length = shorter[piece] if len(piece) > 1 else 0
+                piece = piece[:length]
+            result.append(piece)
+            last = piece
+            at += length
+            if stepped and at < size:
+                ahead = longest_from(text, at)
         return result
 
     def encode_word(self, word: str) -> bytes:
@@ -124,7 +138,7 @@ class PieceEncoder:
         text = self.processor.normalize(text)
         if not self.by_word or not self.byte_ids:
             return np.frombuffer(self.encode_word(text), "<i4")
-        return np.frombuffer(b"".join(map(self.words.__getitem__, WORDS.findall(text))), "<i4")
+        return np.frombuffer(b"".join(map(self.words.__getitem__, self.find_words(text))), "<i4")
 
 
 @lru_cache(maxsize=1)
@@ -146,6 +160,7 @@ def pieces_codec(spark: SparkSession, model_file: str):
 
     The model file is read once, on the driver. Null texts and null id lists count as empty.
     """
+    bound_batches(spark)
     with open(model_file, "rb") as file:
         model = spark.sparkContext.broadcast(file.read())
 
