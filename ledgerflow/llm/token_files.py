@@ -8,7 +8,7 @@ import sys
 from array import array
 from codecs import charmap_decode
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql.functions import arrow_udf
 from ledgerflow.llm.memo import Memo
 from ledgerflow.llm.ordering import run_offsets
 from ledgerflow.llm.rans import SharedTable
-from ledgerflow.session import scratch_path
+from ledgerflow.session import bound_batches, scratch_path
 
 #: Ids of one block; a longer document is a block of its own.
 BLOCK_IDS = 1 << 20
@@ -29,12 +29,27 @@ PIECES = regex.compile(
     r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: White space to Python's ``re`` but not to the tokenizer.
 ODD_SPACES = r"[\x1c-\x1f]"
+#: Characters that ``common_pieces`` does not know.
+RARE = r"[\U00010000-\U0010ffff]"
 #: Byte-level BPE writes bytes without a printable character as the characters from 256 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 LETTERS = iter(range(256, 512))
 BYTE_LETTERS = "".join([chr(b if b in PRINTABLE else next(LETTERS)) for b in range(256)])
 
 
+def common_class(name: str) -> str:
+    """The characters of a Unicode property below U+10000, as ranges for a character class."""
+    runs = regex.findall(rf"\p{{{name}}}+", "".join(map(chr, range(1 << 16))))
+    return "".join(f"\\u{ord(run[0]):04x}-\\u{ord(run[-1]):04x}" for run in runs)
+
+
+@cache
+def common_pieces() -> re.Pattern:
+    """``PIECES`` for texts without rare characters and odd spaces; ``re`` takes half the time of ``regex``."""
+    letters, numbers = common_class("L"), common_class("N")
+    return re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[{letters}]+| ?[{numbers}]+| ?[^\s{letters}{numbers}]+|\s+(?!\S)|\s+")
+
+
 def id_type(definition: str) -> str:
     """Two bytes an id where the vocabulary allows it, else four; little-endian."""
     parts = json.loads(definition)
@@ -61,6 +76,8 @@ class TextEncoder:
                         and split.get("use_regex", True) and not split.get("add_prefix_space", True))
         added = [re.escape(t["content"]) for t in parts.get("added_tokens", [])]
         self.special = re.compile("|".join([ODD_SPACES, *added]))
+        self.uncommon = re.compile("|".join([RARE, ODD_SPACES, *added]))
+        self.find_common = common_pieces().findall
         self.type = id_type(definition)
         self.model = self.tokenizer.model
         self.pieces = Memo(self.encode_piece, limit=800_000)
@@ -80,9 +97,12 @@ class TextEncoder:
         return self.packed([t.id for t in self.model.tokenize(letters)])
 
     def encode(self, text: str) -> bytes:
-        if not self.by_piece or self.special.search(text):
-            return self.encode_whole(text)
-        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
+        find = self.find_common
+        if not self.by_piece or self.uncommon.search(text):
+            if not self.by_piece or self.special.search(text):
+                return self.encode_whole(text)
+            find = PIECES.findall
+        return b"".join(map(self.pieces.__getitem__, find(text)))
 
 
 @lru_cache(maxsize=1)
@@ -106,6 +126,7 @@ def token_ids(spark: SparkSession, tokenizer_file: str, end_id: int | None = Non
 
     ``end_id`` is appended to every text if given.
     """
+    bound_batches(spark)
     definition = spark.sparkContext.broadcast(tokenizer_file_text(tokenizer_file))
     end = b"" if end_id is None else np.array([end_id], id_type(definition.value)).tobytes()
 
