@@ -23,7 +23,7 @@ from ledgerflow.llm.nearest import nearest_neighbours
 from ledgerflow.llm.rans import SharedTable
 from ledgerflow.llm.sentencepiece_bpe import PieceEncoder, pieces_codec
 from ledgerflow.llm.simhash import covering_masks, fingerprint, simhash_groups
-from ledgerflow.llm.token_files import read_token_files, write_token_files
+from ledgerflow.llm.token_files import PIECES, common_pieces, read_token_files, write_token_files
 from ledgerflow.llm.toxicity import fit_toxicity
 from ledgerflow.llm.url_rules import judge_urls
 from ledgerflow.session import bound_batches
@@ -113,6 +113,14 @@ def test_piece_columns(spark):
     assert all((r["text"] or "") == r["back"] for r in rows.select("text", decode("ids").alias("back")).collect())
 
 
+def test_faster_pattern_splits_alike():
+    random.seed(6)
+    common = [chr(c) for c in range(1 << 16) if not 0xD800 <= c < 0xE000 and not 0x1C <= c < 0x20]
+    for _ in range(50):
+        text = "".join(random.choices([*common, *" 'st\n\t09é²" * 3000], k=2000))
+        assert common_pieces().findall(text) == PIECES.findall(text)
+
+
 def test_token_blocks_round_trip_and_damage():
     ids = np.random.default_rng(1).zipf(1.3, 70_000).clip(0, 50_000).astype("<u4")
     table = SharedTable(*np.unique(ids, return_counts=True))
