@@ -38,7 +38,7 @@ CALIBRATE_PER_CLASS = 2_000
 #: N-grams that a task counts before it passes them on.
 MOST_GRAMS = 300_000
 #: Different words that a task holds before it counts their n-grams.
-MOST_WORDS = 150_000
+MOST_WORDS = 400_000
 
 
 def word_grams(word: str) -> list[str]:
@@ -52,7 +52,7 @@ class WordEvidence:
 
     def __init__(self, grams: dict[str, float], contexts: dict[str, float]):
         self.grams, self.contexts = grams, contexts
-        self.words = Memo(self.word, limit=200_000)
+        self.words = Memo(self.word)
 
     @classmethod
     def fit(cls, counts: dict[str, tuple[int, int]], shared: dict[str, int],
